@@ -32,6 +32,9 @@ FACILITY_COLUMNS = [
     "inpatient_beds_used_avg", "icu_beds_avg", "icu_beds_used_avg", "adult_covid_hospitalized_avg",
     "adult_covid_icu_avg", "pediatric_covid_hospitalized_avg", "pediatric_covid_admissions_sum",
 ]
+# Measures carry at most a few decimals; summing them as decimals is exact, so
+# totals do not depend on how rows are split into partitions.
+EXACT = "decimal(28,6)"
 INPATIENT = ("adult_inpatient_beds_avg", "adult_inpatient_occupied_avg")
 ICU = ("adult_icu_beds_avg", "adult_icu_occupied_avg")
 CAPACITY = [*INPATIENT, *ICU]
@@ -39,6 +42,12 @@ WEEKLY_COLUMNS = ["county", "fips", "collection_week", "inpatient_beds", "inpati
                   "inpatient_percent_occupied", "icu_beds", "icu_beds_occupied", "icu_percent_occupied"]
 
 
+def exact_sum(c) -> F.Column:
+    """Sum of a double measure computed exactly, returned as a double (NULL if none)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col.cast(EXACT)).cast("double")
+
+
 def with_week(facilities: DataFrame) -> DataFrame:
     """Parse collection_week to a date and drop rows whose week is unreadable."""
     return facilities.withColumn("collection_week", parse_week("collection_week")) \
@@ -99,7 +108,7 @@ def hospital_weekly_all_states(dedup: DataFrame, codes: DataFrame) -> DataFrame:
     """
     rows = clean_capacity(dedup)
     groups = rows.groupBy("state", "collection_week", F.col("fips_code").alias("fips")).agg(
-        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in CAPACITY])
+        *[F.coalesce(exact_sum(c), F.lit(0.0)).alias(c) for c in CAPACITY])
     weeks = rows.select("state", "collection_week").distinct()
     counties = codes.where(F.col("fips").isNotNull()).select("state", "county", "fips")
     grid = counties.join(weeks, "state", "inner")
@@ -226,10 +235,10 @@ def county_occupancy_rank(weekly_all: DataFrame, n: int = 3) -> DataFrame:
 def state_weekly_occupancy(weekly_all: DataFrame) -> DataFrame:
     """State-by-week occupancy as the ratio of summed county beds."""
     df = weekly_all.groupBy("state", "collection_week").agg(
-        F.sum("inpatient_beds").alias("inpatient_beds"),
-        F.sum("inpatient_beds_occupied").alias("inpatient_beds_occupied"),
-        F.sum("icu_beds").alias("icu_beds"),
-        F.sum("icu_beds_occupied").alias("icu_beds_occupied"),
+        exact_sum("inpatient_beds").alias("inpatient_beds"),
+        exact_sum("inpatient_beds_occupied").alias("inpatient_beds_occupied"),
+        exact_sum("icu_beds").alias("icu_beds"),
+        exact_sum("icu_beds_occupied").alias("icu_beds_occupied"),
         F.count("inpatient_beds").alias("counties_reporting"))
     return df.select("state", "collection_week", "inpatient_beds", "inpatient_beds_occupied",
                      safe_ratio("inpatient_beds_occupied", "inpatient_beds").alias("inpatient_percent_occupied"),
@@ -245,8 +254,8 @@ def hospital_covid_weekly(dedup: DataFrame, population: DataFrame) -> DataFrame:
                       sentinel_to_null("adult_covid_admissions_sum").alias("adm"))
     pop = population.select("fips", "population")
     g = df.join(pop.select("fips"), "fips", "left_semi").groupBy("state", "fips", "collection_week").agg(
-        F.count(F.lit(1)).alias("facilities"), F.sum("covid").alias("covid_patients"),
-        F.sum("adm").alias("admissions"))
+        F.count(F.lit(1)).alias("facilities"), exact_sum("covid").alias("covid_patients"),
+        exact_sum("adm").alias("admissions"))
     g = g.join(pop, "fips", "inner")
     return g.select("state", "fips", "collection_week", F.col("facilities").cast("bigint"),
                     "covid_patients", "admissions",
