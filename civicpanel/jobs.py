@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicpanel.plans import county, demographics, feeds as feed_reports, hospital, state, zip as zips
 from civicpanel.sources import feeds
+from civicpanel.session import materialize
 from civicpanel.sources.tables import Tables
 
 HOME_STATE = "QN"
@@ -23,9 +24,19 @@ STATE_FEEDS = ("state_hospitalized", "state_testing", "state_cases", "state_conf
 
 
 def _latest(t: Tables, *names: str) -> DataFrame:
+    """Latest complete fetches of the named feeds (parsed inside the job's plan)."""
     return feeds.latest_features(t.feed_pages, list(names))
 
 
+def _latest_shared(t: Tables, *names: str) -> DataFrame:
+    """Latest complete fetches of several feeds, parsed once for a multi-branch job.
+
+    Each branch of such a job reads one feed; materializing the parsed
+    features in the shared folder keeps the pages from being parsed per branch.
+    """
+    return materialize(feeds.latest_features(t.feed_pages, list(names)), "latest-features")
+
+
 # ---------------------------------------------------------------- feed pages
 
 def feed_page_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +81,7 @@ def county_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return county.county_deaths(_latest(t, "county_confirmed_deaths", "county_probable_deaths"), t.county_codes)
+    return county.county_deaths(_latest_shared(t, "county_confirmed_deaths", "county_probable_deaths"), t.county_codes)
 
 
 def county_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +105,7 @@ def _hospital_weekly_all(t: Tables) -> DataFrame:
 
 def county_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    f = _latest(t, *COUNTY_PANEL_FEEDS)
+    f = _latest_shared(t, *COUNTY_PANEL_FEEDS)
     return county.county_panel(
         county.county_cases(f, t.county_codes, t.county_population),
         county.county_deaths(f, t.county_codes),
@@ -123,7 +134,7 @@ def top_counties_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    f = _latest(t, "county_cases", "county_confirmed_deaths", "county_probable_deaths", "county_tests")
+    f = _latest_shared(t, "county_cases", "county_confirmed_deaths", "county_probable_deaths", "county_tests")
     return county.cumulative_snapshot(county.county_cases(f, t.county_codes, t.county_population),
                                       county.county_deaths(f, t.county_codes),
                                       county.county_tests(f, t.county_codes))
@@ -149,7 +160,7 @@ def congregate_facility_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_county_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    f = _latest(t, "county_cases", "state_cases")
+    f = _latest_shared(t, "county_cases", "state_cases")
     return county.state_county_reconcile(state.state_cases(f),
                                          county.county_cases(f, t.county_codes, t.county_population))
 
@@ -169,11 +180,11 @@ def state_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state.state_deaths(_latest(Tables(spark, data_dir), "state_confirmed_deaths", "state_probable_deaths"))
+    return state.state_deaths(_latest_shared(Tables(spark, data_dir), "state_confirmed_deaths", "state_probable_deaths"))
 
 
 def state_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _latest(Tables(spark, data_dir), *STATE_FEEDS)
+    f = _latest_shared(Tables(spark, data_dir), *STATE_FEEDS)
     return state.state_panel(state.state_hospital(f), state.state_testing(f), state.state_cases(f),
                              state.state_deaths(f))
 
@@ -194,28 +205,28 @@ def state_rank_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- demographics
 
 def age_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demographics.age_daily(_latest(Tables(spark, data_dir), *demographics.AGE_FEEDS))
+    return demographics.age_daily(_latest_shared(Tables(spark, data_dir), *demographics.AGE_FEEDS))
 
 
 def age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = demographics.age_summary(_latest(Tables(spark, data_dir), *demographics.AGE_FEEDS))
+    s = demographics.age_summary(_latest_shared(Tables(spark, data_dir), *demographics.AGE_FEEDS))
     return s.drop("grp")
 
 
 def race_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = demographics.race_summary(_latest(Tables(spark, data_dir), *demographics.RACE_FEEDS))
+    s = demographics.race_summary(_latest_shared(Tables(spark, data_dir), *demographics.RACE_FEEDS))
     return s.drop("grp")
 
 
 def age_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    s = demographics.age_summary(_latest(t, *demographics.AGE_FEEDS))
+    s = demographics.age_summary(_latest_shared(t, *demographics.AGE_FEEDS))
     return demographics.group_rates(s, t.group_population, "age", "age")
 
 
 def race_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    s = demographics.race_summary(_latest(t, *demographics.RACE_FEEDS))
+    s = demographics.race_summary(_latest_shared(t, *demographics.RACE_FEEDS))
     return demographics.group_rates(s, t.group_population, "race", "race")
 
 

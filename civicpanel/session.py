@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: dates are calendar days in UTC, ANSI arithmetic
 # stays on (so divisions use try_divide explicitly), and adaptive execution
@@ -53,13 +54,41 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Only when it is unset (a local session, as in tests) a fresh temporary
     folder is created and recorded in the session so later calls agree.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    path = tempfile.mkdtemp(prefix="civicpanel-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = tempfile.mkdtemp(prefix="civicpanel-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
+    return configured
+
+
+def materialize(df: DataFrame, label: str = "intermediate") -> DataFrame:
+    """Write an intermediate result as Parquet in the shared checkpoint folder and read it back.
+
+    Used where several branches of one job read the same expensive input
+    (such as parsed feed documents): it is computed once, its lineage is cut,
+    and a lost executor re-reads the files instead of recomputing the input.
+    Each call writes a new folder, so concurrent jobs never share one.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "materialized", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    Large inputs arrive in many splits and are left alone (no shuffle); a
+    small file of large rows (such as landed JSON pages) would otherwise be
+    parsed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicpanel.session import spread_small_input
+
 # Day 0 of each day-row feed (the date of its first feature) and of each
 # entity-row feed (the date of its first day attribute).
 FEED_DAY0 = {
@@ -77,6 +79,7 @@ def page_status(pages: DataFrame) -> DataFrame:
     are shuffled, once, by fetch_id (page de-duplication and the fetch-level
     window share that exchange).
     """
+    pages = spread_small_input(pages)
     parsed = F.from_json(F.col("body"), CHECK_SCHEMA)
     ok = (F.col("http_status") == 200) & parsed.isNotNull() & parsed["features"].isNotNull()
     status = (F.when(F.col("http_status") != 200, F.lit("http_error"))
