@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicpanel.plans import county, demographics, feeds as feed_reports, hospital, state, zip as zips
+from civicpanel.plans import anomaly, county, demographics, forecast, hospital, overlap, state
+from civicpanel.plans import feeds as feed_reports
+from civicpanel.plans import zip as zips
 from civicpanel.sources import feeds
+from civicpanel.plans.publish import PUBLISHED_TABLES, publish_root, row_counts
 from civicpanel.session import materialize
+from civicpanel.sources import sinks
 from civicpanel.sources.tables import Tables
 
 HOME_STATE = "QN"
@@ -23,6 +27,14 @@ STATE_FEEDS = ("state_hospitalized", "state_testing", "state_cases", "state_conf
                "state_probable_deaths")
 
 
+def _publish(spark: SparkSession, data_dir: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Publish tables as one committed version and return them read back."""
+    schemas = {name: df.schema for name, df in tables.items()}
+    root = publish_root(spark, data_dir, "_".join(tables))
+    sinks.publish_tables(spark, tables, root)
+    return {name: sinks.read_published(spark, root, name, schemas[name]) for name in tables}
+
+
 def _latest(t: Tables, *names: str) -> DataFrame:
     """Latest complete fetches of the named feeds (parsed inside the job's plan)."""
     return feeds.latest_features(t.feed_pages, list(names))
@@ -40,7 +52,13 @@ def _latest_shared(t: Tables, *names: str) -> DataFrame:
 # ---------------------------------------------------------------- feed pages
 
 def feed_page_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_reports.feed_page_check(feeds.page_status(Tables(spark, data_dir).feed_pages))
+    """Publishes the page status table and quarantines pages that are not ok."""
+    pages = Tables(spark, data_dir).feed_pages
+    status = materialize(feeds.page_status(pages), "page-status")
+    root = publish_root(spark, data_dir, "feed_page_quarantine")
+    sinks.publish_tables(spark, {"feed_page_quarantine": feed_reports.page_quarantine(pages, status)}, root,
+                         fmt="parquet")
+    return _publish(spark, data_dir, {"feed_page_status": feed_reports.feed_page_check(status)})["feed_page_status"]
 
 
 def feed_latest_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +122,14 @@ def _hospital_weekly_all(t: Tables) -> DataFrame:
 
 
 def county_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the county panel (missing values as NA) and returns it as written."""
+    panel = build_county_panel(spark, data_dir)
+    return _publish(spark, data_dir, {"county_panel": panel})["county_panel"]
+
+
+def build_county_panel(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    f = _latest_shared(t, *COUNTY_PANEL_FEEDS)
+    f = features if features is not None else _latest_shared(t, *COUNTY_PANEL_FEEDS)
     return county.county_panel(
         county.county_cases(f, t.county_codes, t.county_population),
         county.county_deaths(f, t.county_codes),
@@ -116,11 +140,13 @@ def county_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return county.county_drilldown(county_panel(spark, data_dir), t.county_codes, HOME_STATE, DRILLDOWN_NAME)
+    return county.county_drilldown(build_county_panel(spark, data_dir), t.county_codes, HOME_STATE, DRILLDOWN_NAME)
 
 
 def county_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return county.county_names(Tables(spark, data_dir).county_codes)
+    """Publishes the names table and returns it as written."""
+    names = county.county_names(Tables(spark, data_dir).county_codes)
+    return _publish(spark, data_dir, {"county_names": names})["county_names"]
 
 
 def map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,13 +210,19 @@ def state_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _latest_shared(Tables(spark, data_dir), *STATE_FEEDS)
+    """Publishes the statewide table sorted by state and date (NA for missing)."""
+    panel = build_state_panel(spark, data_dir).orderBy("state", "date")
+    return _publish(spark, data_dir, {"state_panel": panel})["state_panel"]
+
+
+def build_state_panel(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
+    f = features if features is not None else _latest_shared(Tables(spark, data_dir), *STATE_FEEDS)
     return state.state_panel(state.state_hospital(f), state.state_testing(f), state.state_cases(f),
                              state.state_deaths(f))
 
 
 def daily_headline(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state.daily_headline(state_panel(spark, data_dir))
+    return state.daily_headline(build_state_panel(spark, data_dir))
 
 
 def state_positivity_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,8 +265,10 @@ def race_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ZIP panels
 
 def zip_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the home jurisdiction's crosswalk and returns it as written."""
     t = Tables(spark, data_dir)
-    return zips.zip_crosswalk(t.zip_overlap, t.county_codes, HOME_STATE)
+    xw = zips.zip_crosswalk(t.zip_overlap, t.county_codes, HOME_STATE)
+    return _publish(spark, data_dir, {"zip_crosswalk": xw})["zip_crosswalk"]
 
 
 def zip_crosswalk_all_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,22 +277,27 @@ def zip_crosswalk_all_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zip_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the ZIP panel (missing values as NA) and returns it as written."""
+    return _publish(spark, data_dir, {"zip_panel": build_zip_panel(spark, data_dir)})["zip_panel"]
+
+
+def build_zip_panel(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return zips.zip_panel(_latest(t, "zip_cases"), t.zip_population,
-                          zips.zip_crosswalk_all_states(t.zip_overlap, t.county_codes))
+    f = features if features is not None else _latest(t, "zip_cases")
+    return zips.zip_panel(f, t.zip_population, zips.zip_crosswalk_all_states(t.zip_overlap, t.county_codes))
 
 
 def zip_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return zips.zip_drilldown(zip_panel(spark, data_dir), t.county_codes, HOME_STATE, DRILLDOWN_NAME)
+    return zips.zip_drilldown(build_zip_panel(spark, data_dir), t.county_codes, HOME_STATE, DRILLDOWN_NAME)
 
 
 def zip_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zips.zip_smoothed(zip_panel(spark, data_dir))
+    return zips.zip_smoothed(build_zip_panel(spark, data_dir))
 
 
 def recent_change_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zips.recent_change_zip(zip_panel(spark, data_dir))
+    return zips.recent_change_zip(build_zip_panel(spark, data_dir))
 
 
 def zip_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +312,7 @@ def zip_population_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_county_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return zips.zip_county_reconcile(zip_panel(spark, data_dir), county_cases(spark, data_dir))
+    return zips.zip_county_reconcile(build_zip_panel(spark, data_dir), county_cases(spark, data_dir))
 
 
 # ---------------------------------------------------------------- hospital reports
@@ -283,25 +322,37 @@ def facility_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facility_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hospital.facility_check(Tables(spark, data_dir).facility_weeks)
+    """Check counts per state; rows the roll-up cannot use go to a quarantine table."""
+    fw = Tables(spark, data_dir).facility_weeks
+    root = publish_root(spark, data_dir, "facility_quarantine")
+    sinks.publish_tables(spark, {"facility_quarantine": hospital.facility_quarantine(fw)}, root, fmt="parquet")
+    return hospital.facility_check(fw)
 
 
 def facility_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return hospital.facility_latest(Tables(spark, data_dir).facility_weeks, HOME_STATE)
 
 
-def hospital_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_hospital_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     rows = hospital.facilities_of_state(t.facility_weeks, HOME_STATE)
     return hospital.hospital_weekly(hospital.facility_dedup(rows), t.county_codes, HOME_STATE)
 
 
+def hospital_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the county-week history and its latest week as two tables (NA for missing)."""
+    weekly = materialize(build_hospital_weekly(spark, data_dir), "hospital-weekly")
+    out = _publish(spark, data_dir, {"hospital_weekly": weekly,
+                                     "hospital_latest": hospital.hospital_latest(weekly)})
+    return out["hospital_weekly"]
+
+
 def hospital_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hospital.hospital_latest(hospital_weekly(spark, data_dir))
+    return hospital.hospital_latest(build_hospital_weekly(spark, data_dir))
 
 
 def hospital_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hospital.hospital_daily(hospital_weekly(spark, data_dir))
+    return hospital.hospital_daily(build_hospital_weekly(spark, data_dir))
 
 
 def hospital_weekly_all_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,3 +399,47 @@ def revision_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_weekly_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return hospital.county_weekly_alignment(hospital_weekly_all_states(spark, data_dir),
                                             county_cases(spark, data_dir))
+
+
+# ---------------------------------------------------------------- analysis
+
+def overlap_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlap.overlap_components(Tables(spark, data_dir).zip_overlap)
+
+
+def new_cases_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.new_cases_forecast(county_cases(spark, data_dir))
+
+
+def occupancy_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly.occupancy_anomaly(facility_dedup(spark, data_dir))
+
+
+# ---------------------------------------------------------------- publishing
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the six dashboard tables from the latest complete fetches and publish them as one set.
+
+    Bad pages are quarantined first; every feed's latest fetch is parsed once
+    and shared by all six tables; the set becomes visible only when its
+    manifest is committed. Returns (table_name, rows) counted from the files.
+    """
+    t = Tables(spark, data_dir)
+    pages = t.feed_pages
+    status = materialize(feeds.page_status(pages), "page-status")
+    sinks.publish_tables(spark, {"feed_page_quarantine": feed_reports.page_quarantine(pages, status)},
+                         publish_root(spark, data_dir, "daily_refresh_quarantine"), fmt="parquet")
+    chosen = feeds.latest_fetch(status).select("fetch_id")
+    chosen_pages = status.join(chosen, "fetch_id", "left_semi").select("fetch_id", "page_no", "ordinal_offset")
+    f = materialize(feeds.fetch_features(pages, chosen_pages), "latest-features")
+    tables = {
+        "county_panel": build_county_panel(spark, data_dir, f),
+        "zip_panel": build_zip_panel(spark, data_dir, f),
+        "age_summary": demographics.age_summary(f).drop("grp"),
+        "race_summary": demographics.race_summary(f).drop("grp"),
+        "state_panel": build_state_panel(spark, data_dir, f).orderBy("state", "date"),
+        "county_names": county.county_names(t.county_codes),
+    }
+    root = publish_root(spark, data_dir, "daily_refresh")
+    sinks.publish_tables(spark, {n: tables[n] for n in PUBLISHED_TABLES}, root)
+    return row_counts(spark, sinks.current_manifest(spark, root))
