@@ -70,26 +70,39 @@ def select_feeds(pages: DataFrame, feeds: Sequence[str] | None) -> DataFrame:
     return pages if not feeds else pages.where(F.col("feed").isin(list(feeds)))
 
 
-def page_status(pages: DataFrame) -> DataFrame:
-    """One row per distinct (fetch_id, page_no) with its validation result.
+def page_rows(pages: DataFrame) -> DataFrame:
+    """Per landed row: its page key and validation result (bodies parsed here).
 
-    Columns: fetch_id, page_no, state, feed, fetched_at, copies, status,
-    n_features, is_last, fetch_complete, plus the fetch-level fetch_pages,
-    fetch_features. Pages are parsed where they are read; only small columns
-    are shuffled, once, by fetch_id (page de-duplication and the fetch-level
-    window share that exchange).
+    Columns: fetch_id, page_no, state, feed, fetched_at, status, n_features,
+    is_last. Rows of the same page may repeat; ``page_status`` counts them.
     """
     pages = spread_small_input(pages)
     parsed = F.from_json(F.col("body"), CHECK_SCHEMA)
     ok = (F.col("http_status") == 200) & parsed.isNotNull() & parsed["features"].isNotNull()
     status = (F.when(F.col("http_status") != 200, F.lit("http_error"))
               .when(~ok, F.lit("bad_json")).otherwise(F.lit("ok")))
-    rows = pages.select(
+    return pages.select(
         *PAGE_COLUMNS,
         status.alias("status"),
-        F.when(ok, F.size(parsed["features"])).alias("n_features"),
+        F.when(ok, F.size(parsed["features"])).cast("int").alias("n_features"),
         F.when(ok, ~F.coalesce(parsed["exceededTransferLimit"], F.lit(False))).alias("is_last"),
     )
+
+
+def page_status(pages: DataFrame) -> DataFrame:
+    """One row per distinct (fetch_id, page_no) with its validation result."""
+    return page_status_from_rows(page_rows(pages))
+
+
+def page_status_from_rows(rows: DataFrame) -> DataFrame:
+    """Distinct pages with copies, status and fetch completeness from ``page_rows``.
+
+    Columns: fetch_id, page_no, state, feed, fetched_at, copies, status,
+    n_features, is_last, fetch_complete, plus the fetch-level fetch_pages,
+    fetch_features and the page's ordinal_offset. Only small columns are
+    shuffled, once, by fetch_id (page de-duplication and the fetch-level
+    window share that exchange).
+    """
     # Rows equal in (fetch_id, page_no) are copies, so any row stands for all.
     per_page = (rows.repartition("fetch_id")
                 .groupBy("fetch_id", "page_no")

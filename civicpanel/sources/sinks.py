@@ -125,3 +125,73 @@ def read_published(spark: SparkSession, root: str, name: str, schema: StructType
     if entry["format"] == "csv":
         return read_csv(spark, entry["path"], schema)
     return spark.read.schema(schema).parquet(entry["path"])
+
+
+class PartitionedVersions:
+    """A table stored as immutable per-partition folders plus committed manifests.
+
+    A manifest maps each partition value (as text) to the folder holding that
+    partition's current rows, and records metadata such as merged batch ids.
+    Merging rewrites only the partitions a batch touches, into new folders,
+    then commits a new manifest that reuses every untouched folder. Readers
+    of the newest manifest always see one complete version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_col: str, schema: StructType):
+        self.spark = spark
+        self.root = root
+        self.partition_col = partition_col
+        self.schema = schema
+
+    def manifest(self) -> dict:
+        found = current_manifest(self.spark, self.root)
+        return found or {"version": None, "partitions": {}, "meta": {}}
+
+    def read(self, values: list[str] | None = None) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        parts = self.manifest()["partitions"]
+        paths = [p for v, p in parts.items() if values is None or v in values]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.schema(self.schema).parquet(*paths)
+        return df.select(*[F.col(c) for c in self.schema.names])
+
+    def commit(self, replaced: DataFrame, values: list[str], meta: dict) -> str:
+        """Write ``replaced`` as the new content of partitions ``values`` and commit.
+
+        Partitions listed in ``values`` but absent from ``replaced`` become empty
+        (their rows are deleted).
+        """
+        from pyspark.sql import functions as F
+
+        old = self.manifest()
+        version = new_version_id()
+        folder = f"{self.root}/{version}"
+        parts = {v: p for v, p in old["partitions"].items() if v not in values}
+        key = F.col(self.partition_col).cast("string")
+        present = [r[0] for r in replaced.select(key).distinct().collect()]
+        if present:
+            (replaced.withColumn("part_key", key).repartition("part_key")
+             .write.mode("errorifexists").partitionBy("part_key").parquet(folder))
+            for v in present:
+                parts[v] = f"{folder}/part_key={_escape_partition(v)}"
+        body = {"version": version, "partitions": parts, "meta": meta}
+        tmp = f"{self.root}/{MANIFESTS}/.{version}.json.tmp"
+        _write_text(self.spark, tmp, json.dumps(body))
+        p_tmp, fs = _fs(self.spark, tmp)
+        p_final, _ = _fs(self.spark, f"{self.root}/{MANIFESTS}/{version}.json")
+        if not fs.rename(p_tmp, p_final):
+            raise RuntimeError(f"could not commit version {version} under {self.root}")
+        return version
+
+
+def _escape_partition(value: str) -> str:
+    """Folder name Spark gives a partition value (path-unsafe characters escaped)."""
+    out = []
+    for ch in value:
+        if ch in '"#%\'*/:=?\\\x7f{[]^' or ord(ch) < 32:
+            out.append("%{:02X}".format(ord(ch)))
+        else:
+            out.append(ch)
+    return "".join(out)
