@@ -333,7 +333,7 @@ def facility_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return hospital.facility_latest(Tables(spark, data_dir).facility_weeks, HOME_STATE)
 
 
-def build_hospital_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def _hospital_weekly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     rows = hospital.facilities_of_state(t.facility_weeks, HOME_STATE)
     return hospital.hospital_weekly(hospital.facility_dedup(rows), t.county_codes, HOME_STATE)
@@ -341,18 +341,18 @@ def build_hospital_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hospital_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the county-week history and its latest week as two tables (NA for missing)."""
-    weekly = materialize(build_hospital_weekly(spark, data_dir), "hospital-weekly")
+    weekly = materialize(_hospital_weekly_rows(spark, data_dir), "hospital-weekly")
     out = _publish(spark, data_dir, {"hospital_weekly": weekly,
                                      "hospital_latest": hospital.hospital_latest(weekly)})
     return out["hospital_weekly"]
 
 
 def hospital_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hospital.hospital_latest(build_hospital_weekly(spark, data_dir))
+    return hospital.hospital_latest(_hospital_weekly_rows(spark, data_dir))
 
 
 def hospital_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hospital.hospital_daily(build_hospital_weekly(spark, data_dir))
+    return hospital.hospital_daily(_hospital_weekly_rows(spark, data_dir))
 
 
 def hospital_weekly_all_states(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,3 +94,14 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), *parts)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it below ``max_rows``.
+
+    Otherwise the plain DataFrame is returned and the planner uses a shuffle
+    join. Call on small, already materialized inputs: the count is an action.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicpanel.session import spread_small_input
+from civicpanel.session import bounded_broadcast, materialize, spread_small_input
 
 # Day 0 of each day-row feed (the date of its first feature) and of each
 # entity-row feed (the date of its first day attribute).
@@ -64,6 +64,10 @@ PAGE_SCHEMA = "exceededTransferLimit boolean, features array<struct<attributes:
 
 PAGE_COLUMNS = ("fetch_id", "page_no", "state", "feed", "fetched_at")
 
+# Largest page list (pages of the fetches a job reads) sent to every executor;
+# beyond it the pages are matched by a shuffle join instead.
+MAX_BROADCAST_PAGES = 2_000_000
+
 
 def select_feeds(pages: DataFrame, feeds: Sequence[str] | None) -> DataFrame:
     """Restrict pages to some feeds; the filter reaches the Parquet scan."""
@@ -94,7 +98,7 @@ def page_status(pages: DataFrame) -> DataFrame:
     return page_status_from_rows(page_rows(pages))
 
 
-def page_status_from_rows(rows: DataFrame) -> DataFrame:
+def page_status_from_rows(rows: DataFrame, partitioned: bool = False) -> DataFrame:
     """Distinct pages with copies, status and fetch completeness from ``page_rows``.
 
     Columns: fetch_id, page_no, state, feed, fetched_at, copies, status,
@@ -104,8 +108,8 @@ def page_status_from_rows(rows: DataFrame) -> DataFrame:
     window share that exchange).
     """
     # Rows equal in (fetch_id, page_no) are copies, so any row stands for all.
-    per_page = (rows.repartition("fetch_id")
-                .groupBy("fetch_id", "page_no")
+    by_fetch = rows if partitioned else rows.repartition("fetch_id")
+    per_page = (by_fetch.groupBy("fetch_id", "page_no")
                 .agg(F.count(F.lit(1)).alias("copies"),
                      *[F.any_value(c).alias(c) for c in ("state", "feed", "fetched_at", "status",
                                                         "n_features", "is_last")]))
@@ -179,21 +183,50 @@ def fetch_features(pages: DataFrame, chosen_pages: DataFrame) -> DataFrame:
 
 
 def latest_features(pages: DataFrame, feeds: Sequence[str] | None = None) -> DataFrame:
-    """Features of the latest complete fetch of each (state, feed)."""
+    """Features of the latest complete fetch of each (state, feed).
+
+    The page-status table (one small row per page) is materialized, so the
+    list of pages to read is counted before it is broadcast to the scan of
+    the raw pages; bodies of other fetches are dropped where they are read.
+    """
     pages = select_feeds(pages, feeds)
-    status = page_status(pages)
+    status = materialize(page_status(pages), "page-status")
     chosen = latest_fetch(status).select("fetch_id")
     chosen_pages = status.join(chosen, "fetch_id", "left_semi").select(
         "fetch_id", "page_no", "ordinal_offset")
-    return fetch_features(pages, chosen_pages)
+    return fetch_features(pages, bounded_broadcast(chosen_pages, MAX_BROADCAST_PAGES))
 
 
 def complete_features(pages: DataFrame, feeds: Sequence[str] | None = None) -> DataFrame:
-    """Features of every complete fetch (for revision and backfill reports)."""
+    """Features of every complete fetch (for revision and backfill reports).
+
+    Pages are shuffled once by fetch_id; completeness, copies and ordinals
+    are then decided within each fetch's partition, and the bodies are parsed
+    right there, so no join against the bodies is needed.
+    """
     pages = select_feeds(pages, feeds)
-    status = page_status(pages)
-    chosen_pages = status.where("fetch_complete").select("fetch_id", "page_no", "ordinal_offset")
-    return fetch_features(pages, chosen_pages)
+    by_fetch = pages.select("fetch_id", "page_no", "state", "feed", "fetched_at", "http_status", "body") \
+        .repartition("fetch_id")
+    one = by_fetch.dropDuplicates(["fetch_id", "page_no"])
+    parsed = F.from_json(F.col("body"), CHECK_SCHEMA)
+    ok = (F.col("http_status") == 200) & parsed.isNotNull() & parsed["features"].isNotNull()
+    n = F.when(ok, F.size(parsed["features"]))
+    last = F.when(ok, ~F.coalesce(parsed["exceededTransferLimit"], F.lit(False)))
+    f = Window.partitionBy("fetch_id")
+    checked = one.withColumns({"ok": ok, "n": n, "last": last})
+    max_page = F.max("page_no").over(f)
+    complete = ((F.min("page_no").over(f) == 0) & (max_page == F.count(F.lit(1)).over(f) - 1)
+                & (F.count_if(~F.col("ok")).over(f) == 0)
+                & (F.count_if(F.col("last") & (F.col("page_no") != max_page)).over(f) == 0)
+                & (F.count_if(F.col("last") & (F.col("page_no") == max_page)).over(f) == 1))
+    offset = F.coalesce(F.sum("n").over(f.orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)),
+                        F.lit(0)).cast("bigint")
+    kept = checked.withColumns({"complete": complete, "ordinal_offset": offset}).where("complete")
+    exploded = kept.select("state", "feed", "fetch_id", "fetched_at", "ordinal_offset",
+                           F.posexplode(F.from_json("body", PAGE_SCHEMA)["features"]).alias("pos", "f"))
+    return exploded.select("state", "feed", "fetch_id", "fetched_at",
+                           (F.col("ordinal_offset") + F.col("pos")).cast("bigint").alias("ordinal"),
+                           F.col("f.attributes").alias("attrs"))
 
 
 def cells(features: DataFrame) -> DataFrame:
