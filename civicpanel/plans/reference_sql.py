@@ -266,21 +266,23 @@ FROM sh_rows WHERE acute IS NOT NULL
 WINDOW f AS (PARTITION BY state ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
 
-AGE_DAILY_SQL = _with(PAGES_CTE, f"""
+AGE_DAILY_CTE = f"""
 ag AS (
     SELECT state, feed, CAST(CASE feed WHEN 'age_cases' THEN DATE '2020-03-29'
                                      WHEN 'age_confirmed_deaths' THEN DATE '2020-04-08'
                                      ELSE DATE '2020-04-13' END + CAST(ordinal AS INTEGER) AS DATE) AS date,
            lower(key) AS band, {_long0('value')} AS v
     FROM cells WHERE feed IN ('age_cases', 'age_confirmed_deaths', 'age_probable_deaths')
-      AND key NOT IN ('DATE', 'ReportDate'))""") + """
-SELECT a.state, a.date, a.band, a.v AS cases, b.v AS confirmed_deaths, c.v AS probable_deaths,
-       b.v + c.v AS deaths
-FROM ag a
-JOIN ag b ON b.feed = 'age_confirmed_deaths' AND a.state = b.state AND a.date = b.date AND a.band = b.band
-JOIN ag c ON c.feed = 'age_probable_deaths' AND a.state = c.state AND a.date = c.date AND a.band = c.band
-WHERE a.feed = 'age_cases'
-"""
+      AND key NOT IN ('DATE', 'ReportDate')),
+age_daily_out AS (
+    SELECT a.state, a.date, a.band, a.v AS cases, b.v AS confirmed_deaths, c.v AS probable_deaths,
+           b.v + c.v AS deaths
+    FROM ag a
+    JOIN ag b ON b.feed = 'age_confirmed_deaths' AND a.state = b.state AND a.date = b.date AND a.band = b.band
+    JOIN ag c ON c.feed = 'age_probable_deaths' AND a.state = c.state AND a.date = c.date AND a.band = c.band
+    WHERE a.feed = 'age_cases')"""
+
+AGE_DAILY_SQL = _with(PAGES_CTE, AGE_DAILY_CTE) + "SELECT * FROM age_daily_out\n"
 
 # ------------------------------------------------------------------ ZIPs
 ZIP_CROSSWALK_ALL_CTE = f"""
@@ -295,7 +297,7 @@ zx_best AS (
 ZIP_CROSSWALK_ALL_STATES_SQL = _with(ZIP_CROSSWALK_ALL_CTE) + "SELECT state, zip, fips, county FROM zx_best\n"
 ZIP_CROSSWALK_SQL = _with(ZIP_CROSSWALK_ALL_CTE) + "SELECT zip, fips, county FROM zx_best WHERE state = 'QN'\n"
 
-ZIP_PANEL_SQL = _with(PAGES_CTE, ZIP_CROSSWALK_ALL_CTE, f"""
+ZIP_PANEL_CTE = f"""
 zc_cells AS (
     SELECT c.state, c.fetch_id, c.ordinal, k.value AS zip, c.attr_pos - k.attr_pos - 1 AS day_pos,
            {_long0('c.value')} AS cases
@@ -305,12 +307,14 @@ zc_rows AS (
     SELECT DISTINCT state, zip, CAST(DATE '2020-04-11' + CAST(day_pos AS INTEGER) AS DATE) AS date, cases,
            CASE WHEN d < 0 THEN 0 ELSE d END AS new_cases
     FROM (SELECT *, cases - lag(cases) OVER (PARTITION BY state, fetch_id, ordinal ORDER BY day_pos) AS d
-          FROM zc_cells))""") + """
-SELECT r.state, r.date, r.zip, r.cases, r.new_cases, p.population,
-       CAST(r.cases AS DOUBLE) / NULLIF(p.population, 0) * 100000.0 AS cases_per_100k, x.fips, x.county
-FROM zc_rows r JOIN zip_population p ON p.zip = r.zip
-LEFT JOIN zx_best x ON x.state = r.state AND x.zip = r.zip
-"""
+          FROM zc_cells)),
+zip_panel_out AS (
+    SELECT r.state, r.date, r.zip, r.cases, r.new_cases, p.population,
+           CAST(r.cases AS DOUBLE) / NULLIF(p.population, 0) * 100000.0 AS cases_per_100k, x.fips, x.county
+    FROM zc_rows r JOIN zip_population p ON p.zip = r.zip
+    LEFT JOIN zx_best x ON x.state = r.state AND x.zip = r.zip)"""
+
+ZIP_PANEL_SQL = _with(PAGES_CTE, ZIP_CROSSWALK_ALL_CTE, ZIP_PANEL_CTE) + "SELECT * FROM zip_panel_out\n"
 
 COUNTY_NAMES_SQL = """
 SELECT display_name, county, fips, state FROM county_codes WHERE fips IS NOT NULL
@@ -479,6 +483,132 @@ SELECT s.state, c.check_name AS "check", CAST(coalesce(r.n, 0) AS BIGINT) AS row
 FROM states s CROSS JOIN checks c LEFT JOIN row_checks r ON r.state = s.state AND r.check_name = c.check_name
 """
 
+
+# ------------------------------------------------------------------ derived views
+LATEST_CASES_CTE = """
+cc_latest AS (SELECT state, max(date) AS d FROM county_cases_out GROUP BY state)"""
+
+TOP_COUNTIES_PER_CAPITA_SQL = _with(PAGES_CTE, COUNTY_CASES_CTE, LATEST_CASES_CTE) + """
+SELECT state, CAST(rnk AS INTEGER) AS rank, date, fips, county, new_cases_100k_avg
+FROM (SELECT c.*, row_number() OVER (PARTITION BY c.state ORDER BY c.new_cases_100k_avg DESC, c.fips) AS rnk
+      FROM county_cases_out c JOIN cc_latest l ON c.state = l.state AND c.date = l.d
+      WHERE c.new_cases_100k_avg IS NOT NULL)
+WHERE rnk <= 5
+"""
+
+RECENT_CHANGE_COUNTY_SQL = _with(PAGES_CTE, COUNTY_CASES_CTE, LATEST_CASES_CTE) + """
+SELECT o.state, o.fips, o.county,
+       CAST(sum(h.new_cases) FILTER (WHERE h.date BETWEEN l.d - 13 AND l.d) AS BIGINT) AS last14,
+       CAST(sum(h.new_cases) FILTER (WHERE h.date BETWEEN l.d - 27 AND l.d - 14) AS BIGINT) AS prev14,
+       CAST(sum(h.new_cases) FILTER (WHERE h.date BETWEEN l.d - 13 AND l.d)
+            - sum(h.new_cases) FILTER (WHERE h.date BETWEEN l.d - 27 AND l.d - 14) AS BIGINT) AS change
+FROM county_cases_out o JOIN cc_latest l ON o.state = l.state AND o.date = l.d
+JOIN county_cases_out h ON h.state = o.state AND h.fips = o.fips
+GROUP BY o.state, o.fips, o.county
+"""
+
+LEVEL_TREND_SQL = _with(PAGES_CTE, COUNTY_CASES_CTE, LATEST_CASES_CTE) + """
+SELECT o.state, o.fips, o.county, o.new_cases_100k_avg AS now, b.new_cases_100k_avg AS before,
+       CASE WHEN o.new_cases_100k_avg >= 10 THEN 'high' WHEN o.new_cases_100k_avg < 10 THEN 'low' END AS level,
+       CASE WHEN o.new_cases_100k_avg IS NULL OR b.new_cases_100k_avg IS NULL THEN NULL
+            WHEN o.new_cases_100k_avg > b.new_cases_100k_avg * (1 + 0.1) THEN 'increasing'
+            WHEN o.new_cases_100k_avg < b.new_cases_100k_avg * (1 - 0.1) THEN 'decreasing'
+            ELSE 'steady' END AS trend
+FROM county_cases_out o JOIN cc_latest l ON o.state = l.state AND o.date = l.d
+LEFT JOIN county_cases_out b ON b.state = o.state AND b.fips = o.fips AND b.date = o.date - 7
+"""
+
+STATE_COUNTY_RECONCILE_SQL = _with(PAGES_CTE, COUNTY_CASES_CTE, STATE_CASES_CTE) + """
+SELECT s.state, s.date, s.cases AS state_cases, c.county_total, s.cases - c.county_total AS diff
+FROM state_cases_out s
+JOIN (SELECT state, date, CAST(sum(cases) AS BIGINT) AS county_total FROM county_cases_out GROUP BY state, date) c
+  ON c.state = s.state AND c.date = s.date
+"""
+
+ZIP_POPULATION_GAPS_SQL = _with(PAGES_CTE) + """
+SELECT DISTINCT z.state, z.zip, CASE WHEN p.zip IS NULL THEN 'missing' ELSE 'zero' END AS reason
+FROM (SELECT state, attrs ->> 'ZIP_CODE' AS zip FROM features WHERE feed = 'zip_cases') z
+LEFT JOIN zip_population p ON p.zip = z.zip
+WHERE p.zip IS NULL OR p.population = 0
+"""
+
+COUNTY_TESTS_UNMATCHED_SQL = _with(PAGES_CTE) + """
+SELECT f.state, f.raw_name, f.slug, CAST(count(*) AS BIGINT) AS features
+FROM (SELECT state, attrs ->> 'County' AS raw_name,
+             replace(replace(replace(lower(attrs ->> 'County'), '.', ''), chr(39), ''), ' ', '_') AS slug
+      FROM features WHERE feed = 'county_tests') f
+WHERE NOT EXISTS (SELECT 1 FROM county_codes k WHERE k.state = f.state AND k.county = f.slug AND k.fips IS NOT NULL)
+GROUP BY f.state, f.raw_name, f.slug
+"""
+
+ZIP_SMOOTHED_SQL = _with(PAGES_CTE, ZIP_CROSSWALK_ALL_CTE, ZIP_PANEL_CTE) + """
+SELECT state, date, zip, cases, new_cases, population, cases_per_100k, fips, county,
+       CASE WHEN count(new_cases) OVER f = 7 THEN avg(new_cases) OVER f END AS new_cases_avg,
+       new_cases_100k,
+       CASE WHEN count(new_cases_100k) OVER f = 7 THEN avg(new_cases_100k) OVER f END AS new_cases_100k_avg
+FROM (SELECT *, CAST(new_cases AS DOUBLE) / NULLIF(population, 0) * 100000.0 AS new_cases_100k FROM zip_panel_out)
+WINDOW f AS (PARTITION BY state, zip ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+RECENT_ZIP_CTE = """
+zp_latest AS (SELECT state, max(date) AS d FROM zip_panel_out GROUP BY state),
+recent_zip AS (
+    SELECT o.state, o.zip, o.fips, o.county,
+           CAST(sum(h.new_cases) FILTER (WHERE h.date BETWEEN l.d - 13 AND l.d) AS BIGINT) AS last14,
+           CAST(sum(h.new_cases) FILTER (WHERE h.date BETWEEN l.d - 27 AND l.d - 14) AS BIGINT) AS prev14
+    FROM zip_panel_out o JOIN zp_latest l ON o.state = l.state AND o.date = l.d
+    JOIN zip_panel_out h ON h.state = o.state AND h.zip = o.zip
+    GROUP BY o.state, o.zip, o.fips, o.county)"""
+
+RECENT_CHANGE_ZIP_SQL = _with(PAGES_CTE, ZIP_CROSSWALK_ALL_CTE, ZIP_PANEL_CTE, RECENT_ZIP_CTE) + """
+SELECT state, zip, fips, county, last14, prev14, last14 - prev14 AS change FROM recent_zip
+"""
+
+ZIP_HOTSPOTS_SQL = _with(PAGES_CTE, ZIP_CROSSWALK_ALL_CTE, ZIP_PANEL_CTE, RECENT_ZIP_CTE) + """
+SELECT state, fips, CAST(rnk AS INTEGER) AS rank, zip, last14, rate
+FROM (SELECT r.state, r.fips, r.zip, r.last14, CAST(r.last14 AS DOUBLE) / p.population * 100000.0 AS rate,
+             row_number() OVER (PARTITION BY r.state, r.fips
+                                ORDER BY CAST(r.last14 AS DOUBLE) / p.population * 100000.0 DESC, r.zip) AS rnk
+      FROM recent_zip r JOIN zip_population p ON p.zip = r.zip
+      WHERE r.fips IS NOT NULL AND r.last14 IS NOT NULL AND p.population <> 0)
+WHERE rnk <= 3
+"""
+
+ZIP_COUNTY_RECONCILE_SQL = _with(PAGES_CTE, ZIP_CROSSWALK_ALL_CTE, ZIP_PANEL_CTE, COUNTY_CASES_CTE) + """
+SELECT z.state, z.fips, z.date, z.zips, z.zip_total, c.cases AS county_cases, c.cases - z.zip_total AS diff
+FROM (SELECT state, fips, date, CAST(count(*) AS BIGINT) AS zips, CAST(sum(cases) AS BIGINT) AS zip_total
+      FROM zip_panel_out WHERE fips IS NOT NULL GROUP BY state, fips, date) z
+JOIN county_cases_out c ON c.state = z.state AND c.fips = z.fips AND c.date = z.date
+"""
+
+COUNTY_WEEKLY_ALIGNMENT_SQL = _with(PAGES_CTE, COUNTY_CASES_CTE, DEDUP_CTE, WEEKLY_ALL_CTE) + """
+SELECT w.state, w.fips, w.collection_week, w.inpatient_percent_occupied, w.icu_percent_occupied,
+       CAST(sum(c.new_cases) AS BIGINT) AS new_cases_week, CAST(count(c.date) AS INTEGER) AS days
+FROM weekly_all w
+LEFT JOIN county_cases_out c ON c.state = w.state AND c.fips = w.fips
+     AND c.date BETWEEN w.collection_week AND w.collection_week + 6
+GROUP BY w.state, w.fips, w.collection_week, w.inpatient_percent_occupied, w.icu_percent_occupied
+"""
+
+AGE_SUMMARY_CTE = """
+age_latest AS (
+    SELECT a.* FROM age_daily_out a
+    JOIN (SELECT state, max(date) AS d FROM age_daily_out GROUP BY state) l ON l.state = a.state AND l.d = a.date
+    WHERE a.band NOT LIKE '%unknown%')"""
+
+AGE_SUMMARY_SQL = _with(PAGES_CTE, AGE_DAILY_CTE, AGE_SUMMARY_CTE) + """
+SELECT state, replace(replace(substr(band, 5), '_to_', '-'), 'plus', '+') AS age,
+       cases AS "Confirmed cases", deaths AS "Deaths"
+FROM age_latest
+"""
+
+AGE_RATES_SQL = _with(PAGES_CTE, AGE_DAILY_CTE, AGE_SUMMARY_CTE) + """
+SELECT a.state, replace(replace(substr(a.band, 5), '_to_', '-'), 'plus', '+') AS age, g.population,
+       CAST(a.cases AS DOUBLE) / NULLIF(g.population, 0) * 100000.0 AS cases_100k,
+       CAST(a.deaths AS DOUBLE) / NULLIF(g.population, 0) * 100000.0 AS deaths_100k
+FROM age_latest a JOIN group_population g ON g.state = a.state AND g.dimension = 'age' AND g.grp = a.band
+"""
+
 REFERENCE_SQL = {
     "feed_page_check": FEED_PAGE_CHECK_SQL,
     "feed_latest_fetch": FEED_LATEST_FETCH_SQL,
@@ -510,4 +640,17 @@ REFERENCE_SQL = {
     "facility_week_changes": FACILITY_WEEK_CHANGES_SQL,
     "facility_reporting_completeness": FACILITY_REPORTING_COMPLETENESS_SQL,
     "reporting_gap_runs": REPORTING_GAP_RUNS_SQL,
+    "top_counties_per_capita": TOP_COUNTIES_PER_CAPITA_SQL,
+    "recent_change_county": RECENT_CHANGE_COUNTY_SQL,
+    "level_trend": LEVEL_TREND_SQL,
+    "state_county_reconcile": STATE_COUNTY_RECONCILE_SQL,
+    "zip_population_gaps": ZIP_POPULATION_GAPS_SQL,
+    "county_tests_unmatched": COUNTY_TESTS_UNMATCHED_SQL,
+    "zip_smoothed": ZIP_SMOOTHED_SQL,
+    "recent_change_zip": RECENT_CHANGE_ZIP_SQL,
+    "zip_hotspots": ZIP_HOTSPOTS_SQL,
+    "zip_county_reconcile": ZIP_COUNTY_RECONCILE_SQL,
+    "county_weekly_alignment": COUNTY_WEEKLY_ALIGNMENT_SQL,
+    "age_summary": AGE_SUMMARY_SQL,
+    "age_rates": AGE_RATES_SQL,
 }
