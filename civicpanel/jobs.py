@@ -282,9 +282,13 @@ def zip_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_zip_panel(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
+    return _zip_series(spark, data_dir, features).select(*zips.ZIP_PANEL_COLUMNS)
+
+
+def _zip_series(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     f = features if features is not None else _latest(t, "zip_cases")
-    return zips.zip_panel(f, t.zip_population, zips.zip_crosswalk_all_states(t.zip_overlap, t.county_codes))
+    return zips.zip_panel_series(f, t.zip_population, zips.zip_crosswalk_all_states(t.zip_overlap, t.county_codes))
 
 
 def zip_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,7 +297,7 @@ def zip_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zip_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zips.zip_smoothed(build_zip_panel(spark, data_dir))
+    return zips.zip_smoothed(_zip_series(spark, data_dir))
 
 
 def recent_change_zip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -298,21 +298,30 @@ ZIP_CROSSWALK_ALL_STATES_SQL = _with(ZIP_CROSSWALK_ALL_CTE) + "SELECT state, zip
 ZIP_CROSSWALK_SQL = _with(ZIP_CROSSWALK_ALL_CTE) + "SELECT zip, fips, county FROM zx_best WHERE state = 'QN'\n"
 
 ZIP_PANEL_CTE = f"""
+zc_sig AS (
+    SELECT fetch_id, ordinal,
+           string_agg(key || '=' || coalesce('"' || value || '"', 'null'), ',' ORDER BY attr_pos) AS sig
+    FROM cells WHERE feed = 'zip_cases' GROUP BY fetch_id, ordinal),
+zc_keep AS (SELECT fetch_id, min(ordinal) AS ordinal FROM zc_sig GROUP BY fetch_id, sig),
 zc_cells AS (
     SELECT c.state, c.fetch_id, c.ordinal, k.value AS zip, c.attr_pos - k.attr_pos - 1 AS day_pos,
            {_long0('c.value')} AS cases
     FROM cells c JOIN cells k ON k.fetch_id = c.fetch_id AND k.ordinal = c.ordinal AND k.key = 'ZIP_CODE'
-    WHERE c.feed = 'zip_cases' AND c.attr_pos > k.attr_pos),
+    WHERE c.feed = 'zip_cases' AND c.attr_pos > k.attr_pos
+      AND (c.fetch_id, c.ordinal) IN (SELECT (fetch_id, ordinal) FROM zc_keep)),
 zc_rows AS (
-    SELECT DISTINCT state, zip, CAST(DATE '2020-04-11' + CAST(day_pos AS INTEGER) AS DATE) AS date, cases,
+    SELECT state, fetch_id, ordinal, zip, CAST(DATE '2020-04-11' + CAST(day_pos AS INTEGER) AS DATE) AS date, cases,
            CASE WHEN d < 0 THEN 0 ELSE d END AS new_cases
     FROM (SELECT *, cases - lag(cases) OVER (PARTITION BY state, fetch_id, ordinal ORDER BY day_pos) AS d
           FROM zc_cells)),
-zip_panel_out AS (
+zip_series AS (
     SELECT r.state, r.date, r.zip, r.cases, r.new_cases, p.population,
-           CAST(r.cases AS DOUBLE) / NULLIF(p.population, 0) * 100000.0 AS cases_per_100k, x.fips, x.county
+           CAST(r.cases AS DOUBLE) / NULLIF(p.population, 0) * 100000.0 AS cases_per_100k, x.fips, x.county,
+           r.fetch_id, r.ordinal
     FROM zc_rows r JOIN zip_population p ON p.zip = r.zip
-    LEFT JOIN zx_best x ON x.state = r.state AND x.zip = r.zip)"""
+    LEFT JOIN zx_best x ON x.state = r.state AND x.zip = r.zip),
+zip_panel_out AS (
+    SELECT state, date, zip, cases, new_cases, population, cases_per_100k, fips, county FROM zip_series)"""
 
 ZIP_PANEL_SQL = _with(PAGES_CTE, ZIP_CROSSWALK_ALL_CTE, ZIP_PANEL_CTE) + "SELECT * FROM zip_panel_out\n"
 
@@ -546,8 +555,8 @@ SELECT state, date, zip, cases, new_cases, population, cases_per_100k, fips, cou
        CASE WHEN count(new_cases) OVER f = 7 THEN avg(new_cases) OVER f END AS new_cases_avg,
        new_cases_100k,
        CASE WHEN count(new_cases_100k) OVER f = 7 THEN avg(new_cases_100k) OVER f END AS new_cases_100k_avg
-FROM (SELECT *, CAST(new_cases AS DOUBLE) / NULLIF(population, 0) * 100000.0 AS new_cases_100k FROM zip_panel_out)
-WINDOW f AS (PARTITION BY state, zip ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+FROM (SELECT *, CAST(new_cases AS DOUBLE) / NULLIF(population, 0) * 100000.0 AS new_cases_100k FROM zip_series)
+WINDOW f AS (PARTITION BY state, fetch_id, ordinal ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
 
 RECENT_ZIP_CTE = """

@@ -44,28 +44,41 @@ def zip_crosswalk(overlap: DataFrame, codes: DataFrame, state: str) -> DataFrame
     return out.select("zip", "fips", "county")
 
 
+def distinct_features(features: DataFrame) -> DataFrame:
+    """Drop features identical (apart from OBJECTID) to an earlier one of the same fetch."""
+    sig = F.to_json(F.map_filter("attrs", lambda k, v: k != F.lit("OBJECTID")))
+    w = Window.partitionBy("fetch_id", "sig").orderBy("ordinal")
+    return (features.withColumn("sig", sig).withColumn("copy_no", F.row_number().over(w))
+            .where(F.col("copy_no") == 1).drop("sig", "copy_no"))
+
+
 def zip_case_rows(features: DataFrame) -> DataFrame:
-    """(state, zip, date, cases, new_cases) for every feature of the ZIP feed.
+    """(state, fetch_id, ordinal, zip, date, cases, new_cases) per feature of the ZIP feed.
 
-    Each feature is its own series (partitioned by fetch and ordinal), so a
-    ZIP repeated in a document yields copies rather than interleaved rows.
+    Exact repeats of a feature count once; every remaining feature is its own
+    series (fetch_id, ordinal), so two different series reported under one
+    ZIP code are never interleaved.
     """
-    cells = entity_row_cells(feed(features, "zip_cases"), "ZIP_CODE")
+    cells = entity_row_cells(distinct_features(feed(features, "zip_cases")), "ZIP_CODE")
     df = cells.select("state", "fetch_id", "ordinal", F.col("entity").alias("zip"), "day_pos",
                       date_from_position("day_pos", FEED_DAY0["zip_cases"]).alias("date"),
                       to_long_or_zero("value").alias("cases"))
     w = series_window(["state", "fetch_id", "ordinal"], "day_pos")
     return df.withColumn("new_cases", difference_clamped("cases", w)) \
-        .select("state", "zip", "date", "cases", "new_cases")
+        .select("state", "fetch_id", "ordinal", "zip", "date", "cases", "new_cases")
 
 
-def zip_panel(features: DataFrame, zip_population: DataFrame, crosswalk_all: DataFrame) -> DataFrame:
-    """Daily ZIP cases, clamped new cases, cases per 100k and the ZIP's county."""
-    rows = zip_case_rows(features).distinct()
-    df = rows.join(zip_population.select("zip", "population"), "zip", "inner")
+def zip_panel_series(features: DataFrame, zip_population: DataFrame, crosswalk_all: DataFrame) -> DataFrame:
+    """ZIP panel rows with their series key (fetch_id, ordinal)."""
+    df = zip_case_rows(features).join(zip_population.select("zip", "population"), "zip", "inner")
     df = df.withColumn("cases_per_100k", per_capita("cases", "population"))
     df = df.join(crosswalk_all, ["state", "zip"], "left")
-    return df.select(*ZIP_PANEL_COLUMNS)
+    return df.select(*ZIP_PANEL_COLUMNS, "fetch_id", "ordinal")
+
+
+def zip_panel(features: DataFrame, zip_population: DataFrame, crosswalk_all: DataFrame) -> DataFrame:
+    """Daily ZIP cases, clamped new cases, cases per 100k and the ZIP's county."""
+    return zip_panel_series(features, zip_population, crosswalk_all).select(*ZIP_PANEL_COLUMNS)
 
 
 def zip_drilldown(panel: DataFrame, codes: DataFrame, state: str, name: str) -> DataFrame:
@@ -75,10 +88,13 @@ def zip_drilldown(panel: DataFrame, codes: DataFrame, state: str, name: str) ->
     return panel.join(chosen, ["state", "fips"], "left_semi").select(*ZIP_PANEL_COLUMNS)
 
 
-def zip_smoothed(panel: DataFrame) -> DataFrame:
-    """The ZIP panel with 7-day means of new cases and new cases per 100k."""
-    w = series_window(["state", "zip"], "date")
-    df = panel.withColumn("new_cases_100k", per_capita("new_cases", "population"))
+def zip_smoothed(series: DataFrame) -> DataFrame:
+    """The ZIP panel with 7-day means of new cases and new cases per 100k.
+
+    ``series`` is ``zip_panel_series``: means run along each reported series.
+    """
+    w = series_window(["state", "fetch_id", "ordinal"], "date")
+    df = series.withColumn("new_cases_100k", per_capita("new_cases", "population"))
     return df.withColumns({"new_cases_avg": rolling_mean("new_cases", w),
                            "new_cases_100k_avg": rolling_mean("new_cases_100k", w)}) \
         .select(*ZIP_PANEL_COLUMNS, "new_cases_avg", "new_cases_100k", "new_cases_100k_avg")
