@@ -55,8 +55,10 @@ def day_row_county_values(features: DataFrame, feed_name: str, value_name: str)
 def county_cases(features: DataFrame, codes: DataFrame, population: DataFrame) -> DataFrame:
     """Cases, clamped new cases, new cases per 100k and their 7-day means."""
     values = day_row_county_values(features, "county_cases", "cases")
-    dim = county_slugs(codes).join(population.select("fips", "population"), "fips", "inner")
-    df = values.join(dim, ["state", "slug_key"], "inner")
+    # Each dimension is joined on its own so both stay plain small scans the
+    # planner broadcasts (a join of two dimensions is estimated as their product).
+    df = values.join(county_slugs(codes), ["state", "slug_key"], "inner") \
+        .join(population.select("fips", "population"), "fips", "inner")
     w = series_window(["state", "fips"], "date")
     df = df.withColumn("new_cases", difference_clamped("cases", w))
     df = df.withColumn("new_cases_100k", per_capita("new_cases", "population"))
