@@ -618,6 +618,52 @@ SELECT a.state, replace(replace(substr(a.band, 5), '_to_', '-'), 'plus', '+') AS
 FROM age_latest a JOIN group_population g ON g.state = a.state AND g.dimension = 'age' AND g.grp = a.band
 """
 
+
+CONGREGATE_FACILITY_TABLE_SQL = _with(PAGES_CTE, f"""
+cf_sig AS (
+    SELECT fetch_id, ordinal,
+           string_agg(key || '=' || coalesce('"' || value || '"', 'null'), ',' ORDER BY attr_pos) AS sig
+    FROM cells WHERE feed = 'congregate_facilities' GROUP BY fetch_id, ordinal),
+cf_keep AS (SELECT fetch_id, min(ordinal) AS ordinal FROM cf_sig GROUP BY fetch_id, sig),
+cf AS (
+    SELECT f.state, f.attrs ->> 'County' AS county_name, f.attrs ->> 'Facility_Name' AS facility_name,
+           f.attrs ->> 'Facility_Type' AS facility_type,
+           {_long("(f.attrs ->> 'Staff_Cases')")} + {_long("(f.attrs ->> 'Resident_Cases')")} AS cases,
+           {_long("(f.attrs ->> 'Staff_Deaths')")} + {_long("(f.attrs ->> 'Resident_Deaths')")} AS deaths
+    FROM features f JOIN cf_keep k ON k.fetch_id = f.fetch_id AND k.ordinal = f.ordinal
+    WHERE f.feed = 'congregate_facilities'),
+names AS (SELECT state, display_name, min(fips) AS fips FROM county_codes
+          WHERE fips IS NOT NULL GROUP BY state, display_name)""") + """
+SELECT cf.state, n.fips, cf.county_name, cf.facility_name, cf.facility_type, cf.cases, cf.deaths
+FROM cf LEFT JOIN names n ON n.state = cf.state AND n.display_name = cf.county_name
+"""
+
+FEED_COVERAGE_SQL = _with(PAGES_CTE, """
+day0 AS (SELECT * FROM (VALUES
+    ('county_cases', DATE '2020-03-15'), ('county_confirmed_deaths', DATE '2020-04-03'),
+    ('county_probable_deaths', DATE '2020-04-13'), ('county_tests', DATE '2020-06-15'),
+    ('county_positivity', DATE '2020-03-30'), ('zip_cases', DATE '2020-04-11'),
+    ('age_cases', DATE '2020-03-29'), ('age_confirmed_deaths', DATE '2020-04-08'),
+    ('age_probable_deaths', DATE '2020-04-13'), ('race_cases', DATE '2020-04-06'),
+    ('race_confirmed_deaths', DATE '2020-04-06'), ('race_probable_deaths', DATE '2020-04-13'),
+    ('state_hospitalized', DATE '2020-03-26'), ('state_testing', DATE '2020-03-24'),
+    ('state_cases', DATE '2020-03-04'), ('state_confirmed_deaths', DATE '2020-03-18'),
+    ('state_probable_deaths', DATE '2020-03-29')) v(feed, first_date)),
+entity_days AS (
+    SELECT c.fetch_id, count(*) FILTER (WHERE c.attr_pos > k.attr_pos) AS n
+    FROM cells c JOIN cells k ON k.fetch_id = c.fetch_id AND k.ordinal = c.ordinal
+         AND k.key = CASE c.feed WHEN 'county_tests' THEN 'County' ELSE 'ZIP_CODE' END
+    WHERE c.ordinal = 0 AND c.feed IN ('county_tests', 'zip_cases')
+    GROUP BY c.fetch_id),
+cov AS (
+    SELECT l.state, l.feed, d.first_date, l.fetched_at,
+           CAST(CASE WHEN l.feed IN ('county_tests', 'zip_cases') THEN coalesce(e.n, 0) ELSE l.n_features END AS INTEGER) AS days
+    FROM latest l JOIN day0 d ON d.feed = l.feed LEFT JOIN entity_days e ON e.fetch_id = l.fetch_id)""") + """
+SELECT state, feed, first_date, CAST(first_date + (days - 1) AS DATE) AS last_date, days,
+       CAST(date_diff('day', CAST(first_date + (days - 1) AS DATE), CAST(fetched_at AS DATE)) AS INTEGER) AS lag_days
+FROM cov
+"""
+
 REFERENCE_SQL = {
     "feed_page_check": FEED_PAGE_CHECK_SQL,
     "feed_latest_fetch": FEED_LATEST_FETCH_SQL,
@@ -662,4 +708,6 @@ REFERENCE_SQL = {
     "county_weekly_alignment": COUNTY_WEEKLY_ALIGNMENT_SQL,
     "age_summary": AGE_SUMMARY_SQL,
     "age_rates": AGE_RATES_SQL,
+    "congregate_facility_table": CONGREGATE_FACILITY_TABLE_SQL,
+    "feed_coverage": FEED_COVERAGE_SQL,
 }
