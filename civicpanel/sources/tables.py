@@ -21,12 +21,14 @@ class Tables:
     """Named Parquet tables in one folder (``<dir>/<name>.parquet``).
 
     Each access builds a fresh lazy scan, so every job prunes columns and
-    pushes its own filters into the read.
+    pushes its own filters into the read. Timestamps are UTC instants and
+    dates are UTC calendar days, so the session time zone is set to UTC.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def path(self, name: str) -> str:
         return os.path.join(self.data_dir, f"{name}.parquet")
