@@ -4,8 +4,9 @@ The overlap table is a bipartite graph (ZIP nodes, county nodes, one edge
 per overlap row). Components are found by alternating min-label propagation
 expressed as joins and grouped minimums: each round gives every county the
 smallest label among its ZIPs and every ZIP the smallest label among its
-counties. The number of rounds follows the graph's diameter, not its size;
-each round's labels are written to the shared folder to cut lineage.
+counties; each ZIP then also takes its label's own label (pointer jumping),
+which shortens long chains geometrically. Each round's labels are written to
+the shared folder to cut lineage.
 """
 
 from __future__ import annotations
@@ -22,6 +23,11 @@ def zip_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         county = edges.join(labels, "zip").groupBy("county_fips").agg(F.min("label").alias("label"))
         nxt = edges.join(county, "county_fips").groupBy("zip").agg(F.min("label").alias("label"))
+        # Pointer jumping: a label is itself a ZIP of the same component whose
+        # own label is never larger, so taking it shortens long chains.
+        hop = nxt.select(F.col("zip").alias("label"), F.col("label").alias("hop"))
+        nxt = nxt.join(hop, "label", "left").select(
+            "zip", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
         nxt = materialize(nxt, "overlap-labels")
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "zip") \
             .where(F.col("label") != F.col("old")).limit(1).count()
