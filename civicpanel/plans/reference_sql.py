@@ -215,7 +215,7 @@ state_cases_out AS (
 
 STATE_CASES_SQL = _with(PAGES_CTE, STATE_CASES_CTE) + "SELECT * FROM state_cases_out\n"
 
-STATE_DEATHS_SQL = _with(PAGES_CTE, f"""
+STATE_DEATHS_CTE = f"""
 sd_conf AS (
     SELECT state, CAST(DATE '2020-03-18' + CAST(ordinal AS INTEGER) AS DATE) AS date,
            {_long("(attrs ->> 'Count')")} AS confirmed
@@ -226,31 +226,37 @@ sd_prob AS (
     FROM features WHERE feed = 'state_probable_deaths'),
 sd_sum AS (
     SELECT a.state, a.date, a.confirmed + coalesce(b.probable, 0) AS deaths
-    FROM sd_conf a LEFT JOIN sd_prob b ON a.state = b.state AND a.date = b.date)""") + """
+    FROM sd_conf a LEFT JOIN sd_prob b ON a.state = b.state AND a.date = b.date),
+state_deaths_out AS (
 SELECT state, date, deaths, new_deaths,
        CASE WHEN count(new_deaths) OVER f = 7 THEN avg(new_deaths) OVER f END AS avg_new_deaths
 FROM (SELECT *, deaths - lag(deaths) OVER (PARTITION BY state ORDER BY date) AS new_deaths FROM sd_sum)
-WINDOW f AS (PARTITION BY state ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
-"""
+WINDOW f AS (PARTITION BY state ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))"""
+
+STATE_DEATHS_SQL = _with(PAGES_CTE, STATE_DEATHS_CTE) + "SELECT * FROM state_deaths_out\n"
+
 
-STATE_TESTING_SQL = _with(PAGES_CTE, f"""
+STATE_TESTING_CTE = f"""
 st_rows AS (
     SELECT state, CAST(DATE '2020-03-24' + CAST(ordinal AS INTEGER) AS DATE) AS date,
            {_long("(attrs ->> 'number_of_tests')")} AS new_tests,
            {_long("(attrs ->> 'number_of_positives')")} AS positives,
            {_double("(attrs ->> 'percent_positive')")} / 100.0 AS pos,
            {_double("(attrs ->> 'rolling_avg')")} / 100.0 AS pos_avg
-    FROM features WHERE feed = 'state_testing')""") + """
+    FROM features WHERE feed = 'state_testing'),
+state_testing_out AS (
 SELECT state, date, new_tests,
        CASE WHEN count(new_tests) OVER f = 7 THEN avg(new_tests) OVER f END AS new_tests_avg,
        CASE WHEN count(new_tests) OVER u = count(*) OVER u THEN CAST(sum(new_tests) OVER u AS BIGINT) END AS total_tests,
        positives, pos, pos_avg
 FROM st_rows
 WINDOW f AS (PARTITION BY state ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
-       u AS (PARTITION BY state ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-"""
+       u AS (PARTITION BY state ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))"""
+
+STATE_TESTING_SQL = _with(PAGES_CTE, STATE_TESTING_CTE) + "SELECT * FROM state_testing_out\n"
 
-STATE_HOSPITAL_SQL = _with(PAGES_CTE, f"""
+
+STATE_HOSPITAL_CTE = f"""
 sh_pos AS (
     SELECT state, ordinal,
            max(value) FILTER (WHERE attr_pos = 1) AS a, max(value) FILTER (WHERE attr_pos = 2) AS i,
@@ -259,12 +265,15 @@ sh_pos AS (
 sh_rows AS (
     SELECT state, CAST(DATE '2020-03-26' + CAST(ordinal AS INTEGER) AS DATE) AS date,
            {_long('a')} AS acute, {_long('i')} AS icu, {_long('t')} AS total_hospit
-    FROM sh_pos)""") + """
+    FROM sh_pos),
+state_hospital_out AS (
 SELECT state, date, acute, icu, total_hospit,
        CASE WHEN count(total_hospit) OVER f = 7 THEN avg(total_hospit) OVER f END AS total_hospit_avg
 FROM sh_rows WHERE acute IS NOT NULL
-WINDOW f AS (PARTITION BY state ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
-"""
+WINDOW f AS (PARTITION BY state ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))"""
+
+STATE_HOSPITAL_SQL = _with(PAGES_CTE, STATE_HOSPITAL_CTE) + "SELECT * FROM state_hospital_out\n"
+
 
 AGE_DAILY_CTE = f"""
 ag AS (
@@ -664,6 +673,39 @@ SELECT state, feed, first_date, CAST(first_date + (days - 1) AS DATE) AS last_da
 FROM cov
 """
 
+
+STATE_PANEL_CTE = """
+state_keys AS (
+    SELECT state, date FROM state_hospital_out UNION SELECT state, date FROM state_testing_out
+    UNION SELECT state, date FROM state_cases_out UNION SELECT state, date FROM state_deaths_out),
+state_panel_out AS (
+    SELECT k.state, k.date, h.acute, h.icu, h.total_hospit, h.total_hospit_avg,
+           t.new_tests, t.new_tests_avg, t.total_tests, t.positives, t.pos, t.pos_avg,
+           c.cases, c.new_cases, c.avg_new_cases, d.deaths, d.new_deaths, d.avg_new_deaths
+    FROM state_keys k
+    LEFT JOIN state_hospital_out h ON h.state = k.state AND h.date = k.date
+    LEFT JOIN state_testing_out t ON t.state = k.state AND t.date = k.date
+    LEFT JOIN state_cases_out c ON c.state = k.state AND c.date = k.date
+    LEFT JOIN state_deaths_out d ON d.state = k.state AND d.date = k.date)"""
+
+_STATE_ALL = (PAGES_CTE, STATE_HOSPITAL_CTE, STATE_TESTING_CTE, STATE_CASES_CTE, STATE_DEATHS_CTE, STATE_PANEL_CTE)
+
+STATE_PANEL_SQL = _with(*_STATE_ALL) + "SELECT * FROM state_panel_out\n"
+
+DAILY_HEADLINE_SQL = _with(*_STATE_ALL) + """
+SELECT p.state, p.date, p.new_cases, p.new_deaths, p.total_hospit - y.total_hospit AS hospital_change
+FROM state_panel_out p
+JOIN (SELECT state, max(date) AS d FROM state_panel_out WHERE new_cases IS NOT NULL GROUP BY state) l
+  ON l.state = p.state AND l.d = p.date
+LEFT JOIN state_panel_out y ON y.state = p.state AND y.date = p.date - 1
+"""
+
+STATE_POSITIVITY_CHECK_SQL = _with(PAGES_CTE, STATE_TESTING_CTE) + """
+SELECT state, date, pos, recomputed,
+       CASE WHEN pos IS NULL OR recomputed IS NULL THEN NULL ELSE abs(pos - recomputed) > 0.0001 END AS mismatch
+FROM (SELECT state, date, pos, CAST(positives AS DOUBLE) / NULLIF(new_tests, 0) AS recomputed FROM state_testing_out)
+"""
+
 REFERENCE_SQL = {
     "feed_page_check": FEED_PAGE_CHECK_SQL,
     "feed_latest_fetch": FEED_LATEST_FETCH_SQL,
@@ -710,4 +752,7 @@ REFERENCE_SQL = {
     "age_rates": AGE_RATES_SQL,
     "congregate_facility_table": CONGREGATE_FACILITY_TABLE_SQL,
     "feed_coverage": FEED_COVERAGE_SQL,
+    "state_panel": STATE_PANEL_SQL,
+    "daily_headline": DAILY_HEADLINE_SQL,
+    "state_positivity_check": STATE_POSITIVITY_CHECK_SQL,
 }
