@@ -132,7 +132,7 @@ county_cases_out AS (
 
 COUNTY_CASES_SQL = _with(PAGES_CTE, COUNTY_CASES_CTE) + "SELECT * FROM county_cases_out\n"
 
-COUNTY_DEATHS_SQL = _with(PAGES_CTE, f"""
+COUNTY_DEATHS_CTE = f"""
 cd_conf AS (
     SELECT c.state, CAST(DATE '2020-04-03' + CAST(c.ordinal AS INTEGER) AS DATE) AS date, k.county, k.fips,
            {_long0('c.value')} AS confirmed
@@ -148,12 +148,15 @@ cd_sum AS (
     FROM cd_conf a JOIN cd_prob b ON a.state = b.state AND a.county = b.county AND a.date = b.date),
 cd_diff AS (
     SELECT *, deaths - lag(deaths) OVER (PARTITION BY state, county ORDER BY date) AS d FROM cd_sum),
-cd_new AS (SELECT state, date, county, fips, deaths, CASE WHEN d < 0 THEN 0 ELSE d END AS new_deaths FROM cd_diff)""") + """
+cd_new AS (SELECT state, date, county, fips, deaths, CASE WHEN d < 0 THEN 0 ELSE d END AS new_deaths FROM cd_diff),
+county_deaths_out AS (
 SELECT state, date, county, fips, deaths, new_deaths,
        CASE WHEN count(new_deaths) OVER f = 7 THEN avg(new_deaths) OVER f END AS new_deaths_avg
 FROM cd_new
-WINDOW f AS (PARTITION BY state, county ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
-"""
+WINDOW f AS (PARTITION BY state, county ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))"""
+
+COUNTY_DEATHS_SQL = _with(PAGES_CTE, COUNTY_DEATHS_CTE) + "SELECT * FROM county_deaths_out\n"
+
 
 _HEADER_RE = r"'^(d_)?(\d{1,2})_(\d{1,2})_(\d{4}|\d{2})$'"
 _HEADER_DATE = (
@@ -164,7 +167,7 @@ _HEADER_DATE = (
     "CAST(regexp_extract(c.key, " + _HEADER_RE + ", 2) AS BIGINT), "
     "CAST(regexp_extract(c.key, " + _HEADER_RE + ", 3) AS BIGINT)) AS DATE) END)")
 
-COUNTY_TESTS_SQL = _with(PAGES_CTE, f"""
+COUNTY_TESTS_CTE = f"""
 ct_cells AS (
     SELECT c.*, k.attr_pos AS key_pos, k.value AS raw_name
     FROM cells c JOIN cells k ON k.fetch_id = c.fetch_id AND k.ordinal = c.ordinal AND k.key = 'County'
@@ -177,12 +180,15 @@ ct_rows AS (
 ct_avg AS (
     SELECT *, CASE WHEN count(new_tests) OVER f = 7 THEN avg(new_tests) OVER f END AS new_tests_avg
     FROM ct_rows
-    WINDOW f AS (PARTITION BY state, fetch_id, ordinal ORDER BY attr_pos ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))""") + """
+    WINDOW f AS (PARTITION BY state, fetch_id, ordinal ORDER BY attr_pos ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)),
+county_tests_out AS (
 SELECT a.state, a.date, a.county, k.fips, a.new_tests, a.new_tests_avg
-FROM ct_avg a JOIN county_codes k ON k.state = a.state AND k.county = a.county AND k.fips IS NOT NULL
-"""
+FROM ct_avg a JOIN county_codes k ON k.state = a.state AND k.county = a.county AND k.fips IS NOT NULL)"""
+
+COUNTY_TESTS_SQL = _with(PAGES_CTE, COUNTY_TESTS_CTE) + "SELECT * FROM county_tests_out\n"
+
 
-COUNTY_POSITIVITY_SQL = _with(PAGES_CTE, f"""
+COUNTY_POSITIVITY_CTE = f"""
 cp_cells AS (
     SELECT c.state, c.ordinal, regexp_extract(lower(c.key), '^(.*)_([^_]+)_([^_]+)$', 1) AS county,
            regexp_extract(lower(c.key), '^(.*)_([^_]+)_([^_]+)$', 2) || '_' ||
@@ -196,10 +202,13 @@ cp_wide AS (
            max(v) FILTER (WHERE metric = 'percent_positive') AS pos,
            max(v) FILTER (WHERE metric = 'rolling_avg') AS pos_avg
     FROM cp_cells WHERE metric IN ('percent_positive', 'rolling_avg')
-    GROUP BY state, ordinal, county)""") + """
+    GROUP BY state, ordinal, county),
+county_positivity_out AS (
 SELECT w.state, CAST(DATE '2020-03-30' + CAST(w.ordinal AS INTEGER) AS DATE) AS date, w.county, k.fips, w.pos, w.pos_avg
-FROM cp_wide w JOIN county_codes k ON k.state = w.state AND k.county = w.county AND k.fips IS NOT NULL
-"""
+FROM cp_wide w JOIN county_codes k ON k.state = w.state AND k.county = w.county AND k.fips IS NOT NULL)"""
+
+COUNTY_POSITIVITY_SQL = _with(PAGES_CTE, COUNTY_POSITIVITY_CTE) + "SELECT * FROM county_positivity_out\n"
+
 
 # ------------------------------------------------------------------ state feeds
 STATE_CASES_CTE = f"""
@@ -706,6 +715,21 @@ SELECT state, date, pos, recomputed,
 FROM (SELECT state, date, pos, CAST(positives AS DOUBLE) / NULLIF(new_tests, 0) AS recomputed FROM state_testing_out)
 """
 
+
+COUNTY_PANEL_SQL = _with(PAGES_CTE, COUNTY_CASES_CTE, COUNTY_DEATHS_CTE, COUNTY_TESTS_CTE, COUNTY_POSITIVITY_CTE,
+                         DEDUP_CTE, WEEKLY_ALL_CTE) + """
+SELECT c.state, c.date, c.county, c.fips, c.population, c.cases, c.new_cases, c.new_cases_avg, c.new_cases_100k,
+       c.new_cases_100k_avg, d.deaths, d.new_deaths, d.new_deaths_avg, t.new_tests, t.new_tests_avg, p.pos, p.pos_avg,
+       h.inpatient_percent_occupied, h.icu_percent_occupied
+FROM county_cases_out c
+LEFT JOIN county_deaths_out d ON d.state = c.state AND d.county = c.county AND d.date = c.date
+LEFT JOIN county_tests_out t ON t.state = c.state AND t.county = c.county AND t.date = c.date
+LEFT JOIN county_positivity_out p ON p.state = c.state AND p.county = c.county AND p.date = c.date
+LEFT JOIN (SELECT state, fips, CAST(collection_week + CAST(k AS INTEGER) AS DATE) AS date,
+                  inpatient_percent_occupied, icu_percent_occupied
+           FROM weekly_all, range(7) r(k)) h ON h.state = c.state AND h.fips = c.fips AND h.date = c.date
+"""
+
 REFERENCE_SQL = {
     "feed_page_check": FEED_PAGE_CHECK_SQL,
     "feed_latest_fetch": FEED_LATEST_FETCH_SQL,
@@ -755,4 +779,5 @@ REFERENCE_SQL = {
     "state_panel": STATE_PANEL_SQL,
     "daily_headline": DAILY_HEADLINE_SQL,
     "state_positivity_check": STATE_POSITIVITY_CHECK_SQL,
+    "county_panel": COUNTY_PANEL_SQL,
 }

@@ -118,6 +118,7 @@ def test_overlap_components_union_find(spark, sf):
 
 def test_forecast_matches_least_squares(spark):
     import datetime as dt
+    # Made-up smoothed series: exponential trends with a small saw-tooth.
     rows = []
     for k, (a, b) in enumerate([(2.0, 0.05), (3.0, -0.04), (1.0, 0.0)]):
         for t in range(-40, 1):

@@ -1,4 +1,4 @@
-"""Hospital roll-up rules on hand-made facility rows."""
+"""Hospital roll-up rules on hand-made facility rows (facilities and codes are made up for the test)."""
 
 import datetime as dt
 
