@@ -730,6 +730,30 @@ LEFT JOIN (SELECT state, fips, CAST(collection_week + CAST(k AS INTEGER) AS DATE
            FROM weekly_all, range(7) r(k)) h ON h.state = c.state AND h.fips = c.fips AND h.date = c.date
 """
 
+
+CUMULATIVE_SNAPSHOT_SQL = _with(PAGES_CTE, COUNTY_CASES_CTE, COUNTY_DEATHS_CTE, COUNTY_TESTS_CTE,
+                                LATEST_CASES_CTE) + """
+SELECT c.state, c.fips, c.county, c.date, c.cases, d.deaths,
+       (SELECT CAST(sum(t.new_tests) AS BIGINT) FROM county_tests_out t
+        WHERE t.state = c.state AND t.county = c.county AND t.date IS NOT NULL AND t.date <= c.date) AS total_tests
+FROM county_cases_out c JOIN cc_latest l ON l.state = c.state AND l.d = c.date
+LEFT JOIN county_deaths_out d ON d.state = c.state AND d.county = c.county AND d.date = c.date
+"""
+
+STATE_RANK_PER_CAPITA_SQL = _with(PAGES_CTE, STATE_CASES_CTE, """
+n_states AS (SELECT count(DISTINCT state) AS n FROM state_cases_out),
+common AS (SELECT max(date) AS d FROM (SELECT date FROM state_cases_out GROUP BY date
+                                       HAVING count(DISTINCT state) = (SELECT n FROM n_states))),
+pop AS (SELECT k.state, CAST(sum(p.population) AS BIGINT) AS population
+        FROM county_codes k JOIN county_population p ON p.fips = k.fips
+        WHERE k.fips IS NOT NULL GROUP BY k.state),
+rated AS (SELECT s.state, s.date, pop.population, s.avg_new_cases / pop.population * 100000.0 AS rate
+          FROM state_cases_out s JOIN common ON s.date = common.d LEFT JOIN pop ON pop.state = s.state
+          WHERE s.avg_new_cases IS NOT NULL)""") + """
+SELECT state, date, population, rate, CAST(rank() OVER (ORDER BY rate DESC NULLS LAST) AS INTEGER) AS rank
+FROM rated
+"""
+
 REFERENCE_SQL = {
     "feed_page_check": FEED_PAGE_CHECK_SQL,
     "feed_latest_fetch": FEED_LATEST_FETCH_SQL,
@@ -780,4 +804,6 @@ REFERENCE_SQL = {
     "daily_headline": DAILY_HEADLINE_SQL,
     "state_positivity_check": STATE_POSITIVITY_CHECK_SQL,
     "county_panel": COUNTY_PANEL_SQL,
+    "cumulative_snapshot": CUMULATIVE_SNAPSHOT_SQL,
+    "state_rank_per_capita": STATE_RANK_PER_CAPITA_SQL,
 }
