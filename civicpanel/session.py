@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -50,13 +51,18 @@ def apply_runtime_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    A cluster names it in ``spark.checkpoint.dir``; that value is always used.
-    Only when it is unset (a local session, as in tests) a fresh temporary
-    folder is created and recorded in the session so later calls agree.
+    A cluster names it in ``spark.checkpoint.dir`` or with
+    ``setCheckpointDir``. A session on this machine alone (a ``local``
+    master) may leave both unset and gets a fresh temporary folder, recorded
+    in the session so later calls agree. On a cluster a folder of one machine
+    would lose rows, so an unset folder is an error there.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    configured = (sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+                  or sc.getCheckpointDir())
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all machines of {sc.master} share")
         configured = tempfile.mkdtemp(prefix="civicpanel-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if sc.getCheckpointDir() is None:
