@@ -8,17 +8,51 @@ comes from the environment variable ``TOKENIZER_DIR``.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from civicpanel.llm import byte_bpe
+from civicpanel.llm import byte_bpe, cube_mixing, token_store, url_filter
+from civicpanel.session import work_path
 from civicpanel.sources.tables import Tables
 
+END_OF_DOCUMENT = 2
+URL_RULES = [
+    url_filter.UrlRule("allow", "com", "/"),
+    url_filter.UrlRule("block", "example.com", "/en/"),
+    url_filter.UrlRule("allow", "www.example.com", "/en/"),
+    url_filter.UrlRule("block", "net", "/es/"),
+    url_filter.UrlRule("block", "net", "/fr/"),
+]
+
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to files, read them back and sum them up.
+
+    Columns: doc_id, start (ids of all documents before it), n_tokens with
+    the end id, and ids_crc32 of the ids as little-endian 32-bit integers.
+    """
+    path = work_path(spark, "token-files", uuid.uuid4().hex)
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        token_store.write_token_files(Tables(spark, data_dir).documents, path, file.read(), END_OF_DOCUMENT)
+    return token_store.stored_checksums(token_store.read_token_files(spark, path))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix with weights 5, 2, 1 takes from each document.
+
+    Columns: doc_id, size (words), source_size and target of its source, and
+    taken (words times copies).
+    """
+    shares = cube_mixing.mix_shares(Tables(spark, data_dir).documents)
+    return shares.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to.
 
@@ -27,3 +61,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bpe = byte_bpe.ByteBpe.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken"))
     return byte_bpe.round_trip_digests(Tables(spark, data_dir).documents, bpe)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page address by ``URL_RULES``, else by the vocabulary of terms."""
+    return url_filter.judge_urls(Tables(spark, data_dir).pages, URL_RULES)
