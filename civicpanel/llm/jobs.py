@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpanel.llm import byte_bpe, cube_mixing, token_store, url_filter
+from civicpanel.llm import byte_bpe, cube_mixing, shingle_join, token_store, url_filter
 from civicpanel.session import work_path
 from civicpanel.sources.tables import Tables
 
@@ -66,3 +66,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page address by ``URL_RULES``, else by the vocabulary of terms."""
     return url_filter.judge_urls(Tables(spark, data_dir).pages, URL_RULES)
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share 90 % of their three-word shingles."""
+    return shingle_join.shingle_components(Tables(spark, data_dir).documents, width=3, percent=90)
