@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpanel.llm import byte_bpe, cube_mixing, shingle_join, token_store, url_filter
+from civicpanel.llm import byte_bpe, cube_mixing, line_frequency, secret_scan, shingle_join, token_store, url_filter
 from civicpanel.session import work_path
 from civicpanel.sources.tables import Tables
 
@@ -71,3 +71,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share 90 % of their three-word shingles."""
     return shingle_join.shingle_components(Tables(spark, data_dir).documents, width=3, percent=90)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repetition and boilerplate of every document, and whether the quality rules keep it."""
+    return line_frequency.judge_documents(Tables(spark, data_dir).documents).drop("digest", "removed_lines")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers, digest and places of the secrets in every document."""
+    return secret_scan.secret_digests(Tables(spark, data_dir).documents)
