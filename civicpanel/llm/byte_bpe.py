@@ -78,6 +78,7 @@ class ByteBpe:
         self.byte_ids = bytes(ranks[bytes([b])] for b in range(256))
         self.pairs = {(ranks[t[:k]], ranks[t[k:]]): i for t, i in ranks.items()
                       for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
+        self.packed = [i.to_bytes(4, "little") for i in range(len(tokens))]
         # Only tokens that are valid UTF-8 can equal a whole match.
         texts = {i: t.decode("utf-8", "ignore") for i, t in enumerate(tokens)}
         texts = {i: t for i, t in texts.items() if t.encode() == tokens[i]}
@@ -86,6 +87,7 @@ class ByteBpe:
         self.lookup = PerfectHash(hashes)
         by_slot = np.argsort(self.lookup.slots(hashes))
         self.slot_words, self.slot_ids = words.take(pa.array(by_slot)), np.array(list(texts))[by_slot]
+        self.encoder = PieceEncoder(self.encode_pieces)
 
     @classmethod
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
@@ -129,16 +131,12 @@ class ByteBpe:
     def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
         """Ids of each piece as little-endian 32-bit integers."""
         split = [self.pattern.findall(p) for p in pieces]
-        matches = [m for s in split for m in s]
-        whole = iter(self.whole_tokens(pa.array(matches, pa.large_string())).tolist() if matches else [])
+        matches = list(set().union(*split))
+        whole = self.whole_tokens(pa.array(matches, pa.large_string())).tolist() if matches else []
+        ids = {m: self.packed[i] if i >= 0 else b"".join([self.packed[j] for j in self.merge(m.encode())])
+               for m, i in zip(matches, whole)}
         for s in split:
-            ids: list[int] = []
-            for match, known in zip(s, whole):
-                if known >= 0:
-                    ids.append(known)
-                else:
-                    ids += self.merge(match.encode())
-            yield np.array(ids, "<u4").tobytes()
+            yield b"".join(map(ids.__getitem__, s))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that little-endian 32-bit ids stand for."""
@@ -154,9 +152,8 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(shared.value.encode_pieces)
         for batch in small_batches(batches):
-            ids = encoder.encode(batch.column("text").to_pylist())
+            ids = shared.value.encoder.encode(batch.column("text").to_pylist())
             yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids binary")

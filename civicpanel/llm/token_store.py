@@ -24,13 +24,14 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from civicpanel.llm.batches import small_batches
 from civicpanel.llm.pretokens import PieceEncoder
@@ -105,19 +106,22 @@ def unpack(words: bytes, escapes: np.ndarray | None = None) -> np.ndarray:
     return ids
 
 
-def library_encoder(tokenizer_json: str) -> Callable[[list[str]], Iterator[bytes]]:
-    """Encode pieces with a tokenizer of the tokenizers library; special tokens' strings count as plain text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-    from tokenizers import Tokenizer
+class LibraryTokenizer:
+    """A tokenizer file of the tokenizers library, loaded on first use in each process.
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
+    The strings of special tokens in a text count as plain text.
+    """
 
-    def encode(pieces: list[str]) -> Iterator[bytes]:
-        for encoding in tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-            yield np.array(encoding.ids, "<u4").tobytes()
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer_json, self.tokenizer, self.encoder = tokenizer_json, None, PieceEncoder(self.encode_pieces)
 
-    return encode
+    def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        if self.tokenizer is None:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+            self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
+            self.tokenizer.encode_special_tokens = True
+        for encoding in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
+            yield np.array(encoding.ids, "<u4").tobytes()
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
@@ -128,14 +132,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     each other. Spark commits a task's file only when it is complete, so a
     lost executor leaves no part of one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = docs.sparkSession.sparkContext.broadcast(LibraryTokenizer(tokenizer_json))
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, written = None, TaskContext.get().partitionId(), 0
+        shard, written = TaskContext.get().partitionId(), 0
         for batch in small_batches(batches):
-            encoder = encoder or PieceEncoder(library_encoder(shared.value))
-            ids = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
+            ids = [x + end for x in shared.value.encoder.encode(batch.column("text").to_pylist())]
             starts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])])
             words, blocks, escapes = zip(*pack(np.frombuffer(b"".join(ids), "<u4"), starts))
             yield pa.record_batch([
