@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpanel.llm import byte_bpe, cube_mixing, line_frequency, secret_scan, shingle_join, token_store, url_filter
+from civicpanel.llm import byte_bpe, cube_mixing, line_frequency, secret_scan, shingle_join, token_store, url_filter, vector_dedup
 from civicpanel.session import work_path
 from civicpanel.sources.tables import Tables
 
@@ -81,3 +81,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers, digest and places of the secrets in every document."""
     return secret_scan.secret_digests(Tables(spark, data_dir).documents)
+
+
+def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and components of embeddings with equal labels and a cosine of 0.93 or more."""
+    return vector_dedup.similar_vectors(Tables(spark, data_dir).embeddings)

@@ -6,9 +6,7 @@ share at least ``percent`` of their union. Equal sets are taken as one first.
 *Groups.* Sets of similar size are cut into parts by their shingles' hashes,
 one part more than two similar sets can differ in plus a spare, so two such
 sets agree in whole parts. Documents that share a part's signature belong
-together: each document's home is the signature that most others share with
-it, and a document is also sent to the homes of all others with which it
-shares one. Homes are split by size so that a task's memory stays bounded.
+together, in tasks whose size is bounded.
 
 *Token-group matrix.* In each task, documents with similar shingles stand in
 small groups, and the matrix holds which shingles occur in which group. A
@@ -29,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicpanel.llm import meetings
 from civicpanel.llm.batches import small_batches
 from civicpanel.llm.components import connected_components
 from civicpanel.llm.hashing import mix
@@ -161,34 +160,6 @@ def linked_labels(ids: np.ndarray, shingles: np.ndarray, starts: np.ndarray, per
     return labels
 
 
-def _homes(shared: DataFrame, sets: DataFrame) -> DataFrame:
-    """(doc, n_shingles, home, chunk): homes whose sets are too much for a task are dealt over chunks."""
-    homes = shared.groupBy("doc").agg(F.max(F.struct("held_by", "signature"))["signature"].alias("home")) \
-        .join(sets.select("doc", "n_shingles"), "doc")
-    chunks = homes.groupBy("home").agg(F.ceil(F.sum("n_shingles") / TASK_SHINGLES).alias("chunks"))
-    return homes.join(chunks, "home").withColumn("chunk", F.pmod(F.xxhash64("doc"), "chunks")).drop("chunks")
-
-
-def _tasks(shared: DataFrame, homes: DataFrame) -> DataFrame:
-    """(doc, home, chunk, block): which documents meet in which task.
-
-    A document visits the chunks of all homes with which it shares a
-    signature, one direction of each two being enough. Many visitors are
-    dealt over blocks, and the chunk's own documents go to each block.
-    """
-    sent = shared.join(homes, "doc").select("signature", "doc", "n_shingles", "home", "chunk")
-    places = sent.select("signature", F.col("home").alias("to_home"), F.col("chunk").alias("to_chunk")).distinct()
-    here, there = F.struct("home", "chunk"), F.struct("to_home", "to_chunk")
-    visits = sent.join(places, "signature").where(here < there) \
-        .select("doc", "n_shingles", F.col("to_home").alias("home"), F.col("to_chunk").alias("chunk")).distinct()
-    blocks = visits.groupBy("home", "chunk").agg(F.ceil(F.sum("n_shingles") / TASK_SHINGLES).alias("blocks"))
-    visits = visits.join(blocks, ["home", "chunk"]).select(
-        "doc", "home", "chunk", F.pmod(F.xxhash64("doc"), "blocks").alias("block"))
-    owners = homes.join(blocks, ["home", "chunk"], "left").select(
-        "doc", "home", "chunk", F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)).alias("block"))
-    return owners.unionByName(visits)
-
-
 def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles, component_id.
 
@@ -199,32 +170,30 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     same = ["n_shingles", "high", "low"]
     sets = signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
         F.min("doc_id").alias("doc"), F.any_value("signatures").alias("signatures"))
-    parts = sets.select("doc", F.explode("signatures").alias("signature"))
-    often = parts.groupBy("signature").agg(F.count(F.lit(1)).alias("held_by")).where("held_by > 1")
-    shared = materialize(parts.join(often, "signature"), "shared-parts")
+    shared = meetings.shared_signatures(sets.select(F.col("doc").alias("item"), F.explode("signatures").alias("signature")))
     copies = materialize(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                          .agg(F.min("doc_id").alias("doc")), "equal-sets")
-    homes = materialize(_homes(shared, copies), "homes")
+    homes = meetings.homes(shared, copies.select(F.col("doc").alias("item"), F.col("n_shingles").alias("size")), TASK_SHINGLES)
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             shingles, starts = shingle_sets(batch.column("text"), width)
-            yield pa.record_batch([batch.column("doc"), pa.ListArray.from_arrays(
-                starts.astype(np.int32), shingles.view(np.int64))], ["doc", "shingles"])
+            yield pa.record_batch([batch.column("item"), pa.ListArray.from_arrays(
+                starts.astype(np.int32), shingles.view(np.int64))], ["item", "shingles"])
 
     def link(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
-        ids, held = rows.column("doc").to_numpy(), rows.column("shingles").combine_chunks()
+        ids, held = rows.column("item").to_numpy(), rows.column("shingles").combine_chunks()
         shingles = held.flatten().to_numpy().view(np.uint64)
         starts = np.concatenate([[0], np.cumsum(held.value_lengths().to_numpy())])
         labels = linked_labels(ids, shingles, starts, percent)
         moved = labels != ids
-        return pa.table({"doc": ids[moved], "label": labels[moved]})
+        return pa.table({"item": ids[moved], "label": labels[moved]})
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc"), "text").join(homes.select("doc"), "doc")
-    shingles = materialize(texts.mapInArrow(shingled, "doc bigint, shingles array<bigint>"), "shingles")
-    links = shingles.join(_tasks(shared, homes), "doc").groupBy("home", "chunk", "block") \
-        .applyInArrow(link, "doc bigint, label bigint")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("item"), "text").join(homes.select("item"), "item")
+    shingles = materialize(texts.mapInArrow(shingled, "item bigint, shingles array<bigint>"), "shingles")
+    links = shingles.join(meetings.tasks(shared, homes, TASK_SHINGLES), "item").groupBy("home", "chunk", "block") \
+        .applyInArrow(link, "item bigint, label bigint")
     found = connected_components(links)
     of_set = copies.join(found, F.col("doc") == F.col("node"), "left").select(
         *same, F.coalesce("component", "doc").alias("component"))
@@ -234,6 +203,9 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
 
 def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents of ``docs`` without those linked to one of smaller doc_id; all columns kept."""
-    kept = shingle_components(docs, width, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """The rows of ``docs`` whose component has no smaller doc_id; all columns kept.
+
+    Rows without a doc_id stay, and so do all rows of a doc_id that stays.
+    """
+    similar = shingle_components(docs, width, percent).where("doc_id > component_id").select("doc_id").distinct()
+    return docs.join(similar, "doc_id", "left_anti").select(*docs.columns)
