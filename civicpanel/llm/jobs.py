@@ -10,10 +10,21 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpanel.llm import byte_bpe, cube_mixing, line_frequency, secret_scan, shingle_join, token_store, url_filter, vector_dedup
+from civicpanel.llm import (
+    byte_bpe,
+    cube_mixing,
+    factorisation,
+    line_frequency,
+    secret_scan,
+    shingle_join,
+    token_store,
+    toxicity,
+    url_filter,
+    vector_dedup,
+)
 from civicpanel.session import work_path
 from civicpanel.sources.tables import Tables
 
@@ -31,6 +42,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(folds: int) -> Column:
+    """The part of a fixed split that a document belongs to: the CRC-32 of its doc_id as text, modulo ``folds``."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids to files, read them back and sum them up.
 
@@ -86,3 +102,26 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of embeddings with equal labels and a cosine of 0.93 or more."""
     return vector_dedup.similar_vectors(Tables(spark, data_dir).embeddings)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document: doc_id, held_out, score and predicted (1 from a score of 0.3).
+
+    Labels of fold 0 of 5 are held out and never learned from.
+    """
+    tables = Tables(spark, data_dir)
+    docs = tables.documents.select("doc_id", "text", "n_chars")
+    model = factorisation.fit_quality_model(docs, tables.labels.where(fold(5) != 0))
+    return factorisation.score_quality(docs, model).select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document: doc_id, held_out, score and predicted (1 from a score of 0.7).
+
+    Labels of fold 1 of 3 are held out and never learned from.
+    """
+    tables = Tables(spark, data_dir)
+    model = toxicity.fit_toxicity_model(tables.documents, tables.labels.where(fold(3) != 1))
+    return toxicity.score_toxicity(tables.documents, model).select(
+        "doc_id", (fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
