@@ -136,10 +136,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality"
                 ["id", "y", "words", "structure"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        if not (held := [b for b in batches if len(b)]):
             return
-        table = table.sort_by("id").take(np.random.default_rng(0).permutation(len(table)))
+        table = pa.Table.from_batches(held).sort_by("id")
+        table = table.take(np.random.default_rng(0).permutation(len(table)))
         structure = np.stack(table.column("structure").to_numpy())
         model, groups = FactorisationMachine(structure.mean(axis=0), structure.std(axis=0)), []
         for begin in range(0, len(table), 256):
