@@ -175,30 +175,26 @@ def cumulative_snapshot(cases: DataFrame, deaths: DataFrame, tests: DataFrame) -
                        F.col("total_tests").cast("bigint").alias("total_tests"))
 
 
-def window_sums_by_date(df: DataFrame, keys: list[str], value: str, days: int = 14) -> DataFrame:
+def window_sums_by_date(df: DataFrame, keys: list[str], value: str, labels: list[str], days: int = 14) -> DataFrame:
     """Per key, the sums of ``value`` over the last ``days`` calendar dates up to
-    the state's latest date and over the ``days`` before those.
+    the state's latest date, over the ``days`` before those, and their change.
 
-    Only rows on the latest date define output keys; the sums are grouped
-    aggregates over a date range, so absent dates are simply skipped.
+    Only keys with a row on the latest date are kept. ``labels`` are columns
+    that are the same in all rows of a key. Absent dates are simply skipped.
     """
     latest = df.groupBy("state").agg(F.max("date").alias("as_of"))
-    on_latest = df.join(latest, "state").where(F.col("date") == F.col("as_of")).select(*keys, "as_of")
-    hist = df.select(*keys, "date", value).join(on_latest, keys, "inner")
     age = F.datediff(F.col("as_of"), F.col("date"))
-    sums = hist.groupBy(*keys).agg(
-        F.sum(F.when((age >= 0) & (age < days), F.col(value))).alias("last14"),
-        F.sum(F.when((age >= days) & (age < 2 * days), F.col(value))).alias("prev14"))
-    return sums.withColumn("change", F.col("last14") - F.col("prev14"))
+    sums = df.select(*keys, *labels, "date", value).join(latest, "state").groupBy(*keys).agg(
+        *[F.any_value(c).alias(c) for c in labels], F.min(age).alias("age"),
+        F.sum(F.when(age < days, F.col(value))).cast("bigint").alias("last14"),
+        F.sum(F.when((age >= days) & (age < 2 * days), F.col(value))).cast("bigint").alias("prev14"))
+    return sums.where(F.col("age") == 0).select(*keys, *labels, "last14", "prev14",
+                                                (F.col("last14") - F.col("prev14")).alias("change"))
 
 
 def recent_change_county(cases: DataFrame) -> DataFrame:
     """New cases in the last 14 days and the change from the 14 days before."""
-    base = cases.select("state", "fips", "county", "date", "new_cases")
-    sums = window_sums_by_date(base, ["state", "fips", "county"], "new_cases")
-    return sums.select("state", "fips", "county", F.col("last14").cast("bigint").alias("last14"),
-                       F.col("prev14").cast("bigint").alias("prev14"),
-                       F.col("change").cast("bigint").alias("change"))
+    return window_sums_by_date(cases, ["state", "fips"], "new_cases", ["county"])
 
 
 def level_trend(cases: DataFrame, threshold: float = 10.0, tolerance: float = 0.1) -> DataFrame:

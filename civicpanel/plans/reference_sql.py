@@ -327,19 +327,16 @@ zc_cells AS (
     FROM cells c JOIN cells k ON k.fetch_id = c.fetch_id AND k.ordinal = c.ordinal AND k.key = 'ZIP_CODE'
     WHERE c.feed = 'zip_cases' AND c.attr_pos > k.attr_pos
       AND (c.fetch_id, c.ordinal) IN (SELECT (fetch_id, ordinal) FROM zc_keep)),
+zc_days AS (SELECT state, zip, day_pos, CAST(sum(cases) AS BIGINT) AS cases FROM zc_cells GROUP BY ALL),
 zc_rows AS (
-    SELECT state, fetch_id, ordinal, zip, CAST(DATE '2020-04-11' + CAST(day_pos AS INTEGER) AS DATE) AS date, cases,
+    SELECT state, zip, CAST(DATE '2020-04-11' + CAST(day_pos AS INTEGER) AS DATE) AS date, cases,
            CASE WHEN d < 0 THEN 0 ELSE d END AS new_cases
-    FROM (SELECT *, cases - lag(cases) OVER (PARTITION BY state, fetch_id, ordinal ORDER BY day_pos) AS d
-          FROM zc_cells)),
-zip_series AS (
+    FROM (SELECT *, cases - lag(cases) OVER (PARTITION BY state, zip ORDER BY day_pos) AS d FROM zc_days)),
+zip_panel_out AS (
     SELECT r.state, r.date, r.zip, r.cases, r.new_cases, p.population,
-           CAST(r.cases AS DOUBLE) / NULLIF(p.population, 0) * 100000.0 AS cases_per_100k, x.fips, x.county,
-           r.fetch_id, r.ordinal
+           CAST(r.cases AS DOUBLE) / NULLIF(p.population, 0) * 100000.0 AS cases_per_100k, x.fips, x.county
     FROM zc_rows r JOIN zip_population p ON p.zip = r.zip
-    LEFT JOIN zx_best x ON x.state = r.state AND x.zip = r.zip),
-zip_panel_out AS (
-    SELECT state, date, zip, cases, new_cases, population, cases_per_100k, fips, county FROM zip_series)"""
+    LEFT JOIN zx_best x ON x.state = r.state AND x.zip = r.zip)"""
 
 ZIP_PANEL_SQL = _with(PAGES_CTE, ZIP_CROSSWALK_ALL_CTE, ZIP_PANEL_CTE) + "SELECT * FROM zip_panel_out\n"
 
@@ -349,11 +346,10 @@ SELECT display_name, county, fips, state FROM county_codes WHERE fips IS NOT NUL
 
 FETCH_LATENCY_SQL = """
 WITH p AS (
-    SELECT feed, date_diff('second', any_value(fetched_at), any_value(landed_at)) AS delay
+    SELECT feed, epoch_us(any_value(landed_at)) - epoch_us(any_value(fetched_at)) AS delay
     FROM feed_pages GROUP BY fetch_id, page_no, feed)
-SELECT feed, CAST(count(*) AS BIGINT) AS pages, CAST(count(*) FILTER (WHERE delay > 3600) AS BIGINT) AS late_pages,
-       CAST(max(delay) AS BIGINT) AS max_delay,
-       count(*) FILTER (WHERE delay > 3600) / count(*) AS late_share
+SELECT feed, count(*) AS pages, count(*) FILTER (WHERE delay > 3600000000) AS late_pages, max(delay) // 1000000 AS max_delay,
+       count(*) FILTER (WHERE delay > 3600000000) / count(*) AS late_share
 FROM p GROUP BY feed
 """
 
@@ -573,19 +569,17 @@ SELECT state, date, zip, cases, new_cases, population, cases_per_100k, fips, cou
        CASE WHEN count(new_cases) OVER f = 7 THEN avg(new_cases) OVER f END AS new_cases_avg,
        new_cases_100k,
        CASE WHEN count(new_cases_100k) OVER f = 7 THEN avg(new_cases_100k) OVER f END AS new_cases_100k_avg
-FROM (SELECT *, CAST(new_cases AS DOUBLE) / NULLIF(population, 0) * 100000.0 AS new_cases_100k FROM zip_series)
-WINDOW f AS (PARTITION BY state, fetch_id, ordinal ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+FROM (SELECT *, CAST(new_cases AS DOUBLE) / NULLIF(population, 0) * 100000.0 AS new_cases_100k FROM zip_panel_out)
+WINDOW f AS (PARTITION BY state, zip ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
 
 RECENT_ZIP_CTE = """
-zp_latest AS (SELECT state, max(date) AS d FROM zip_panel_out GROUP BY state),
 recent_zip AS (
-    SELECT o.state, o.zip, o.fips, o.county,
-           CAST(sum(h.new_cases) FILTER (WHERE h.date BETWEEN l.d - 13 AND l.d) AS BIGINT) AS last14,
-           CAST(sum(h.new_cases) FILTER (WHERE h.date BETWEEN l.d - 27 AND l.d - 14) AS BIGINT) AS prev14
-    FROM zip_panel_out o JOIN zp_latest l ON o.state = l.state AND o.date = l.d
-    JOIN zip_panel_out h ON h.state = o.state AND h.zip = o.zip
-    GROUP BY o.state, o.zip, o.fips, o.county)"""
+    SELECT state, zip, any_value(fips) AS fips, any_value(county) AS county,
+           CAST(sum(new_cases) FILTER (WHERE d - date < 14) AS BIGINT) AS last14,
+           CAST(sum(new_cases) FILTER (WHERE d - date BETWEEN 14 AND 27) AS BIGINT) AS prev14
+    FROM (SELECT *, max(date) OVER (PARTITION BY state) AS d FROM zip_panel_out)
+    GROUP BY state, zip HAVING max(date) = max(d))"""
 
 RECENT_CHANGE_ZIP_SQL = _with(PAGES_CTE, ZIP_CROSSWALK_ALL_CTE, ZIP_PANEL_CTE, RECENT_ZIP_CTE) + """
 SELECT state, zip, fips, county, last14, prev14, last14 - prev14 AS change FROM recent_zip

@@ -53,32 +53,23 @@ def distinct_features(features: DataFrame) -> DataFrame:
 
 
 def zip_case_rows(features: DataFrame) -> DataFrame:
-    """(state, fetch_id, ordinal, zip, date, cases, new_cases) per feature of the ZIP feed.
+    """(state, zip, date, cases, new_cases): one series per ZIP of the latest ZIP feeds.
 
-    Exact repeats of a feature count once; every remaining feature is its own
-    series (fetch_id, ordinal), so two different series reported under one
-    ZIP code are never interleaved.
+    Exact repeats of a feature count once; other features that report the
+    same ZIP are added up per date before differences are taken.
     """
     cells = entity_row_cells(distinct_features(feed(features, "zip_cases")), "ZIP_CODE")
-    df = cells.select("state", "fetch_id", "ordinal", F.col("entity").alias("zip"), "day_pos",
-                      date_from_position("day_pos", FEED_DAY0["zip_cases"]).alias("date"),
-                      to_long_or_zero("value").alias("cases"))
-    w = series_window(["state", "fetch_id", "ordinal"], "day_pos")
-    return df.withColumn("new_cases", difference_clamped("cases", w)) \
-        .select("state", "fetch_id", "ordinal", "zip", "date", "cases", "new_cases")
-
-
-def zip_panel_series(features: DataFrame, zip_population: DataFrame, crosswalk_all: DataFrame) -> DataFrame:
-    """ZIP panel rows with their series key (fetch_id, ordinal)."""
-    df = zip_case_rows(features).join(zip_population.select("zip", "population"), "zip", "inner")
-    df = df.withColumn("cases_per_100k", per_capita("cases", "population"))
-    df = df.join(crosswalk_all, ["state", "zip"], "left")
-    return df.select(*ZIP_PANEL_COLUMNS, "fetch_id", "ordinal")
+    df = cells.groupBy("state", F.col("entity").alias("zip"), "day_pos").agg(F.sum(to_long_or_zero("value")).alias("cases"))
+    w = series_window(["state", "zip"], "day_pos")
+    return df.select("state", "zip", date_from_position("day_pos", FEED_DAY0["zip_cases"]).alias("date"), "cases",
+                     difference_clamped("cases", w).alias("new_cases"))
 
 
 def zip_panel(features: DataFrame, zip_population: DataFrame, crosswalk_all: DataFrame) -> DataFrame:
     """Daily ZIP cases, clamped new cases, cases per 100k and the ZIP's county."""
-    return zip_panel_series(features, zip_population, crosswalk_all).select(*ZIP_PANEL_COLUMNS)
+    df = zip_case_rows(features).join(zip_population.select("zip", "population"), "zip", "inner")
+    df = df.withColumn("cases_per_100k", per_capita("cases", "population"))
+    return df.join(crosswalk_all, ["state", "zip"], "left").select(*ZIP_PANEL_COLUMNS)
 
 
 def zip_drilldown(panel: DataFrame, codes: DataFrame, state: str, name: str) -> DataFrame:
@@ -88,23 +79,18 @@ def zip_drilldown(panel: DataFrame, codes: DataFrame, state: str, name: str) ->
     return panel.join(chosen, ["state", "fips"], "left_semi").select(*ZIP_PANEL_COLUMNS)
 
 
-def zip_smoothed(series: DataFrame) -> DataFrame:
-    """The ZIP panel with 7-day means of new cases and new cases per 100k.
-
-    ``series`` is ``zip_panel_series``: means run along each reported series.
-    """
-    w = series_window(["state", "fetch_id", "ordinal"], "date")
-    df = series.withColumn("new_cases_100k", per_capita("new_cases", "population"))
+def zip_smoothed(panel: DataFrame) -> DataFrame:
+    """The ZIP panel with 7-day means of new cases and new cases per 100k."""
+    w = series_window(["state", "zip"], "date")
+    df = panel.withColumn("new_cases_100k", per_capita("new_cases", "population"))
     return df.withColumns({"new_cases_avg": rolling_mean("new_cases", w),
                            "new_cases_100k_avg": rolling_mean("new_cases_100k", w)}) \
         .select(*ZIP_PANEL_COLUMNS, "new_cases_avg", "new_cases_100k", "new_cases_100k_avg")
 
 
 def recent_change_zip(panel: DataFrame) -> DataFrame:
-    base = panel.select("state", "zip", "fips", "county", "date", "new_cases")
-    sums = window_sums_by_date(base, ["state", "zip", "fips", "county"], "new_cases")
-    return sums.select("state", "zip", "fips", "county", F.col("last14").cast("bigint"),
-                       F.col("prev14").cast("bigint"), F.col("change").cast("bigint"))
+    """New cases in the last 14 days and the change from the 14 days before; a ZIP without a county counts too."""
+    return window_sums_by_date(panel, ["state", "zip"], "new_cases", ["fips", "county"])
 
 
 def zip_hotspots(recent: DataFrame, zip_population: DataFrame, n: int = 3) -> DataFrame:
