@@ -8,6 +8,7 @@ builders in ``civicpanel.plans``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicpanel.plans import anomaly, county, demographics, forecast, hospital, overlap, state
 from civicpanel.plans import feeds as feed_reports
@@ -69,15 +70,19 @@ def feed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_reports.feed_features(feeds.latest_features(Tables(spark, data_dir).feed_pages))
 
 
+def _complete(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Page status and the features of every complete fetch."""
+    status = materialize(feeds.page_status(pages), "page-status")
+    return status, feeds.complete_features(pages, status)
+
+
 def feed_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = Tables(spark, data_dir).feed_pages
-    return feed_reports.feed_shape_drift(feeds.page_status(pages), feeds.complete_features(pages))
+    return feed_reports.feed_shape_drift(*_complete(Tables(spark, data_dir).feed_pages))
 
 
 def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = feeds.select_feeds(Tables(spark, data_dir).feed_pages,
-                               [f for f in feeds.FEED_DAY0 if f not in feed_reports.REVISION_EXCLUDED_FEEDS])
-    return feed_reports.feed_revisions(feeds.page_status(pages), feeds.complete_features(pages))
+    return feed_reports.feed_revisions(*_complete(feeds.select_feeds(
+        Tables(spark, data_dir).feed_pages, [f for f in feeds.FEED_DAY0 if f not in feed_reports.REVISION_EXCLUDED_FEEDS])))
 
 
 def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +102,11 @@ def county_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return county.county_cases(_latest(t, "county_cases"), t.county_codes, t.county_population)
 
 
+def _county_cases_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished county series, written once for reports that read it several times."""
+    return materialize(county_cases(spark, data_dir), "county-cases")
+
+
 def county_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return county.county_deaths(_latest_shared(t, "county_confirmed_deaths", "county_probable_deaths"), t.county_codes)
@@ -127,20 +137,27 @@ def county_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, {"county_panel": panel})["county_panel"]
 
 
-def build_county_panel(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
+def build_county_panel(spark: SparkSession, data_dir: str, features: DataFrame | None = None,
+                       facilities: DataFrame | None = None) -> DataFrame:
+    """The county panel from the latest fetches and all facility rows, or from those given."""
     t = Tables(spark, data_dir)
+    rows = t.facility_weeks if facilities is None else facilities
     f = features if features is not None else _latest_shared(t, *COUNTY_PANEL_FEEDS)
     return county.county_panel(
         county.county_cases(f, t.county_codes, t.county_population),
         county.county_deaths(f, t.county_codes),
         county.county_tests(f, t.county_codes),
         county.county_positivity(f, t.county_codes),
-        hospital.hospital_daily(_hospital_weekly_all(t)))
+        hospital.hospital_daily(hospital.hospital_weekly_all_states(hospital.facility_dedup(rows), t.county_codes)))
 
 
-def county_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_drilldown(spark: SparkSession, data_dir: str, state: str = HOME_STATE, name: str = DRILLDOWN_NAME) -> DataFrame:
+    """County panel rows of the county called exactly ``name``; only its state's pages and facilities are read."""
     t = Tables(spark, data_dir)
-    return county.county_drilldown(build_county_panel(spark, data_dir), t.county_codes, HOME_STATE, DRILLDOWN_NAME)
+    features = materialize(feeds.latest_features(t.feed_pages.where(F.col("state") == state), list(COUNTY_PANEL_FEEDS)),
+                           "latest-features")
+    panel = build_county_panel(spark, data_dir, features, hospital.facilities_of_state(t.facility_weeks, state))
+    return county.county_drilldown(panel, t.county_codes, state, name)
 
 
 def county_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,11 +168,11 @@ def county_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return county.map_layer(county_cases(spark, data_dir), t.county_codes)
+    return county.map_layer(_county_cases_once(spark, data_dir), t.county_codes)
 
 
 def top_counties_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
-    return county.top_counties_per_capita(county_cases(spark, data_dir))
+    return county.top_counties_per_capita(_county_cases_once(spark, data_dir))
 
 
 def cumulative_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,16 +184,17 @@ def cumulative_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_change_county(spark: SparkSession, data_dir: str) -> DataFrame:
-    return county.recent_change_county(county_cases(spark, data_dir))
+    return county.recent_change_county(_county_cases_once(spark, data_dir))
 
 
 def level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return county.level_trend(county_cases(spark, data_dir))
+    return county.level_trend(_county_cases_once(spark, data_dir))
 
 
 def case_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return county.case_backfill(feeds.complete_features(t.feed_pages, ["county_cases"]), t.county_codes)
+    _, features = _complete(feeds.select_feeds(t.feed_pages, ["county_cases"]))
+    return county.case_backfill(features, t.county_codes)
 
 
 def congregate_facility_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +249,7 @@ def state_positivity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_rank_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return state.state_rank_per_capita(state_cases(spark, data_dir), t.county_codes, t.county_population)
+    return state.state_rank_per_capita(materialize(state_cases(spark, data_dir), "state-cases"), t.county_codes, t.county_population)
 
 
 # ---------------------------------------------------------------- demographics
@@ -287,9 +305,11 @@ def build_zip_panel(spark: SparkSession, data_dir: str, features: DataFrame | No
     return zips.zip_panel(f, t.zip_population, zips.zip_crosswalk_all_states(t.zip_overlap, t.county_codes))
 
 
-def zip_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def zip_drilldown(spark: SparkSession, data_dir: str, state: str = HOME_STATE, name: str = DRILLDOWN_NAME) -> DataFrame:
+    """ZIP panel rows of the county called exactly ``name``; only its state's pages are read."""
     t = Tables(spark, data_dir)
-    return zips.zip_drilldown(build_zip_panel(spark, data_dir), t.county_codes, HOME_STATE, DRILLDOWN_NAME)
+    features = feeds.latest_features(t.feed_pages.where(F.col("state") == state), ["zip_cases"])
+    return zips.zip_drilldown(build_zip_panel(spark, data_dir, features), t.county_codes, state, name)
 
 
 def zip_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,7 +317,7 @@ def zip_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_change_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zips.recent_change_zip(build_zip_panel(spark, data_dir))
+    return zips.recent_change_zip(materialize(build_zip_panel(spark, data_dir), "zip-panel"))
 
 
 def zip_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,7 +428,7 @@ def overlap_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_cases_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast.new_cases_forecast(county_cases(spark, data_dir))
+    return forecast.new_cases_forecast(_county_cases_once(spark, data_dir))
 
 
 def occupancy_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from civicpanel.session import materialize
 
 
-def zip_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def zip_labels(edges: DataFrame) -> DataFrame:
     """(zip, label): the smallest ZIP text in each ZIP's component."""
     labels = materialize(edges.select("zip", F.col("zip").alias("label")).distinct(), "overlap-labels")
-    for _ in range(max_rounds):
+    while True:  # labels only ever fall, so this ends
         county = edges.join(labels, "zip").groupBy("county_fips").agg(F.min("label").alias("label"))
         nxt = edges.join(county, "county_fips").groupBy("zip").agg(F.min("label").alias("label"))
         # Pointer jumping: a label is itself a ZIP of the same component whose
@@ -34,13 +34,12 @@ def zip_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = nxt
         if changed == 0:
             return labels
-    raise RuntimeError(f"overlap components did not converge in {max_rounds} rounds")
 
 
-def overlap_components(overlap: DataFrame, max_rounds: int = 100) -> DataFrame:
+def overlap_components(overlap: DataFrame) -> DataFrame:
     """One row per ZIP or county node with its component and the component's size."""
     edges = overlap.select("zip", "county_fips").distinct()
-    zl = zip_labels(edges, max_rounds)
+    zl = zip_labels(edges)
     cl = edges.join(zl, "zip").groupBy("county_fips").agg(F.min("label").alias("component"))
     nodes = zl.select(F.col("zip").alias("node"), F.lit("zip").alias("kind"), F.col("label").alias("component")) \
         .unionByName(cl.select(F.col("county_fips").alias("node"), F.lit("county").alias("kind"), "component"))

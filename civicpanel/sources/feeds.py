@@ -164,17 +164,18 @@ def complete_fetches(status: DataFrame) -> DataFrame:
     return fetch_summary(status).where("complete").drop("complete")
 
 
-def fetch_features(pages: DataFrame, chosen_pages: DataFrame) -> DataFrame:
+def fetch_features(pages: DataFrame, chosen_pages: DataFrame, copies: bool = False) -> DataFrame:
     """Features of chosen pages, one row per feature with its ordinal and map.
 
     ``chosen_pages`` holds (fetch_id, page_no, ordinal_offset) of the pages to
-    read; it is small (the pages of the fetches jobs read) and is joined to
-    the raw pages before any body is parsed. Copies of a landed page are
-    dropped before parsing.
+    read and is joined to the raw pages before any body is parsed. With
+    ``copies`` the features of a page that landed twice come twice, which
+    saves the shuffle of page bodies that dropping copies takes.
     """
     picked = (pages.select("fetch_id", "page_no", "state", "feed", "fetched_at", "body")
-              .join(chosen_pages, ["fetch_id", "page_no"], "inner")
-              .dropDuplicates(["fetch_id", "page_no"]))
+              .join(chosen_pages, ["fetch_id", "page_no"], "inner"))
+    if not copies:
+        picked = picked.dropDuplicates(["fetch_id", "page_no"])
     parsed = picked.select("state", "feed", "fetch_id", "fetched_at", "ordinal_offset",
                            F.posexplode(F.from_json("body", PAGE_SCHEMA)["features"]).alias("pos", "f"))
     return parsed.select("state", "feed", "fetch_id", "fetched_at",
@@ -197,36 +198,14 @@ def latest_features(pages: DataFrame, feeds: Sequence[str] | None = None) -> Dat
     return fetch_features(pages, bounded_broadcast(chosen_pages, MAX_BROADCAST_PAGES))
 
 
-def complete_features(pages: DataFrame, feeds: Sequence[str] | None = None) -> DataFrame:
-    """Features of every complete fetch (for revision and backfill reports).
+def complete_features(pages: DataFrame, status: DataFrame) -> DataFrame:
+    """Features of every complete fetch; those of a page that landed twice come twice.
 
-    Pages are shuffled once by fetch_id; completeness, copies and ordinals
-    are then decided within each fetch's partition, and the bodies are parsed
-    right there, so no join against the bodies is needed.
+    ``status`` is the materialized ``page_status`` of the pages. It names the
+    pages to read, and their bodies are parsed where they are scanned.
     """
-    pages = select_feeds(pages, feeds)
-    by_fetch = pages.select("fetch_id", "page_no", "state", "feed", "fetched_at", "http_status", "body") \
-        .repartition("fetch_id")
-    one = by_fetch.dropDuplicates(["fetch_id", "page_no"])
-    parsed = F.from_json(F.col("body"), CHECK_SCHEMA)
-    ok = (F.col("http_status") == 200) & parsed.isNotNull() & parsed["features"].isNotNull()
-    n = F.when(ok, F.size(parsed["features"]))
-    last = F.when(ok, ~F.coalesce(parsed["exceededTransferLimit"], F.lit(False)))
-    f = Window.partitionBy("fetch_id")
-    checked = one.withColumns({"ok": ok, "n": n, "last": last})
-    max_page = F.max("page_no").over(f)
-    complete = ((F.min("page_no").over(f) == 0) & (max_page == F.count(F.lit(1)).over(f) - 1)
-                & (F.count_if(~F.col("ok")).over(f) == 0)
-                & (F.count_if(F.col("last") & (F.col("page_no") != max_page)).over(f) == 0)
-                & (F.count_if(F.col("last") & (F.col("page_no") == max_page)).over(f) == 1))
-    offset = F.coalesce(F.sum("n").over(f.orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)),
-                        F.lit(0)).cast("bigint")
-    kept = checked.withColumns({"complete": complete, "ordinal_offset": offset}).where("complete")
-    exploded = kept.select("state", "feed", "fetch_id", "fetched_at", "ordinal_offset",
-                           F.posexplode(F.from_json("body", PAGE_SCHEMA)["features"]).alias("pos", "f"))
-    return exploded.select("state", "feed", "fetch_id", "fetched_at",
-                           (F.col("ordinal_offset") + F.col("pos")).cast("bigint").alias("ordinal"),
-                           F.col("f.attributes").alias("attrs"))
+    chosen_pages = status.where("fetch_complete").select("fetch_id", "page_no", "ordinal_offset")
+    return fetch_features(pages, bounded_broadcast(chosen_pages, MAX_BROADCAST_PAGES), copies=True)
 
 
 def cells(features: DataFrame) -> DataFrame:
