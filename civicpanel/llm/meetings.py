@@ -1,11 +1,12 @@
 """Bringing together items that share a signature, in tasks of bounded size.
 
-Each item has one home, the signature that most others share with it. Large
-homes are dealt over chunks. Two chunks that have a signature in common meet
-in the later one: the items of the other visit it, and many visitors are
-dealt over blocks. So any two items with a common signature stand in the same
-task once, as two owners or as an owner and a visitor, however many
-signatures they share.
+Each item has one home, the signature that most others share with it. Homes
+connected by signatures become one if they are small enough together. Larger
+ones stay apart, and homes too large for a task are dealt over chunks; two
+chunks that have a signature in common meet in the later one: the items of
+the other visit it, and many visitors are dealt over blocks. So any two items
+with a common signature stand in the same task once, as two owners or as an
+owner and a visitor, however many signatures they share.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicpanel.llm.components import connected_components
 from civicpanel.session import materialize
 
 
@@ -24,7 +26,15 @@ def shared_signatures(parts: DataFrame) -> DataFrame:
 
 def homes(shared: DataFrame, sizes: DataFrame, most: int) -> DataFrame:
     """(item, size, home, chunk); chunks hold a total size of about ``most``. ``sizes``: (item, size)."""
-    found = shared.groupBy("item").agg(F.max(F.struct("held_by", "signature"))["signature"].alias("home")).join(sizes, "item")
+    found = materialize(shared.groupBy("item").agg(F.max(F.struct("held_by", "signature"))["signature"].alias("own"))
+                        .join(sizes, "item"), "first-homes")
+    places = shared.join(found, "item").select("signature", "own").distinct()
+    links = places.join(places.groupBy("signature").agg(F.min("own").alias("least")), "signature").select("own", "least").distinct()
+    joined = connected_components(links)
+    found = found.join(joined, F.col("own") == F.col("node"), "left").withColumn("joined", F.coalesce("component", "own"))
+    total = found.groupBy("joined").agg(F.sum("size").alias("total"))
+    found = found.join(total, "joined").select("item", "size", F.when(F.col("total") <= most, F.col("joined"))
+                                               .otherwise(F.col("own")).alias("home"))
     chunks = found.groupBy("home").agg(F.ceil(F.sum("size") / most).alias("chunks"))
     return materialize(found.join(chunks, "home").withColumn("chunk", F.pmod(F.xxhash64("item"), "chunks")).drop("chunks"), "homes")
 

@@ -1,7 +1,11 @@
 """Documents linked by the Jaccard similarity of their word shingles.
 
-The join is exact: it finds every component of documents whose shingle sets
-share at least ``percent`` of their union. Equal sets are taken as one first.
+The join finds the components of documents whose shingle sets share at least
+``percent`` of their union. Equal sets are taken as one first.
+
+*Sketches.* A set's smallest shingle hashes are a sample of it. A set whose
+sample hardly occurs in other sets' samples has no similar one and is done;
+``sketch_size`` keeps the chance that this misses a similar set below 10^-9.
 
 *Groups.* Sets of similar size are cut into parts by their shingles' hashes,
 one part more than two similar sets can differ in plus a spare, so two such
@@ -20,6 +24,7 @@ without a doc_id come back with a null component. Rows that share a doc_id are o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,6 +66,28 @@ class SizeBands:
         return 100 * sizes // self.percent > self.uppers[self.of(sizes)]
 
 
+def sketch_size(percent: int) -> tuple[int, int]:
+    """Length of a sketch, and how many of its hashes a similar set's sketch must hold.
+
+    At least a quarter must; fewer than that agree by chance in one of 10^9 similar pairs.
+    """
+    p, size = percent / 100, 4
+    while sum(math.comb(size, k) * p**k * (1 - p) ** (size - k) for k in range(size // 4)) > 1e-9:
+        size += 4
+    return size, size // 4
+
+
+def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges begin..end-1, one range after the other."""
+    lengths = ends - begins
+    return np.arange(lengths.sum()) + np.repeat(begins - (np.cumsum(lengths) - lengths), lengths)
+
+
+def _lists(hashes: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """An array of lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), hashes.view(np.int64))
+
+
 def part_signatures(shingles: np.ndarray, starts: np.ndarray, bands: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(set, signature) for every part of every set; parts[i] is the number of parts of set i.
 
@@ -78,8 +105,8 @@ def part_signatures(shingles: np.ndarray, starts: np.ndarray, bands: np.ndarray,
 
 
 def shingle_signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, high, low, signatures); high and low identify the set."""
-    bands = SizeBands(percent)
+    """(doc_id, n_shingles, high, low, sketch, signatures); high and low identify the set."""
+    bands, (length, _) = SizeBands(percent), sketch_size(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -95,24 +122,18 @@ def shingle_signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 signatures.append(signature)
             owner, signature = np.concatenate(owners), np.concatenate(signatures)
             signature = signature[np.argsort(owner, kind="stable")]
-            ends = np.cumsum(np.bincount(owner, minlength=len(sizes)))
             digests = np.zeros((2, len(sizes)), np.uint64)
             for digest, salt in zip(digests, (1, 2)):
                 np.add.at(digest, np.repeat(np.arange(len(sizes)), sizes), mix(shingles + np.uint64(salt)))
+            held = np.minimum(sizes, length)
             yield pa.record_batch([
                 batch.column("doc_id"), pa.array(sizes), pa.array(digests[0].view(np.int64)),
-                pa.array(digests[1].view(np.int64)),
-                pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), signature.view(np.int64)),
-            ], ["doc_id", "n_shingles", "high", "low", "signatures"])
+                pa.array(digests[1].view(np.int64)), _lists(shingles[_ranges(starts[:-1], starts[:-1] + held)], held),
+                _lists(signature, np.bincount(owner, minlength=len(sizes))),
+            ], ["doc_id", "n_shingles", "high", "low", "sketch", "signatures"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        sign, "doc_id bigint, n_shingles bigint, high bigint, low bigint, signatures array<bigint>")
-
-
-def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges begin..end-1, one range after the other."""
-    lengths = ends - begins
-    return np.arange(lengths.sum()) + np.repeat(begins - (np.cumsum(lengths) - lengths), lengths)
+        sign, "doc_id bigint, n_shingles bigint, high bigint, low bigint, sketch array<bigint>, signatures array<bigint>")
 
 
 def linked_labels(ids: np.ndarray, shingles: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
@@ -168,18 +189,20 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     """
     signed = materialize(shingle_signatures(docs, width, percent), "signatures")
     same = ["n_shingles", "high", "low"]
-    sets = signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
-        F.min("doc_id").alias("doc"), F.any_value("signatures").alias("signatures"))
-    shared = meetings.shared_signatures(sets.select(F.col("doc").alias("item"), F.explode("signatures").alias("signature")))
-    copies = materialize(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
-                         .agg(F.min("doc_id").alias("doc")), "equal-sets")
-    homes = meetings.homes(shared, copies.select(F.col("doc").alias("item"), F.col("n_shingles").alias("size")), TASK_SHINGLES)
+    valid = signed.where("n_shingles > 0 and doc_id is not null")
+    copies = materialize(valid.groupBy(*same).agg(F.min("doc_id").alias("item")), "equal-sets")
+    sets = valid.join(copies.select("item"), F.col("doc_id") == F.col("item"), "left_semi").withColumnRenamed("doc_id", "item")
+    length, least = sketch_size(percent)
+    sampled = meetings.shared_signatures(sets.select("item", F.explode("sketch").alias("signature")))
+    likely = sampled.groupBy("item").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= least).select("item") \
+        .unionByName(copies.where(F.col("n_shingles") < length).select("item")).distinct()
+    shared = meetings.shared_signatures(sets.join(likely, "item").select("item", F.explode("signatures").alias("signature")))
+    homes = meetings.homes(shared, copies.select("item", F.col("n_shingles").alias("size")), TASK_SHINGLES)
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             shingles, starts = shingle_sets(batch.column("text"), width)
-            yield pa.record_batch([batch.column("item"), pa.ListArray.from_arrays(
-                starts.astype(np.int32), shingles.view(np.int64))], ["item", "shingles"])
+            yield pa.record_batch([batch.column("item"), _lists(shingles, np.diff(starts))], ["item", "shingles"])
 
     def link(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
@@ -195,8 +218,8 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     links = shingles.join(meetings.tasks(shared, homes, TASK_SHINGLES), "item").groupBy("home", "chunk", "block") \
         .applyInArrow(link, "item bigint, label bigint")
     found = connected_components(links)
-    of_set = copies.join(found, F.col("doc") == F.col("node"), "left").select(
-        *same, F.coalesce("component", "doc").alias("component"))
+    of_set = copies.join(found, F.col("item") == F.col("node"), "left").select(
+        *same, F.coalesce("component", "item").alias("component"))
     return signed.join(of_set, same, "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
