@@ -30,8 +30,7 @@ def row_counts(spark: SparkSession, manifest: dict) -> DataFrame:
     parts = []
     for name in PUBLISHED_TABLES:
         entry = manifest["tables"][name]
-        reader = spark.read.option("header", True) if entry["format"] == "csv" else spark.read
-        df = reader.csv(entry["path"]) if entry["format"] == "csv" else reader.parquet(entry["path"])
+        df = spark.read.parquet(entry["typed"])
         parts.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
                      .select(F.lit(name).alias("table_name"), "rows"))
     out = parts[0]

@@ -16,31 +16,35 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MANIFESTS = "_manifests"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV files; missing values are written as NA."""
-    df.write.mode("errorifexists").option("header", True).option("nullValue", "NA").csv(path)
+# Text keeps its outer spaces, and a quote inside quoted text is doubled.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("nullValue", "NA").csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Headed CSV files for readers outside Spark; missing values are written as NA."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).option("nullValue", "NA").csv(path)
 
 
 def scan_csv(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
-    """Read a headed CSV by column name: all text first, then cast by name.
+    """Read headed CSV files by column name and cast each column to its type.
 
-    Spark applies a CSV schema by position, so a partial schema would read
-    the wrong columns; reading every column as text and selecting by header
-    name avoids that. Bad numbers become NULL.
+    Columns of other names are ignored and any order will do. An empty field
+    is NULL and a pair of quotes is empty text; all other text, NA included,
+    comes back as it is. Numbers and times that can't be read become NULL.
+    Quoted text may hold line breaks, so one file is read by one task.
     """
-    from pyspark.sql import functions as F
-
-    raw = spark.read.option("header", True).option("nullValue", "NA").csv(path)
-    return raw.select(*[F.col(f"`{name}`").try_cast(t).alias(name) for name, t in columns.items()])
+    # Spark maps the column order of the first file onto all, so each file's own header must agree with it.
+    raw = spark.read.options(**CSV_OPTIONS).options(
+        multiLine="true", lineSep="\n", nullValue="\u0000", emptyValue="", enforceSchema="false").csv(path)
+    return raw.select(*[(F.col(f"`{name}`") if t == "string" else F.col(f"`{name}`").try_cast(t)).alias(name)
+                        for name, t in columns.items()])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -49,6 +53,11 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def file_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     p, fs = _fs(spark, path)
     out = fs.create(p, False)
@@ -80,7 +89,9 @@ def new_version_id() -> str:
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, fmt: str = "csv") -> str:
     """Write a set of named tables as one new version and then commit it.
 
-    Returns the version id. The commit is the creation of one manifest file
+    Each table is computed once, into Parquet files that keep its types and
+    texts; with ``fmt`` csv, CSV files are written from these. Returns the
+    version id. The commit is the creation of one manifest file
     (``_manifests/<version>.json``) listing the tables and their row counts,
     counted from the written files.
     """
@@ -88,13 +99,12 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     written = {}
     for name, df in tables.items():
         path = f"{root}/{version}/{name}"
+        typed = f"{path}.typed" if fmt == "csv" else path
+        df.write.mode("errorifexists").parquet(typed)
+        rows = spark.read.parquet(typed)
         if fmt == "csv":
-            write_csv(df, path)
-            rows = spark.read.option("header", True).csv(path).count()
-        else:
-            df.write.mode("errorifexists").parquet(path)
-            rows = spark.read.parquet(path).count()
-        written[name] = {"path": path, "rows": rows, "format": fmt}
+            write_csv(rows, path)
+        written[name] = {"path": path, "typed": typed, "rows": rows.count(), "format": fmt}
     tmp_name = f"{root}/{MANIFESTS}/.{version}.json.tmp"
     _write_text(spark, tmp_name, json.dumps({"version": version, "tables": written}))
     p_tmp, fs = _fs(spark, tmp_name)
@@ -121,10 +131,7 @@ def read_published(spark: SparkSession, root: str, name: str, schema: StructType
     manifest = current_manifest(spark, root)
     if manifest is None or name not in manifest["tables"]:
         raise FileNotFoundError(f"no published table {name} under {root}")
-    entry = manifest["tables"][name]
-    if entry["format"] == "csv":
-        return read_csv(spark, entry["path"], schema)
-    return spark.read.schema(schema).parquet(entry["path"])
+    return spark.read.schema(schema).parquet(manifest["tables"][name]["typed"])
 
 
 class PartitionedVersions:
@@ -148,8 +155,6 @@ class PartitionedVersions:
         return found or {"version": None, "partitions": {}, "meta": {}}
 
     def read(self, values: list[str] | None = None) -> DataFrame:
-        from pyspark.sql import functions as F
-
         parts = self.manifest()["partitions"]
         paths = [p for v, p in parts.items() if values is None or v in values]
         if not paths:
@@ -163,8 +168,6 @@ class PartitionedVersions:
         Partitions listed in ``values`` but absent from ``replaced`` become empty
         (their rows are deleted).
         """
-        from pyspark.sql import functions as F
-
         old = self.manifest()
         version = new_version_id()
         folder = f"{self.root}/{version}"
