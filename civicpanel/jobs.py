@@ -52,16 +52,26 @@ def _latest_shared(t: Tables, *names: str) -> DataFrame:
 
 # ---------------------------------------------------------------- feed pages
 
+def _quarantine_pages(spark: SparkSession, data_dir: str, status: DataFrame) -> DataFrame:
+    """Write the pages that are not ok to the quarantine table and return it."""
+    bad = feed_reports.page_quarantine(Tables(spark, data_dir).feed_pages, status)
+    root = publish_root(spark, data_dir, "feed_page_quarantine")
+    sinks.publish_tables(spark, {"feed_page_quarantine": bad}, root, fmt="parquet")
+    return sinks.read_published(spark, root, "feed_page_quarantine", bad.schema)
+
+
 def feed_page_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the page status table and quarantines pages that are not ok."""
-    pages = Tables(spark, data_dir).feed_pages
-    status = materialize(feeds.page_status(pages), "page-status")
-    root = publish_root(spark, data_dir, "feed_page_quarantine")
-    sinks.publish_tables(spark, {"feed_page_quarantine": feed_reports.page_quarantine(pages, status)}, root,
-                         fmt="parquet")
+    status = materialize(feeds.page_status(Tables(spark, data_dir).feed_pages), "page-status")
+    _quarantine_pages(spark, data_dir, status)
     return _publish(spark, data_dir, {"feed_page_status": feed_reports.feed_page_check(status)})["feed_page_status"]
 
 
+def feed_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the quarantine table of unusable pages and returns it."""
+    return _quarantine_pages(spark, data_dir, materialize(feeds.page_status(Tables(spark, data_dir).feed_pages), "page-status"))
+
+
 def feed_latest_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.latest_fetch(feeds.page_status(Tables(spark, data_dir).feed_pages))
 
@@ -197,11 +207,26 @@ def case_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return county.case_backfill(features, t.county_codes)
 
 
+def case_count_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    _, features = _complete(feeds.select_feeds(t.feed_pages, ["county_cases"]))
+    return county.case_count_versions(features, t.county_codes)
+
+
 def congregate_facility_table(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return county.congregate_facility_table(_latest(t, "congregate_facilities"), t.county_codes)
 
 
+def congregate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes per congregate facility between each state's last two complete fetches."""
+    pages = feeds.select_feeds(Tables(spark, data_dir).feed_pages, ["congregate_facilities"])
+    status = materialize(feeds.page_status(pages), "page-status")
+    fetches = feed_reports.recent_fetches(status, 2)
+    features = feeds.complete_features(pages, status.join(fetches.select("fetch_id"), "fetch_id", "left_semi"))
+    return county.congregate_changes(features, fetches)
+
+
 def state_county_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     f = _latest_shared(t, "county_cases", "state_cases")
@@ -341,12 +366,18 @@ def facility_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return hospital.facility_dedup(Tables(spark, data_dir).facility_weeks)
 
 
+def facility_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the facility rows that the roll-up cannot use to a quarantine table and returns it."""
+    bad = hospital.facility_quarantine(Tables(spark, data_dir).facility_weeks)
+    root = publish_root(spark, data_dir, "facility_quarantine")
+    sinks.publish_tables(spark, {"facility_quarantine": bad}, root, fmt="parquet")
+    return sinks.read_published(spark, root, "facility_quarantine", bad.schema)
+
+
 def facility_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check counts per state; rows the roll-up cannot use go to a quarantine table."""
-    fw = Tables(spark, data_dir).facility_weeks
-    root = publish_root(spark, data_dir, "facility_quarantine")
-    sinks.publish_tables(spark, {"facility_quarantine": hospital.facility_quarantine(fw)}, root, fmt="parquet")
-    return hospital.facility_check(fw)
+    facility_quarantine(spark, data_dir)
+    return hospital.facility_check(Tables(spark, data_dir).facility_weeks)
 
 
 def facility_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,6 +423,11 @@ def hospital_covid_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hospital.hospital_covid_weekly(hospital.facility_dedup(t.facility_weeks), t.county_population)
 
 
+def case_admission_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hospital.case_admission_lag(materialize(hospital_covid_weekly(spark, data_dir), "covid-weekly"),
+                                       _county_cases_once(spark, data_dir))
+
+
 def facility_week_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return hospital.facility_week_changes(facility_dedup(spark, data_dir))
 
@@ -431,6 +467,10 @@ def new_cases_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.new_cases_forecast(_county_cases_once(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.forecast_backtest(_county_cases_once(spark, data_dir))
+
+
 def occupancy_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.occupancy_anomaly(facility_dedup(spark, data_dir))
 
@@ -447,8 +487,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     pages = t.feed_pages
     status = materialize(feeds.page_status(pages), "page-status")
-    sinks.publish_tables(spark, {"feed_page_quarantine": feed_reports.page_quarantine(pages, status)},
-                         publish_root(spark, data_dir, "daily_refresh_quarantine"), fmt="parquet")
+    _quarantine_pages(spark, data_dir, status)
     chosen = feeds.latest_fetch(status).select("fetch_id")
     chosen_pages = status.join(chosen, "fetch_id", "left_semi").select("fetch_id", "page_no", "ordinal_offset")
     f = materialize(feeds.fetch_features(pages, chosen_pages), "latest-features")

@@ -247,6 +247,16 @@ def state_county_reconcile(state_cases: DataFrame, cases: DataFrame) -> DataFram
                      (F.col("state_cases") - F.col("county_total")).alias("diff"))
 
 
+def published_counts(features: DataFrame, codes: DataFrame) -> DataFrame:
+    """(state, fips, date, fetch_id, fetched_at, cases): what each given county_cases fetch said of each county-day."""
+    values = day_row_cells(feed(features, "county_cases")).select(
+        "state", "fetch_id", "fetched_at",
+        date_from_position("ordinal", FEED_DAY0["county_cases"]).alias("date"),
+        F.lower("key").alias("slug_key"), to_long_or_zero("value").alias("cases"))
+    return values.join(county_slugs(codes), ["state", "slug_key"], "inner") \
+        .select("state", "fips", "date", "fetch_id", "fetched_at", "cases")
+
+
 def case_backfill(features: DataFrame, codes: DataFrame) -> DataFrame:
     """First against latest published cumulative count per county-day over all fetches.
 
@@ -255,13 +265,8 @@ def case_backfill(features: DataFrame, codes: DataFrame) -> DataFrame:
     value with min_by / max_by, which combine map-side before the shuffle, so
     a key seen in many fetches never gathers its rows in one place.
     """
-    values = day_row_cells(feed(features, "county_cases")).select(
-        "state", "fetch_id", "fetched_at",
-        date_from_position("ordinal", FEED_DAY0["county_cases"]).alias("date"),
-        F.lower("key").alias("slug_key"), to_long_or_zero("value").alias("cases"))
-    df = values.join(county_slugs(codes), ["state", "slug_key"], "inner")
     order = F.struct("fetched_at", "fetch_id")
-    agg = df.groupBy("state", "fips", "date").agg(
+    agg = published_counts(features, codes).groupBy("state", "fips", "date").agg(
         F.count_distinct("fetch_id").alias("fetches"),
         F.min_by("cases", order).alias("first_cases"),
         F.max_by("cases", order).alias("latest_cases"))
@@ -270,8 +275,21 @@ def case_backfill(features: DataFrame, codes: DataFrame) -> DataFrame:
                       (F.col("latest_cases") - F.col("first_cases")).alias("revision"))
 
 
-def congregate_facility_table(features: DataFrame, codes: DataFrame) -> DataFrame:
-    """Cases and deaths per congregate facility with its county code.
+def case_count_versions(features: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every published version of each county-day's count with the time it was valid.
+
+    Successive fetches with equal counts are one version; of fetches at the
+    same instant the one of greatest fetch_id counts.
+    """
+    key = ["state", "fips", "date"]
+    said = published_counts(features, codes).groupBy(*key, "fetched_at").agg(F.max_by("cases", "fetch_id").alias("cases"))
+    w = Window.partitionBy(*key).orderBy("fetched_at")
+    starts = said.withColumn("before", F.lag("cases").over(w)).where(~F.col("cases").eqNullSafe(F.col("before")))
+    return starts.select(*key, "cases", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(w).alias("valid_to"))
+
+
+def congregate_counts(features: DataFrame) -> DataFrame:
+    """Cases and deaths of every distinct congregate-facility feature of each fetch.
 
     A feature identical to an earlier one in every attribute but OBJECTID is
     a repeat and is dropped.
@@ -279,18 +297,46 @@ def congregate_facility_table(features: DataFrame, codes: DataFrame) -> DataFram
     from civicpanel.functions.numbers import to_long
 
     f = feed(features, "congregate_facilities").select(
-        "state", F.map_filter("attrs", lambda k, v: k != F.lit("OBJECTID")).alias("a"))
-    f = f.withColumn("a_key", F.to_json("a")).dropDuplicates(["state", "a_key"])
+        "state", "fetch_id", F.map_filter("attrs", lambda k, v: k != F.lit("OBJECTID")).alias("a"))
+    f = f.withColumn("a_key", F.to_json("a")).dropDuplicates(["state", "fetch_id", "a_key"])
 
     def attr(name):
         return F.try_element_at("a", F.lit(name))
 
-    rows = f.select(
-        "state", attr("County").alias("county_name"), attr("Facility_Name").alias("facility_name"),
+    return f.select(
+        "state", "fetch_id", attr("County").alias("county_name"), attr("Facility_Name").alias("facility_name"),
         attr("Facility_Type").alias("facility_type"),
         (to_long(attr("Staff_Cases")) + to_long(attr("Resident_Cases"))).alias("cases"),
         (to_long(attr("Staff_Deaths")) + to_long(attr("Resident_Deaths"))).alias("deaths"))
+
+
+def congregate_facility_table(features: DataFrame, codes: DataFrame) -> DataFrame:
+    """Cases and deaths per congregate facility with its county code."""
     names = (coded_counties(codes).select("state", F.col("display_name").alias("county_name"), "fips")
              .groupBy("state", "county_name").agg(F.min("fips").alias("fips")))
-    df = rows.join(names, ["state", "county_name"], "left")
+    df = congregate_counts(features).join(names, ["state", "county_name"], "left")
     return df.select("state", "fips", "county_name", "facility_name", "facility_type", "cases", "deaths")
+
+
+def congregate_changes(features: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Cases and deaths per facility in a state's latest fetch, and their change from the one before.
+
+    ``fetches`` numbers each state's fetches from the latest (1) backwards
+    (state, fetch_id, fetched_at, number). Features of one facility are added
+    up; a missing number makes the sum missing.
+    """
+    facility = ["state", "county_name", "facility_name", "facility_type"]
+    whole = lambda c: F.when(F.count(c) == F.count(F.lit(1)), F.sum(c))
+    sums = congregate_counts(features).join(fetches.select("fetch_id", "number"), "fetch_id").groupBy(*facility, "number") \
+        .agg(whole("cases").alias("cases"), whole("deaths").alias("deaths"))
+    at = lambda n, c: F.max(F.when(F.col("number") == n, F.col(c)))
+    both = sums.groupBy(*facility).agg(
+        F.bool_or(F.col("number") == 1).alias("now"), F.bool_or(F.col("number") == 2).alias("before"),
+        at(1, "cases").alias("cases"), at(1, "deaths").alias("deaths"),
+        at(2, "cases").alias("old_cases"), at(2, "deaths").alias("old_deaths"))
+    since = fetches.where("number = 2").select("state", F.col("fetched_at").alias("since"))
+    status = F.when(F.col("since").isNotNull(), F.when(F.col("now") & F.col("before"), "kept")
+                    .when(F.col("now"), "new").otherwise("gone"))
+    return both.join(since, "state", "left").select(
+        *facility, "since", status.alias("status"), "cases", (F.col("cases") - F.col("old_cases")).alias("new_cases"),
+        "deaths", (F.col("deaths") - F.col("old_deaths")).alias("new_deaths"))

@@ -332,3 +332,29 @@ def county_weekly_alignment(weekly_all: DataFrame, cases: DataFrame) -> DataFram
     return df.select("state", "fips", "collection_week", "inpatient_percent_occupied",
                      "icu_percent_occupied", F.col("new_cases_week").cast("bigint"),
                      F.coalesce(F.col("days"), F.lit(0)).cast("int").alias("days"))
+
+
+def case_admission_lag(admissions: DataFrame, cases: DataFrame, most_weeks: int = 4, least_pairs: int = 8) -> DataFrame:
+    """How well each state's new cases foretell its hospital admissions 0 to ``most_weeks`` weeks later.
+
+    ``admissions`` is hospital_covid_weekly, ``cases`` county_cases. A week's
+    admissions are paired with the cases of the seven days that start the
+    given number of weeks earlier; both must be known.
+    """
+    weekly = admissions.groupBy("state", "collection_week").agg(F.sum("admissions").alias("admissions"))
+    daily = cases.groupBy("state", "date").agg(F.sum("new_cases").alias("cases"))
+    ahead = Window.partitionBy("state").orderBy(F.unix_date("date")).rangeBetween(0, 6)
+    sums = daily.select("state", F.col("date").alias("start"), F.count(F.lit(1)).over(ahead).alias("days"),
+                        F.sum("cases").over(ahead).alias("cases")).where("days = 7")
+    states = weekly.select("state").distinct().join(daily.select("state").distinct(), "state")
+    lags = F.explode(F.sequence(F.lit(0), F.lit(most_weeks)))
+    pairs = weekly.withColumn("lag_weeks", lags).withColumn("start", F.date_sub("collection_week", 7 * F.col("lag_weeks"))) \
+        .join(sums, ["state", "start"]).where("admissions IS NOT NULL AND cases IS NOT NULL")
+    varied = lambda c: F.min(c) != F.max(c)
+    correlation = F.try_divide(F.covar_pop("admissions", "cases"), F.stddev_pop("admissions") * F.stddev_pop("cases"))
+    found = pairs.groupBy("state", "lag_weeks").agg(F.count(F.lit(1)).alias("weeks"), F.when(
+        (F.count(F.lit(1)) >= least_pairs) & varied("admissions") & varied("cases"), correlation).alias("correlation"))
+    rows = states.withColumn("lag_weeks", lags).join(found, ["state", "lag_weeks"], "left")
+    rank = F.row_number().over(Window.partitionBy("state").orderBy(F.desc_nulls_last("correlation"), "lag_weeks"))
+    return rows.select("state", "lag_weeks", F.coalesce("weeks", F.lit(0)).cast("bigint").alias("weeks"), "correlation",
+                       ((rank == 1) & F.col("correlation").isNotNull()).alias("best"))

@@ -135,7 +135,8 @@ def test_forecast_matches_least_squares(spark):
         b, a = np.polyfit(t, y, 1)
         g = g.sort_values("horizon")
         assert list(g.horizon) == list(range(1, 15))
-        np.testing.assert_allclose(g.forecast_new_cases, np.maximum(np.expm1(a + b * g.horizon), 0), rtol=1e-9)
+        steps = np.cumsum(0.8 ** np.arange(1, 15))
+        np.testing.assert_allclose(g.forecast_new_cases, np.maximum(np.expm1(a + b * steps), 0), rtol=1e-9)
 
 
 def test_anomaly_matches_pandas(spark, sf):
