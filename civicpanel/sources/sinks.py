@@ -166,19 +166,18 @@ class PartitionedVersions:
         """Write ``replaced`` as the new content of partitions ``values`` and commit.
 
         Partitions listed in ``values`` but absent from ``replaced`` become empty
-        (their rows are deleted).
+        (their rows are deleted). Rows are brought together by partition, but
+        adaptive execution splits a large partition over several tasks.
         """
         old = self.manifest()
         version = new_version_id()
         folder = f"{self.root}/{version}"
         parts = {v: p for v, p in old["partitions"].items() if v not in values}
-        key = F.col(self.partition_col).cast("string")
-        present = [r[0] for r in replaced.select(key).distinct().collect()]
-        if present:
-            (replaced.withColumn("part_key", key).repartition("part_key")
+        if values:
+            (replaced.withColumn("part_key", F.col(self.partition_col).cast("string")).hint("rebalance", "part_key")
              .write.mode("errorifexists").partitionBy("part_key").parquet(folder))
-            for v in present:
-                parts[v] = f"{folder}/part_key={_escape_partition(v)}"
+            written = {v: f"{folder}/part_key={_escape_partition(v)}" for v in values}
+            parts |= {v: path for v, path in written.items() if file_exists(self.spark, path)}
         body = {"version": version, "partitions": parts, "meta": meta}
         tmp = f"{self.root}/{MANIFESTS}/.{version}.json.tmp"
         _write_text(self.spark, tmp, json.dumps(body))

@@ -1,89 +1,52 @@
-"""Facility reports as a stream, and merging reports into a current-report table.
+"""Facility reports arriving as a stream or in batches.
 
-Stream: rows arrive in release order with repeats and late revisions. Each
-micro-batch appends its rows to an append-only log; the roll-up reads the
-log through ``facility_dedup`` (latest updated_at per facility and week, and
-copies counted once), so replayed batches and repeats never double-count.
-
-Upsert: batches merge into a table holding one current report per
-(hospital_pk, week), stored per collection week. A batch rewrites only the
-weeks it touches, and the committed manifest lists merged batch ids so a
-rerun after a stop is skipped.
+Both merge into one stored table that holds the current report of every
+facility and week, in one partition per week. A batch rewrites only the weeks
+it touches: a report replaces the stored one if it was released later. Merging
+the same rows again changes nothing, so a batch that is run again after a stop
+does no harm, and no list of merged batches is needed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from civicpanel.plans.hospital import FACILITY_COLUMNS, facility_dedup, hospital_weekly_all_states, with_week
 from civicpanel.sources.sinks import PartitionedVersions
 
 
-class FacilityLog:
-    def __init__(self, spark: SparkSession, state_dir: str):
-        self.spark = spark
-        self.path = f"{state_dir}/facility_log"
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.select(*FACILITY_COLUMNS).write.mode("append").parquet(self.path)
-
-    def rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
-
-    def rollup(self, codes: DataFrame) -> DataFrame:
-        return hospital_weekly_all_states(facility_dedup(self.rows()), codes)
-
-
-def run_facility_stream(spark: SparkSession, stream: DataFrame, state_dir: str, checkpoint: str,
-                        once: bool = True) -> FacilityLog:
-    log = FacilityLog(spark, state_dir)
-    writer = (stream.writeStream.foreachBatch(log.process_batch)
-              .option("checkpointLocation", checkpoint).queryName("facility_rollup"))
-    if once:
-        writer.trigger(availableNow=True).start().awaitTermination()
-    else:
-        writer.start()
-    return log
-
-
-UPSERT_COLUMNS = ["hospital_pk", "collection_week", "state", "fips_code", "updated_at",
-                  "adult_inpatient_beds_avg", "adult_inpatient_occupied_avg", "adult_icu_beds_avg",
-                  "adult_icu_occupied_avg"]
-
-
 class CurrentReports:
-    """One current report per (hospital_pk, week), stored per collection week."""
+    """One current report per (hospital_pk, week); ``reports`` gives the columns' types."""
 
-    def __init__(self, spark: SparkSession, root: str, columns: list[str] = UPSERT_COLUMNS,
-                 schema: StructType | None = None):
-        self.spark = spark
-        self.columns = columns
-        self.schema = schema
-        self.root = root
+    def __init__(self, spark: SparkSession, root: str, reports: DataFrame):
+        schema = with_week(reports).select(*FACILITY_COLUMNS).schema
+        self.table = PartitionedVersions(spark, root, "collection_week", schema)
 
-    def _table(self, schema: StructType) -> PartitionedVersions:
-        return PartitionedVersions(self.spark, self.root, "collection_week", schema)
-
-    def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge one batch of raw rows; False when the batch was merged before."""
-        rows = with_week(batch).select(*self.columns)
-        table = self._table(rows.schema)
-        manifest = table.manifest()
-        merged = manifest["meta"].get("batches", [])
-        if batch_id in merged:
-            return False
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        """Merge raw facility rows; rows with unreadable weeks are not stored."""
+        rows = with_week(batch).where("collection_week IS NOT NULL").select(*FACILITY_COLUMNS)
         weeks = [r[0].isoformat() for r in rows.select("collection_week").distinct().collect()]
-        current = table.read(weeks)
-        others = [c for c in self.columns if c not in ("hospital_pk", "collection_week")]
-        both = current.unionByName(rows)
-        best = F.max_by(F.struct(*others), F.col("updated_at"))
-        out = (both.groupBy("hospital_pk", "collection_week").agg(best.alias("r"))
-               .select("hospital_pk", "collection_week", *[F.col("r")[c].alias(c) for c in others])
-               .select(*self.columns))
-        table.commit(out, weeks, {"batches": merged + [batch_id]})
-        return True
+        if weeks:
+            self.table.commit(facility_dedup(self.table.read(weeks).unionByName(rows)), weeks, {})
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
-    def read(self, schema: StructType) -> DataFrame:
-        return self._table(schema).read()
+    def rollup(self, codes: DataFrame) -> DataFrame:
+        """The national county-by-week roll-up of the current reports."""
+        return hospital_weekly_all_states(self.read(), codes)
+
+
+def run_facility_stream(stream: DataFrame, store: CurrentReports, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Merge a stream of facility rows into ``store``.
+
+    With ``once`` everything available is processed before this returns;
+    otherwise the query goes on and the caller stops it.
+    """
+    writer = stream.writeStream.foreachBatch(store.merge).option("checkpointLocation", checkpoint)
+    if not once:
+        return writer.start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query

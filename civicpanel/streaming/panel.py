@@ -1,14 +1,16 @@
-"""Merge newly landed fetches into the stored county panel.
+"""Keep the stored county panel equal to a full rebuild as pages and facility rows land.
 
-Every fetch restates a feed's whole history, so a state's panel rows are a
-function of its latest complete county fetches (and the hospital roll-up).
-Each batch of landed pages is appended to the store's page log; the latest
-complete fetch of each (state, feed) is recomputed from the log's small
-page-check rows, and only the states whose chosen fetches changed are
-rebuilt and replace their stored partition: changed rows are replaced, new
-ones inserted and rows no longer produced deleted. The committed manifest
-records the merged batch ids and the fetch chosen for each (state, feed), so
-a rerun after a stop skips merged batches and redoes an unfinished one.
+Every fetch restates a feed's whole history, so a state's panel rows follow
+from its latest complete county fetches and its current facility reports. The
+store keeps the landed pages, a log of small page-check rows, and the current
+facility reports. A batch of pages parses only pages that are new to the log;
+a state is rebuilt if the log names another latest fetch than the one its
+stored rows come from, or if facility rows of it arrive. Its stored partition
+is then replaced: changed rows are replaced, new ones inserted and rows no
+longer produced deleted.
+
+The committed manifest names the merged fetches. Anything that a stop left
+undone is found and done by the next merge, so no batch numbers are kept.
 """
 
 from __future__ import annotations
@@ -19,46 +21,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civicpanel.sources.feeds import fetch_features, latest_fetch, page_status
-from civicpanel.sources.sinks import PartitionedVersions
+from civicpanel.sources.feeds import fetch_features, latest_fetch, page_rows, page_status_from_rows
+from civicpanel.sources.sinks import PartitionedVersions, file_exists
+from civicpanel.streaming.facilities import CurrentReports
 
 PANEL_FEEDS = ("county_cases", "county_confirmed_deaths", "county_probable_deaths", "county_tests",
                "county_positivity")
 
 
 class CountyPanelStore:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType,
-                 build: Callable[[DataFrame], DataFrame]):
-        """``build`` turns parsed features of the chosen fetches into panel rows."""
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, reports: CurrentReports,
+                 build: Callable[[DataFrame, DataFrame], DataFrame]):
+        """``build`` turns parsed features of the chosen fetches and facility reports into panel rows."""
         self.spark = spark
-        self.root = root
-        self.pages_path = f"{root}/pages"
+        self.pages_path, self.log_path = f"{root}/pages", f"{root}/page_log"
         self.table = PartitionedVersions(spark, f"{root}/panel", "state", schema)
+        self.reports = reports
         self.build = build
 
-    def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        manifest = self.table.manifest()
-        meta = manifest["meta"]
-        if batch_id in meta.get("batches", []):
-            return False
-        batch.where(F.col("feed").isin(list(PANEL_FEEDS))).write.mode("append").parquet(
-            f"{self.pages_path}/batch={batch_id}")
-        pages = self.spark.read.parquet(self.pages_path).drop("batch")
-        status = page_status(pages)
+    def merge_pages(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        """Merge landed pages; pages merged before are skipped."""
+        new = batch.where(F.col("feed").isin(list(PANEL_FEEDS)))
+        if file_exists(self.spark, self.log_path):
+            seen = self.spark.read.parquet(self.log_path).select("fetch_id", "page_no").distinct()
+            new = new.join(seen, ["fetch_id", "page_no"], "left_anti").select(*batch.columns)
+        new = new.persist()
+        new.write.mode("append").parquet(self.pages_path)  # before the log, so that logged pages are always there
+        page_rows(new).write.mode("append").parquet(self.log_path)
+        new.unpersist()
+        self._rebuild(set())
+
+    def merge_facilities(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        """Merge facility rows and rebuild the states that they or the reports they replace belong to."""
+        touched = batch.select("hospital_pk").distinct()
+        before = self.reports.read().join(touched, "hospital_pk", "left_semi").select("state")
+        states = {r.state for r in batch.select("state").unionByName(before).distinct().collect()}
+        self.reports.merge(batch)
+        self._rebuild(states)
+
+    def _rebuild(self, states: set[str]) -> None:
+        """Replace the rows of ``states`` and of all states whose latest fetches changed."""
+        if not file_exists(self.spark, self.log_path):
+            return
+        status = page_status_from_rows(self.spark.read.parquet(self.log_path))
         latest = latest_fetch(status).select("state", "feed", "fetch_id")
-        chosen = {f"{r.state}|{r.feed}": r.fetch_id for r in latest.collect()}
-        before = meta.get("fetches", {})
-        changed = sorted({k.split("|")[0] for k in set(chosen) | set(before) if chosen.get(k) != before.get(k)})
-        if changed:
-            pick = latest.where(F.col("state").isin(changed)).select("fetch_id")
-            chosen_pages = status.join(pick, "fetch_id", "left_semi").select("fetch_id", "page_no", "ordinal_offset")
-            rows = self.build(fetch_features(pages, chosen_pages))
-            self.table.commit(rows.where(F.col("state").isin(changed)), changed,
-                              {"batches": meta.get("batches", []) + [batch_id], "fetches": chosen})
-        else:
-            self.table.commit(self.spark.createDataFrame([], self.table.schema), [],
-                              {"batches": meta.get("batches", []) + [batch_id], "fetches": chosen})
-        return True
+        chosen = {f"{r.state}|{r.feed}": r.fetch_id for r in latest.collect()}  # one row per state and feed
+        merged = self.table.manifest()["meta"].get("fetches", {})
+        known = {k.split("|")[0] for k in chosen}
+        changed = sorted({k.split("|")[0] for k in {*chosen, *merged} if chosen.get(k) != merged.get(k)} | (states & known))
+        if not changed:
+            return
+        picked = latest.where(F.col("state").isin(changed)).select("fetch_id")
+        pages = status.join(picked, "fetch_id", "left_semi").select("fetch_id", "page_no", "ordinal_offset")
+        stored = self.spark.read.parquet(self.pages_path).where(F.col("state").isin(changed))
+        rows = self.build(fetch_features(stored, pages), self.reports.read().where(F.col("state").isin(changed)))
+        self.table.commit(rows.where(F.col("state").isin(changed)), changed, {"fetches": chosen})
 
     def read(self) -> DataFrame:
         return self.table.read()
