@@ -191,12 +191,13 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     same = ["n_shingles", "high", "low"]
     valid = signed.where("n_shingles > 0 and doc_id is not null")
     copies = materialize(valid.groupBy(*same).agg(F.min("doc_id").alias("item")), "equal-sets")
-    sets = valid.join(copies.select("item"), F.col("doc_id") == F.col("item"), "left_semi").withColumnRenamed("doc_id", "item")
+    sketches = valid.select(F.col("doc_id").alias("item"), "sketch").join(copies.select("item"), "item", "left_semi")
     length, least = sketch_size(percent)
-    sampled = meetings.shared_signatures(sets.select("item", F.explode("sketch").alias("signature")))
+    sampled = meetings.shared_signatures(sketches.select("item", F.explode("sketch").alias("signature")))
     likely = sampled.groupBy("item").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= least).select("item") \
         .unionByName(copies.where(F.col("n_shingles") < length).select("item")).distinct()
-    shared = meetings.shared_signatures(sets.join(likely, "item").select("item", F.explode("signatures").alias("signature")))
+    parts = signed.join(likely, F.col("doc_id") == F.col("item")).select("item", F.explode("signatures").alias("signature"))
+    shared = meetings.shared_signatures(parts)
     homes = meetings.homes(shared, copies.select("item", F.col("n_shingles").alias("size")), TASK_SHINGLES)
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
