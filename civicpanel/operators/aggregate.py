@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def group_sum_zero(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Sum measures per group skipping missing values; an all-missing group gives 0."""
-    return df.groupBy(*keys).agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in cols])
-
-
 def dominant_by_weight(df: DataFrame, key: Sequence[str], weight: Column, tiebreak: str,
                        cols: Sequence[str]) -> DataFrame:
     """Arg-max per key: the row with the greatest weight, missing weights last,
@@ -31,5 +26,5 @@ def filter_latest(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFram
     """
     latest = df.groupBy(*keys).agg(F.max(col).alias(col))
     if keys:
-        return df.join(latest, [*keys, col], "left_semi")
-    return df.join(F.broadcast(latest), [col], "left_semi")
+        return df.join(latest, [*keys, col], "left_semi").select(*df.columns)
+    return df.join(F.broadcast(latest), [col], "left_semi").select(*df.columns)

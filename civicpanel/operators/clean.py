@@ -1,32 +1,11 @@
-"""Row filters and fills."""
+"""Row conditions for cleaning."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def fill_zero(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in cols})
-
-
-def drop_nulls(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    return df.na.drop(subset=list(cols) if cols else None)
-
-
-def exclude_pattern(df: DataFrame, col: str, regex: str) -> DataFrame:
-    return df.where(~F.col(col).rlike(regex))
-
-
-def paired_present(a: str, b: str):
+def paired_present(a: str, b: str) -> Column:
     """True when both or neither of a capacity/occupied pair is missing."""
     return F.col(a).isNull() == F.col(b).isNull()
-
-
-def filter_paired_nulls(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    cond = F.lit(True)
-    for a, b in pairs:
-        cond = cond & paired_present(a, b)
-    return df.where(cond)

@@ -1,10 +1,4 @@
-"""Join operators for panels and dimensions.
-
-Dimension joins carry no broadcast hint: the planner broadcasts a side whose
-estimated or, under adaptive execution, measured size is below
-``spark.sql.autoBroadcastJoinThreshold`` and falls back to a shuffle join
-otherwise, so a dimension that grows never blows up executor memory.
-"""
+"""Joins of series, and filters by a dimension's name."""
 
 from __future__ import annotations
 
@@ -14,28 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_dimension(df: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner join that adds dimension columns and drops unmatched keys."""
-    return df.join(dim, list(on), "inner")
-
-
-def lookup_left(df: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left join that adds dimension columns and keeps unmatched rows."""
-    return df.join(dim, list(on), "left")
-
-
-def join_null_safe(a: DataFrame, b: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on keys where missing values match each other (``<=>``)."""
-    cond = None
-    for k in on:
-        c = a[k].eqNullSafe(b[k])
-        cond = c if cond is None else cond & c
-    joined = a.join(b, cond, how)
-    keep = [a[k] for k in on] + [a[c] for c in a.columns if c not in on] + \
-        [b[c] for c in b.columns if c not in on]
-    return joined.select(*keep)
-
-
 def join_series_full(series: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
     """Align series on the union of their keys (the key columns are merged)."""
     out = series[0]
@@ -51,4 +23,4 @@ def filter_by_lookup(df: DataFrame, names: DataFrame, name_col: str, name: str,
     An unknown name yields an empty result rather than an error.
     """
     chosen = names.where(F.col(name_col) == F.lit(name)).select(*key).distinct()
-    return df.join(chosen, list(key), "left_semi")
+    return df.join(chosen, list(key), "left_semi").select(*df.columns)

@@ -1,42 +1,12 @@
-"""Wide/long reshaping, weekly-to-daily spreading and grid completion."""
+"""Spreading weekly rows over days."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def unpivot(df: DataFrame, ids: Sequence[str], name: str, value: str,
-            columns: Sequence[str] | None = None) -> DataFrame:
-    """Wide to long, keeping missing cells (DataFrame.unpivot keeps NULLs)."""
-    columns = [c for c in (columns or df.columns) if c not in ids]
-    return df.unpivot(list(ids), columns, name, value)
-
-
-def pivot_wide(df: DataFrame, ids: Sequence[str], names: str, values: str,
-               known: Sequence[str]) -> DataFrame:
-    """Long to wide over a known list of names; absent cells are NULL.
-
-    Cells hold one value each, so ``max`` only picks it. The list of names is
-    given so Spark plans a single aggregation without a distinct pass.
-    """
-    return df.groupBy(*ids).pivot(names, list(known)).agg(F.max(values))
-
-
 def upsample_weekly(df: DataFrame, week_col: str, date_col: str = "date", days: int = 7) -> DataFrame:
     """Repeat each weekly row for week start + 0 .. days-1; values are copied."""
     seq = F.sequence(F.col(week_col), F.date_add(F.col(week_col), days - 1))
     return df.withColumn(date_col, F.explode(seq))
-
-
-def complete_grid(df: DataFrame, keys: DataFrame, periods: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Every key gets a row for every observed period; absent cells are NULL.
-
-    ``keys`` and ``periods`` are small (dimension rows and distinct periods of
-    a partition key); their product is joined to the measures on ``on``.
-    """
-    grid = keys.join(periods, [c for c in keys.columns if c in periods.columns], "inner") \
-        if set(keys.columns) & set(periods.columns) else keys.crossJoin(periods)
-    return grid.join(df, list(on), "left")

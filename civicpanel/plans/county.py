@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from civicpanel.functions.dates import date_from_header
 from civicpanel.functions.numbers import per_capita, to_double, to_long_or_zero
 from civicpanel.functions.text import slugify, split_metric_name
+from civicpanel.operators.aggregate import filter_latest
+from civicpanel.operators.joins import filter_by_lookup
+from civicpanel.operators.rank import top_n_per_group
 from civicpanel.operators.timeseries import (
     date_from_position, difference_clamped, rolling_mean, series_window,
 )
@@ -144,9 +147,7 @@ def county_panel(cases: DataFrame, deaths: DataFrame, tests: DataFrame, positivi
 
 def county_drilldown(panel: DataFrame, codes: DataFrame, state: str, name: str) -> DataFrame:
     """Panel rows of the county whose display name is exactly ``name`` in ``state``."""
-    chosen = codes.where((F.col("state") == F.lit(state)) & (F.col("display_name") == F.lit(name))
-                         & F.col("fips").isNotNull()).select("state", "fips").distinct()
-    return panel.join(chosen, ["state", "fips"], "left_semi").select(*COUNTY_PANEL_COLUMNS)
+    return filter_by_lookup(panel, coded_counties(codes).where(F.col("state") == state), "display_name", name, ["state", "fips"])
 
 
 def county_names(codes: DataFrame) -> DataFrame:
@@ -154,15 +155,9 @@ def county_names(codes: DataFrame) -> DataFrame:
     return coded_counties(codes).select("display_name", "county", "fips", "state")
 
 
-def latest_date_rows(df: DataFrame, date_col: str = "date", keys=("state",)) -> DataFrame:
-    """Rows on each state's greatest date (the maxima are one row per state)."""
-    latest = df.groupBy(*keys).agg(F.max(date_col).alias(date_col))
-    return df.join(latest, [*keys, date_col], "left_semi")
-
-
 def cumulative_snapshot(cases: DataFrame, deaths: DataFrame, tests: DataFrame) -> DataFrame:
     """Latest cumulative cases, deaths and tests per county."""
-    latest = latest_date_rows(cases).select("state", "fips", "county", "date", "cases")
+    latest = filter_latest(cases, "date", ["state"]).select("state", "fips", "county", "date", "cases")
     d = deaths.select("state", "county", "date", "deaths")
     snap = latest.join(d, ["state", "county", "date"], "left")
     dates = latest.select("state", "county", F.col("date").alias("as_of"))
@@ -216,9 +211,8 @@ def level_trend(cases: DataFrame, threshold: float = 10.0, tolerance: float = 0.
 
 def top_counties_per_capita(cases: DataFrame, n: int = 5) -> DataFrame:
     """Each state's n counties with the highest smoothed rate on its latest date."""
-    latest = latest_date_rows(cases).where(F.col("new_cases_100k_avg").isNotNull())
-    w = Window.partitionBy("state").orderBy(F.desc("new_cases_100k_avg"), F.asc("fips"))
-    ranked = latest.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    latest = filter_latest(cases, "date", ["state"]).where(F.col("new_cases_100k_avg").isNotNull())
+    ranked = top_n_per_group(latest, ["state"], [F.desc("new_cases_100k_avg"), F.asc("fips")], n)
     return ranked.select("state", F.col("rank").cast("int"), "date", "fips", "county",
                          "new_cases_100k_avg")
 
@@ -228,7 +222,7 @@ def map_layer(cases: DataFrame, codes: DataFrame) -> DataFrame:
     from civicpanel.functions.labels import one_in_n
     from civicpanel.functions.text import format_count
 
-    latest = latest_date_rows(cases).select("state", "fips", "cases", "population")
+    latest = filter_latest(cases, "date", ["state"]).select("state", "fips", "cases", "population")
     counties = coded_counties(codes).select("state", "fips", F.col("display_name").alias("name"))
     df = counties.join(latest, ["state", "fips"], "left")
     df = df.withColumn("cases_per_100k", per_capita("cases", "population"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civicpanel.functions.numbers import per_capita, to_long, to_long_or_zero
 from civicpanel.functions.text import age_label, recode
+from civicpanel.operators.aggregate import filter_latest
 from civicpanel.operators.timeseries import date_from_position
 from civicpanel.plans.county import feed
 from civicpanel.sources.feeds import FEED_DAY0, day_row_cells
@@ -43,9 +44,7 @@ def age_daily(features: DataFrame) -> DataFrame:
 
 def _latest_known(daily: DataFrame, unknown_pattern: str) -> DataFrame:
     """Rows on each state's latest shared date, then without the unknown bucket."""
-    latest = daily.groupBy("state").agg(F.max("date").alias("date"))
-    df = daily.join(latest, ["state", "date"], "left_semi")
-    return df.where(~F.col("grp").contains(unknown_pattern))
+    return filter_latest(daily, "date", ["state"]).where(~F.col("grp").contains(unknown_pattern))
 
 
 def age_summary(features: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from civicpanel.functions.dates import parse_week
 from civicpanel.functions.numbers import SUPPRESSED, per_capita, safe_ratio, sentinel_to_null
+from civicpanel.operators.aggregate import filter_latest
 from civicpanel.operators.clean import paired_present
+from civicpanel.operators.rank import top_n_per_group
 from civicpanel.operators.reshape import upsample_weekly
 
 MEASURES = [
@@ -125,8 +127,7 @@ def hospital_weekly(dedup_of_state: DataFrame, codes: DataFrame, state: str) ->
 
 def hospital_latest(weekly: DataFrame) -> DataFrame:
     """Rows at the greatest collection_week of the whole weekly table."""
-    latest = weekly.agg(F.max("collection_week").alias("collection_week"))
-    return weekly.join(F.broadcast(latest), "collection_week", "left_semi").select(*weekly.columns)
+    return filter_latest(weekly, "collection_week")
 
 
 def hospital_daily(weekly: DataFrame) -> DataFrame:
@@ -226,8 +227,7 @@ def reporting_gap_runs(facilities: DataFrame) -> DataFrame:
 def county_occupancy_rank(weekly_all: DataFrame, n: int = 3) -> DataFrame:
     """Counties with the fullest ICUs per state and week; ties share a rank."""
     df = weekly_all.where(F.col("icu_percent_occupied").isNotNull())
-    w = Window.partitionBy("state", "collection_week").orderBy(F.desc("icu_percent_occupied"))
-    df = df.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= n)
+    df = top_n_per_group(df, ["state", "collection_week"], [F.desc("icu_percent_occupied")], n, ties=True)
     return df.select("state", "collection_week", "fips", "county", F.col("rank").cast("int"),
                      "icu_percent_occupied")
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from civicpanel.functions.numbers import NUMERIC_PATTERN, per_capita, to_long_or_zero
 from civicpanel.operators.aggregate import dominant_by_weight
+from civicpanel.operators.joins import filter_by_lookup
+from civicpanel.operators.rank import top_n_per_group
 from civicpanel.operators.timeseries import (
     date_from_position, difference_clamped, rolling_mean, series_window,
 )
-from civicpanel.plans.county import feed, window_sums_by_date
+from civicpanel.plans.county import coded_counties, feed, window_sums_by_date
 from civicpanel.sources.feeds import FEED_DAY0, entity_row_cells
 
 ZIP_PANEL_COLUMNS = ["state", "date", "zip", "cases", "new_cases", "population", "cases_per_100k",
@@ -74,9 +76,7 @@ def zip_panel(features: DataFrame, zip_population: DataFrame, crosswalk_all: Dat
 
 def zip_drilldown(panel: DataFrame, codes: DataFrame, state: str, name: str) -> DataFrame:
     """ZIP panel rows of the ZIPs assigned to the county named exactly ``name``."""
-    chosen = codes.where((F.col("state") == F.lit(state)) & (F.col("display_name") == F.lit(name))
-                         & F.col("fips").isNotNull()).select("state", "fips").distinct()
-    return panel.join(chosen, ["state", "fips"], "left_semi").select(*ZIP_PANEL_COLUMNS)
+    return filter_by_lookup(panel, coded_counties(codes).where(F.col("state") == state), "display_name", name, ["state", "fips"])
 
 
 def zip_smoothed(panel: DataFrame) -> DataFrame:
@@ -98,8 +98,7 @@ def zip_hotspots(recent: DataFrame, zip_population: DataFrame, n: int = 3) -> Da
     df = recent.join(zip_population.select("zip", "population"), "zip", "inner")
     df = df.where(F.col("fips").isNotNull() & F.col("last14").isNotNull() & (F.col("population") != 0))
     df = df.withColumn("rate", per_capita("last14", "population"))
-    w = Window.partitionBy("state", "fips").orderBy(F.desc("rate"), F.asc("zip"))
-    df = df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    df = top_n_per_group(df, ["state", "fips"], [F.desc("rate"), F.asc("zip")], n)
     return df.select("state", "fips", F.col("rank").cast("int"), "zip", "last14", "rate")
 
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import functions as F
 
-from civicpanel.operators.clean import fill_zero
 from civicpanel.operators.timeseries import (
     difference, difference_clamped, rolling_mean, running_total, series_window,
 )
@@ -49,7 +48,7 @@ def test_running_total_stops_at_first_missing(spark):
 
 
 def test_zero_fill_then_clamp(spark):
-    df = fill_zero(series(spark, [100, None, 110]), ["v"])
+    df = series(spark, [100, None, 110]).fillna(0, ["v"])
     assert run(df, difference_clamped("v", w())) == [None, 0, 110]
 
 
