@@ -5,10 +5,12 @@ divided by its words. The whole part of that number gives copies outright;
 the rest is a probability, and the cube method turns the probabilities of
 all documents into 0 or 1. It keeps moving three undecided documents along
 the one direction that changes neither their expected words nor their
-expected number, until one of them is decided. Each block of a source does so
-on its own; the two documents that it leaves undecided go on to the next
-level, until two are left in the whole source. These land where the source's
-words come nearest to the expected total.
+expected number, until one of them is decided. Large documents go first; what rounding
+the last two of them adds to the words or takes away is made up for by the
+chances of the smaller ones. Each block of a source does so on its own; the
+two small documents that it leaves undecided go on to the next level, until two
+are left in the whole source. These land where the source's words come
+nearest to the expected total.
 
 Documents that share source and doc_id are decided together. Texts that are
 null or without words have size 0 and never count towards a target. The
@@ -88,6 +90,28 @@ def fly(sizes: list[int], chances: list[float], draw: random.Random) -> list[flo
     return chances
 
 
+def settle(sizes: list[int], chances: list[float], draw: random.Random) -> list[float]:
+    """Decide all units but two at most; ``sizes`` must fall, and the last two are small.
+
+    Flights tend to leave the largest units open. So a few of the largest fly
+    first, then as many again and so on. What is left open of each group is
+    drawn, and the difference in size is spread over all units that remain.
+    """
+    chances, begin = list(chances), 0
+    while (end := begin + max(4, begin)) < len(sizes):
+        flown, owed = fly(sizes[begin:end], chances[begin:end], draw), 0.0
+        for i, chance in enumerate(flown):
+            if 0 < chance < 1:
+                flown[i] = float(draw.random() < chance)
+                owed += (chance - flown[i]) * sizes[begin + i]
+        chances[begin:end], begin = flown, end
+        rest = sum(sizes[i] for i in range(begin, len(sizes)) if 0 < chances[i] < 1)
+        if rest:
+            chances[begin:] = [min(1.0, max(0.0, p + owed / rest)) if 0 < p < 1 else p for p in chances[begin:]]
+    chances[begin:] = fly(sizes[begin:], chances[begin:], draw)
+    return chances
+
+
 def land(sizes: list[int], chances: list[float]) -> list[float]:
     """Decide the last undecided units so that the chosen sizes come nearest to their expected total."""
     rest = [u for u, p in enumerate(chances) if 0 < p < 1]
@@ -104,11 +128,11 @@ def _level(units: DataFrame, level: int, seed: int) -> DataFrame:
     """One flight in each (source, block); a source of one block lands."""
 
     def decide(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("size", "descending"), ("doc_id", "ascending")])  # small documents land last
+        rows = rows.sort_by([("size", "descending"), ("doc_id", "ascending")])
         source, block, blocks = (rows.column(c)[0].as_py() for c in ("source", "block", "blocks"))
         draw = random.Random(zlib.crc32(repr((seed, level, source, block)).encode()))
         sizes = rows.column("size").to_pylist()
-        chances = fly(sizes, rows.column("chance").to_pylist(), draw)
+        chances = settle(sizes, rows.column("chance").to_pylist(), draw)
         decided = pa.array(land(sizes, chances) if blocks == 1 else chances, pa.float64())
         return rows.set_column(rows.column_names.index("chance"), "chance", decided)
 

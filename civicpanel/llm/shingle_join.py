@@ -77,17 +77,6 @@ def sketch_size(percent: int) -> tuple[int, int]:
     return size, size // 4
 
 
-def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges begin..end-1, one range after the other."""
-    lengths = ends - begins
-    return np.arange(lengths.sum()) + np.repeat(begins - (np.cumsum(lengths) - lengths), lengths)
-
-
-def _lists(hashes: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    """An array of lists of the given lengths."""
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), hashes.view(np.int64))
-
-
 def part_signatures(shingles: np.ndarray, starts: np.ndarray, bands: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(set, signature) for every part of every set; parts[i] is the number of parts of set i.
 
@@ -104,24 +93,25 @@ def part_signatures(shingles: np.ndarray, starts: np.ndarray, bands: np.ndarray,
     return owner[~skipped], mix(sums + mix(name))[~skipped]
 
 
-def shingle_signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, high, low, sketch, signatures); high and low identify the set."""
-    bands, (length, _) = SizeBands(percent), sketch_size(percent)
+def _lists(hashes: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """An array of lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), hashes.view(np.int64))
+
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges begin..end-1, one range after the other."""
+    lengths = ends - begins
+    return np.arange(lengths.sum()) + np.repeat(begins - (np.cumsum(lengths) - lengths), lengths)
+
+
+def set_sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(doc_id, n_shingles, high, low, sketch); high and low identify the set."""
+    length, _ = sketch_size(percent)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             shingles, starts = shingle_sets(batch.column("text"), width)
-            sizes, owners, signatures = np.diff(starts), [], []
-            band = bands.of(sizes)
-            for step, chosen in ((0, (band > 0)), (1, bands.reaches_next(sizes) & (sizes > 0))):
-                sets = np.flatnonzero(chosen)
-                inside = np.repeat(chosen, sizes)
-                own = np.concatenate([[0], np.cumsum(sizes[sets])])
-                owner, signature = part_signatures(shingles[inside], own, band[sets] + step, bands.parts[band[sets] + step])
-                owners.append(sets[owner])
-                signatures.append(signature)
-            owner, signature = np.concatenate(owners), np.concatenate(signatures)
-            signature = signature[np.argsort(owner, kind="stable")]
+            sizes = np.diff(starts)
             digests = np.zeros((2, len(sizes)), np.uint64)
             for digest, salt in zip(digests, (1, 2)):
                 np.add.at(digest, np.repeat(np.arange(len(sizes)), sizes), mix(shingles + np.uint64(salt)))
@@ -129,11 +119,34 @@ def shingle_signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
             yield pa.record_batch([
                 batch.column("doc_id"), pa.array(sizes), pa.array(digests[0].view(np.int64)),
                 pa.array(digests[1].view(np.int64)), _lists(shingles[_ranges(starts[:-1], starts[:-1] + held)], held),
-                _lists(signature, np.bincount(owner, minlength=len(sizes))),
-            ], ["doc_id", "n_shingles", "high", "low", "sketch", "signatures"])
+            ], ["doc_id", "n_shingles", "high", "low", "sketch"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        sign, "doc_id bigint, n_shingles bigint, high bigint, low bigint, sketch array<bigint>, signatures array<bigint>")
+        sketch, "doc_id bigint, n_shingles bigint, high bigint, low bigint, sketch array<bigint>")
+
+
+def set_signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(item, shingles, signatures) of the texts in ``texts`` (item, text)."""
+    bands = SizeBands(percent)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            shingles, starts = shingle_sets(batch.column("text"), width)
+            sizes, owners, signatures = np.diff(starts), [], []
+            band = bands.of(sizes)
+            for step, chosen in ((0, (band > 0)), (1, bands.reaches_next(sizes) & (sizes > 0))):
+                sets = np.flatnonzero(chosen)
+                own = np.concatenate([[0], np.cumsum(sizes[sets])])
+                owner, signature = part_signatures(shingles[np.repeat(chosen, sizes)], own, band[sets] + step,
+                                                   bands.parts[band[sets] + step])
+                owners.append(sets[owner])
+                signatures.append(signature)
+            owner = np.concatenate(owners)
+            signature = np.concatenate(signatures)[np.argsort(owner, kind="stable")]
+            yield pa.record_batch([batch.column("item"), _lists(shingles, sizes),
+                                   _lists(signature, np.bincount(owner, minlength=len(sizes)))], ["item", "shingles", "signatures"])
+
+    return texts.mapInArrow(sign, "item bigint, shingles array<bigint>, signatures array<bigint>")
 
 
 def linked_labels(ids: np.ndarray, shingles: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
@@ -187,24 +200,21 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     ``docs`` needs doc_id and text; further columns are ignored.
     component_id is the smallest doc_id that links lead to, the document's own included.
     """
-    signed = materialize(shingle_signatures(docs, width, percent), "signatures")
+    sketched = materialize(set_sketches(docs, width, percent), "sketches")
     same = ["n_shingles", "high", "low"]
-    valid = signed.where("n_shingles > 0 and doc_id is not null")
+    valid = sketched.where("n_shingles > 0 and doc_id is not null")
     copies = materialize(valid.groupBy(*same).agg(F.min("doc_id").alias("item")), "equal-sets")
-    sketches = valid.select(F.col("doc_id").alias("item"), "sketch").join(copies.select("item"), "item", "left_semi")
     length, least = sketch_size(percent)
-    sampled = meetings.shared_signatures(sketches.select("item", F.explode("sketch").alias("signature")))
+    sampled = meetings.shared_signatures(valid.select(F.col("doc_id").alias("item"), "sketch").join(
+        copies.select("item"), "item", "left_semi").select("item", F.explode("sketch").alias("signature")))
     likely = sampled.groupBy("item").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= least).select("item") \
         .unionByName(copies.where(F.col("n_shingles") < length).select("item")).distinct()
-    parts = signed.join(likely, F.col("doc_id") == F.col("item")).select("item", F.explode("signatures").alias("signature"))
-    shared = meetings.shared_signatures(parts)
+    # Likely documents grow with the corpus, so their ids aren't broadcast even where they would still fit.
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("item"), "text").join(likely.hint("merge"), "item")
+    sets = materialize(set_signatures(texts, width, percent), "likely-sets")
+    shared = meetings.shared_signatures(sets.select("item", F.explode("signatures").alias("signature")))
     homes = meetings.homes(shared, copies.select("item", F.col("n_shingles").alias("size")), TASK_SHINGLES)
 
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            shingles, starts = shingle_sets(batch.column("text"), width)
-            yield pa.record_batch([batch.column("item"), _lists(shingles, np.diff(starts))], ["item", "shingles"])
-
     def link(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
         ids, held = rows.column("item").to_numpy(), rows.column("shingles").combine_chunks()
@@ -214,14 +224,12 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         moved = labels != ids
         return pa.table({"item": ids[moved], "label": labels[moved]})
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("item"), "text").join(homes.select("item"), "item")
-    shingles = materialize(texts.mapInArrow(shingled, "item bigint, shingles array<bigint>"), "shingles")
-    links = shingles.join(meetings.tasks(shared, homes, TASK_SHINGLES), "item").groupBy("home", "chunk", "block") \
-        .applyInArrow(link, "item bigint, label bigint")
+    links = sets.select("item", "shingles").join(meetings.tasks(shared, homes, TASK_SHINGLES), "item") \
+        .groupBy("home", "chunk", "block").applyInArrow(link, "item bigint, label bigint")
     found = connected_components(links)
     of_set = copies.join(found, F.col("item") == F.col("node"), "left").select(
         *same, F.coalesce("component", "item").alias("component"))
-    return signed.join(of_set, same, "left").select(
+    return sketched.join(of_set, same, "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
@@ -231,5 +239,6 @@ def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
 
     Rows without a doc_id stay, and so do all rows of a doc_id that stays.
     """
-    similar = shingle_components(docs, width, percent).where("doc_id > component_id").select("doc_id").distinct()
+    similar = materialize(shingle_components(docs, width, percent).where("doc_id > component_id").select("doc_id").distinct(),
+                          "similar")
     return docs.join(similar, "doc_id", "left_anti").select(*docs.columns)
