@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 TEXT_BYTES = 2_000_000
 
@@ -18,14 +18,11 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
     work on texts whatever the row count of Spark's batches.
     """
     for batch in batches:
-        sizes = batch.column(column).cast(pa.large_string()).fill_null("")
-        sizes = np.diff(np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset:sizes.offset + len(sizes) + 1]) \
-            if len(sizes) else np.zeros(0, np.int64)
         begin, held = 0, 0
-        for row, size in enumerate(sizes.tolist()):
+        for row, size in enumerate(pc.binary_length(batch.column(column)).fill_null(0).to_pylist()):
             if held and held + size > most_bytes:
                 yield batch.slice(begin, row - begin)
                 begin, held = row, 0
             held += size
-        if begin < len(sizes):
+        if begin < len(batch):
             yield batch.slice(begin)

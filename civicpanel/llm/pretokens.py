@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable, Iterable
 
 _TWO_SPACES = re.compile(r"\s\s")
-MOST_REMEMBERED = 500_000
+MOST_REMEMBERED = 800_000
 LONGEST_REMEMBERED = 100
 
 

@@ -23,6 +23,7 @@ doc_id order over the files of a folder:
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -121,7 +122,8 @@ class LibraryTokenizer:
             self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
             self.tokenizer.encode_special_tokens = True
         for encoding in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-            yield np.array(encoding.ids, "<u4").tobytes()
+            ids = encoding.ids
+            yield struct.pack(f"<{len(ids)}I", *ids)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
@@ -159,19 +161,25 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # over one row per file
     shards = files.groupBy("shard").agg(F.sum("n_ids").alias("ids")).select(
         "shard", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("shard_start"))
-    return files.join(shards, "shard").withColumn("start", F.col("shard_start") + F.col("start_in_shard"))
+    return files.join(F.broadcast(shards), "shard").withColumn("start", F.col("shard_start") + F.col("start_in_shard"))
 
 
 def stored_checksums(stored: DataFrame) -> DataFrame:
     """Decode stored documents: doc_id, start, n_tokens and the CRC-32 of the ids as little-endian 32-bit integers."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [unpack(w, e) for w, e in zip(batch.column("words").to_pylist(), batch.column("escapes").to_pylist())]
+        for batch in small_batches(batches, "words"):
+            sizes, words = batch.column("n_ids").to_numpy(), batch.column("words").to_pylist()
+            escapes = batch.column("escapes")
+            if len(escapes.flatten()):  # their positions count from the start of each document
+                ids = np.concatenate([unpack(w, e) for w, e in zip(words, escapes.to_pylist())])
+            else:
+                ids = unpack(b"".join(words))
+            ids, ends = ids.astype("<u4"), np.cumsum(sizes)
             yield pa.record_batch([
-                batch.column("doc_id"), batch.column("start"), pa.array([len(x) for x in ids], pa.int64()),
-                pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], pa.int64()),
+                batch.column("doc_id"), batch.column("start"), batch.column("n_ids"),
+                pa.array([zlib.crc32(ids[a:b]) for a, b in zip((ends - sizes).tolist(), ends.tolist())], pa.int64()),
             ], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return stored.select("doc_id", "start", "words", "escapes").mapInArrow(
+    return stored.select("doc_id", "start", "n_ids", "words", "escapes").mapInArrow(
         decode, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
