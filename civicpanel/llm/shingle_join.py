@@ -69,12 +69,12 @@ class SizeBands:
 def sketch_size(percent: int) -> tuple[int, int]:
     """Length of a sketch, and how many of its hashes a similar set's sketch must hold.
 
-    At least a quarter must; fewer than that agree by chance in one of 10^9 similar pairs.
+    At least a third must; fewer than that agree by chance in one of 10^9 similar pairs.
     """
-    p, size = percent / 100, 4
-    while sum(math.comb(size, k) * p**k * (1 - p) ** (size - k) for k in range(size // 4)) > 1e-9:
-        size += 4
-    return size, size // 4
+    p, size = percent / 100, 3
+    while sum(math.comb(size, k) * p**k * (1 - p) ** (size - k) for k in range(size // 3)) > 1e-9:
+        size += 3
+    return size, size // 3
 
 
 def part_signatures(shingles: np.ndarray, starts: np.ndarray, bands: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -209,7 +209,7 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         copies.select("item"), "item", "left_semi").select("item", F.explode("sketch").alias("signature")))
     likely = sampled.groupBy("item").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= least).select("item") \
         .unionByName(copies.where(F.col("n_shingles") < length).select("item")).distinct()
-    # Likely documents grow with the corpus, so their ids aren't broadcast even where they would still fit.
+    # Likely documents and tasks grow with the corpus, so they aren't broadcast even where they would still fit.
     texts = docs.select(F.col("doc_id").cast("bigint").alias("item"), "text").join(likely.hint("merge"), "item")
     sets = materialize(set_signatures(texts, width, percent), "likely-sets")
     shared = meetings.shared_signatures(sets.select("item", F.explode("signatures").alias("signature")))
@@ -224,7 +224,7 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         moved = labels != ids
         return pa.table({"item": ids[moved], "label": labels[moved]})
 
-    links = sets.select("item", "shingles").join(meetings.tasks(shared, homes, TASK_SHINGLES), "item") \
+    links = sets.select("item", "shingles").join(meetings.tasks(shared, homes, TASK_SHINGLES).hint("merge"), "item") \
         .groupBy("home", "chunk", "block").applyInArrow(link, "item bigint, label bigint")
     found = connected_components(links)
     of_set = copies.join(found, F.col("item") == F.col("node"), "left").select(
