@@ -2,9 +2,9 @@
 
 Each item has one home, the signature that most others share with it. Homes
 connected by signatures become one if they are small enough together. Larger
-ones stay apart, and homes too large for a task are dealt over chunks; two
-chunks that have a signature in common meet in the later one: the items of
-the other visit it, and many visitors are dealt over blocks. So any two items
+ones stay apart, and homes too large for a task are dealt over chunks. Two
+items of different chunks that share a signature meet in the later chunk: the
+item of the other visits it, and many visitors are dealt over blocks. So any two items
 with a common signature stand in the same task once, as two owners or as an
 owner and a visitor, however many signatures they share.
 """
@@ -41,12 +41,10 @@ def homes(shared: DataFrame, sizes: DataFrame, most: int) -> DataFrame:
 
 def tasks(shared: DataFrame, homes: DataFrame, most: int) -> DataFrame:
     """(item, home, chunk, block, visits): the items of every task, a task being one (home, chunk, block)."""
-    places = shared.join(homes, "item").select("signature", "home", "chunk").distinct()
-    others = places.select("signature", F.col("home").alias("to_home"), F.col("chunk").alias("to_chunk"))
-    meetings = places.join(others, "signature").where(F.struct("home", "chunk") < F.struct("to_home", "to_chunk")) \
-        .drop("signature").distinct()
-    visitors = homes.join(meetings, ["home", "chunk"]) \
-        .select("item", "size", F.col("to_home").alias("home"), F.col("to_chunk").alias("chunk"))
+    sent = shared.select("signature", "item").join(homes, "item")
+    places = sent.select("signature", F.col("home").alias("to_home"), F.col("chunk").alias("to_chunk")).distinct()
+    visitors = sent.join(places, "signature").where(F.struct("home", "chunk") < F.struct("to_home", "to_chunk")) \
+        .select("item", "size", F.col("to_home").alias("home"), F.col("to_chunk").alias("chunk")).distinct()
     blocks = visitors.groupBy("home", "chunk").agg(F.ceil(F.sum("size") / most).alias("blocks"))
     visitors = visitors.join(blocks, ["home", "chunk"]).select(
         "item", "home", "chunk", F.pmod(F.xxhash64("item"), "blocks").alias("block"), F.lit(True).alias("visits"))
