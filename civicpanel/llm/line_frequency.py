@@ -5,13 +5,16 @@ over half its words lie in three-word runs that it repeats.
 
 Lines that a host puts into many unlike documents are boilerplate: licences,
 menus, notices. Lines are normalised (lower case, digits as 0, single
-spaces), hashed and counted over the host's documents. Copies of one document
-must not make its own lines look like boilerplate, so each line also carries
-a sketch of its surroundings, the smallest hash of a word in the document's
-other lines, which copies and near copies share. A line is removed if it
-stands in at least ``most_documents`` different surroundings and these are at
-least half as many as its documents. A document that keeps less than
-``least_left`` of its words is rejected.
+spaces), hashed and counted over the host's documents. Copies and near copies
+of one document must not make its own lines look like boilerplate, so they
+count as about one document. They are told by what a document holds besides
+its frequent lines: a sample of the three-word runs there is looked up in the
+host's other documents. A near copy's changed lines still share runs with the
+other copies, and a page's own text under a common menu does not. A document
+whose runs stand in n documents counts as 1/n, and all documents that hold
+hardly anything but frequent lines count as one. A line is removed if it
+stands in at least ``most_documents`` documents counted in this way. A
+document that keeps less than ``least_left`` of its words is rejected.
 
 Null texts count as texts without words; a null host is a host of its own.
 Repeated rows are judged alike. Everything runs as built-in Spark expressions.
@@ -28,6 +31,9 @@ from civicpanel.session import materialize
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 WINDOW = 3
+LINE_RUNS = 5
+OWN_RUNS = 32
+LEAST_OWN_RUNS = 4
 SYMBOLS = r"[#*$%&|<>]"
 
 
@@ -63,20 +69,24 @@ def lines_with_words(text: Column) -> Column:
 
 
 def document_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
-    """One row per row of ``docs``: doc_id, host, digest of the text, the base numbers, and its lines (key, words, around)."""
+    """One row per row of ``docs``: doc_id, host, digest of the text, the base numbers, and its lines (key, words, runs)."""
 
-    def around(lows: Column, low: Column) -> Column:
-        return let(F.sort_array(lows), lambda x: F.when(F.get(x, F.lit(0)) == low, F.get(x, F.lit(1))).otherwise(F.get(x, F.lit(0))))
+    def sampled_runs(hashes: Column, i: Column) -> Column:
+        """The smallest hashes of the runs that begin in line i; the last ones end in the next line."""
+        reach = F.concat(F.get(hashes, i), F.slice(F.coalesce(F.get(hashes, i + 1), F.array().cast("array<bigint>")), 1, WINDOW - 1))
+        return let(reach, lambda h: F.when(F.size(h) >= WINDOW, F.slice(F.sort_array(F.array_distinct(F.transform(
+            F.sequence(F.lit(0), F.size(h) - WINDOW), lambda k: F.xxhash64(*[F.get(h, k + j) for j in range(WINDOW)])))), 1, LINE_RUNS))
+                   .otherwise(F.array().cast("array<bigint>")))
 
     def numbers(lines: Column, split: Column, hashes: Column) -> Column:
-        return let(F.transform(hashes, F.array_min), lambda lows: F.struct(
+        return F.struct(
             total(F.transform(split, lambda w: F.size(w).cast("bigint"))).alias("n_words"),
             F.length(F.array_join(F.flatten(split), "")).cast("bigint").alias("word_chars"),
             repeated_words(F.flatten(hashes)).alias("n_repeat_words"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
             F.transform(lines, lambda line, i: F.struct(
                 line_key(line).alias("key"), F.size(F.get(split, i)).alias("words"),
-                around(lows, F.get(lows, i)).alias("around"))).alias("lines")))
+                sampled_runs(hashes, i).alias("runs"))).alias("lines"))
 
     text = F.coalesce("text", F.lit(""))
     found = let(lines_with_words(text), lambda lines: let(F.transform(lines, words), lambda split: let(
@@ -86,13 +96,44 @@ def document_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
         .select("doc_id", "host", "digest", "n_symbols", "found.*")
 
 
-def boilerplate_lines(statistics: DataFrame, most_documents: int) -> DataFrame:
-    """(host, key) of the lines that too many unlike documents of a host hold."""
-    held = F.array_distinct(F.transform("lines", lambda x: F.struct(x["key"].alias("key"), x["around"].alias("around"))))
-    return statistics.select("host", F.explode(held).alias("line")) \
-        .groupBy("host", "line.key", "line.around").agg(F.count(F.lit(1)).alias("documents")) \
-        .groupBy("host", "key").agg(F.count(F.lit(1)).alias("surroundings"), F.sum("documents").alias("documents")) \
-        .where((F.col("surroundings") >= most_documents) & (2 * F.col("surroundings") >= F.col("documents"))).select("host", "key")
+def frequent_lines(statistics: DataFrame, most_documents: int) -> DataFrame:
+    """(place, row, key, words) of the lines that many of a host's documents hold, alike or not; place is host and line."""
+    # Frequent lines and their documents grow with the input, so here and below they aren't broadcast even where they would fit.
+    keys = F.array_distinct(F.transform("lines", lambda x: x["key"]))
+    often = statistics.select("host", F.explode(keys).alias("key")).groupBy(F.xxhash64("host", "key").alias("place")) \
+        .agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= most_documents).select("place")
+    return statistics.select("row", "host", F.explode("lines").alias("line")) \
+        .select(F.xxhash64("host", "line.key").alias("place"), "row", "line.key", "line.words").join(often.hint("merge"), "place")
+
+
+def document_weights(statistics: DataFrame, frequent: DataFrame) -> DataFrame:
+    """(row, weight) of the documents with text besides their frequent lines: 1/n if n documents share that text.
+
+    An eighth of the sampled runs may be common expressions, so n is the
+    largest number of documents for a run after leaving out that many.
+    """
+    def runs(lines: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(lines, lambda x: x["runs"])))
+
+    common = frequent.groupBy("row").agg(F.collect_set("key").alias("common"))
+    own = F.slice(F.sort_array(runs(F.filter("lines", lambda x: ~F.array_contains("common", x["key"])))), 1, OWN_RUNS)
+    others = F.array_except(runs(F.filter("lines", lambda x: F.array_contains("common", x["key"]))), F.col("own"))
+    held = statistics.select("row", "host", "lines").join(common.hint("merge"), "row").withColumn("own", own).select("row", "host", F.explode(F.concat(
+        F.transform("own", lambda x: F.struct(x.alias("run"), F.lit(True).alias("own"))),
+        F.transform(others, lambda x: F.struct(x.alias("run"), F.lit(False).alias("own"))))).alias("at")) \
+        .select("row", F.xxhash64("host", "at.run").alias("run"), "at.own")
+    shared = held.groupBy("run").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
+    n = F.size("found")
+    return held.where("own").select("row", "run").join(shared.hint("merge"), "run", "left") \
+        .groupBy("row").agg(F.sort_array(F.collect_list(F.coalesce("documents", F.lit(1)))).alias("found")) \
+        .where(n >= LEAST_OWN_RUNS).select("row", (1 / F.get("found", n - 1 - F.floor(n / 8).cast("int"))).alias("weight"))
+
+
+def boilerplate_lines(statistics: DataFrame, frequent: DataFrame, most_documents: int) -> DataFrame:
+    """The places of the frequent lines that enough unlike documents hold."""
+    unlike = F.coalesce(F.sum("weight"), F.lit(0.0)) + F.max(F.col("weight").isNull().cast("int"))
+    return frequent.select("row", "place").distinct().join(document_weights(statistics, frequent), "row", "left") \
+        .groupBy("place").agg(F.round(unlike, 6).alias("unlike")).where(F.col("unlike") >= most_documents).select("place")
 
 
 def judge_documents(docs: DataFrame, host: str = "source", most_documents: int = 20, least_left: float = 0.3) -> DataFrame:
@@ -102,9 +143,8 @@ def judge_documents(docs: DataFrame, host: str = "source", most_documents: int =
     columns are ignored. removed_lines holds the keys of removed lines.
     """
     statistics = materialize(document_statistics(docs, host).withColumn("row", F.monotonically_increasing_id()), "line-statistics")
-    common = boilerplate_lines(statistics, most_documents).select(F.col("host").alias("of"), F.col("key").alias("removed"))
-    held = statistics.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.*")
-    removed = held.join(common, F.col("host").eqNullSafe(F.col("of")) & (F.col("key") == F.col("removed"))) \
+    frequent = materialize(frequent_lines(statistics, most_documents), "frequent-lines")
+    removed = frequent.join(boilerplate_lines(statistics, frequent, most_documents), "place") \
         .groupBy("row").agg(F.sum("words").alias("removed_words"), F.collect_set("key").alias("removed_lines"))
     n = F.col("n_words")
     judged = statistics.join(removed, "row", "left").withColumns({

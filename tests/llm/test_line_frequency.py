@@ -72,6 +72,23 @@ def test_cleaned_documents_lose_the_common_lines(spark, corpus):
     assert sorted(rows, key=str) == sorted(expected, key=str)
 
 
+def test_menus_of_several_lines_on_a_large_host(spark):
+    """Made-up pages of few different words: a menu of six lines in 3000 pages, and 1000 near copies of one page."""
+    draw = random.Random(5)
+    known = [prose(draw, 1) for _ in range(400)]
+    text = lambda n: " ".join(draw.choice(known) for _ in range(n))
+    menu = [text(12) for _ in range(6)]
+    rows = [(i, "\n".join([*menu[:3], text(30), text(30), *menu[3:]]), "site", None) for i in range(3000)]
+    page = [text(30) for _ in range(8)]
+    for i in range(1000):
+        lines = [line.split() for line in page]
+        for _ in range(6):
+            draw.choice(lines)[draw.randrange(30)] = prose(draw, 1)
+        rows.append((5000 + i, "\n".join(map(" ".join, lines)), "site", None))
+    removed = {r.doc_id: r.removed_words for r in judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert removed == {i: 72 if i < 3000 else 0 for i, *_ in rows}
+
+
 def test_empty_table(spark):
     assert clean_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
