@@ -24,6 +24,7 @@ from civicpanel.llm import (
     toxicity,
     url_filter,
     vector_dedup,
+    whitening,
 )
 from civicpanel.session import work_path
 from civicpanel.sources.tables import Tables
@@ -104,6 +105,11 @@ def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_dedup.similar_vectors(Tables(spark, data_dir).embeddings)
 
 
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding, with the fit's measures."""
+    return whitening.whiten(Tables(spark, data_dir).embeddings, components=4)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document: doc_id, held_out, score and predicted (1 from a score of 0.3).
 

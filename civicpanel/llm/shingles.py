@@ -20,10 +20,11 @@ _CASELESS = BYTE_CODES.copy()
 _CASELESS[65:91] = _CASELESS[97:123]
 
 
-def word_hashes(texts: pa.Array, between: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, between: np.ndarray = _SPACE, codes: np.ndarray = _CASELESS) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in order, and the n + 1 offsets of the texts' words.
 
-    ``between`` tells for each byte value whether it separates words; the space must.
+    ``between`` tells for each byte value whether it separates words; the space
+    must. Bytes of equal ``codes`` count as equal.
     """
     data, offsets = text_buffer(texts)
     # A space is put between texts so that no word runs from one into the next.
@@ -31,7 +32,7 @@ def word_hashes(texts: pa.Array, between: np.ndarray = _SPACE) -> tuple[np.ndarr
     offsets = offsets + np.clip(np.arange(len(offsets)), 0, max(0, len(offsets) - 2))
     edges = np.flatnonzero(np.diff(np.concatenate([[True], between[spaced], [True]]).astype(np.int8)))
     begins, ends = edges[::2], edges[1::2]
-    return span_hashes(spaced, begins, ends, _CASELESS), np.searchsorted(begins, offsets)
+    return span_hashes(spaced, begins, ends, codes), np.searchsorted(begins, offsets)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
