@@ -21,8 +21,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from civicpanel.llm.hashing import mix
 from civicpanel.llm.shingles import word_hashes
@@ -30,7 +32,6 @@ from civicpanel.llm.shingles import word_hashes
 SAMPLES = 128
 TEXTS_AT_ONCE = 4_000_000
 _DIGITS = 4
-_SAMPLES_AT_ONCE = 16
 
 
 def gamma_quantiles(n: int) -> np.ndarray:
@@ -48,17 +49,17 @@ _GAMMA = gamma_quantiles(1 << 16).astype(np.float32)
 _LOG_GAMMA = np.log(_GAMMA)
 
 
-def sampled_pairs(words: np.ndarray, weights: np.ndarray, samples: np.ndarray) -> np.ndarray:
-    """For each weighted word and sample, the value (upper 32 bits, in order) and a hash of the pair (lower 32)."""
-    drawn = mix(words[:, None] + mix(samples + np.uint64(1)))
+def sampled_pairs(words: np.ndarray, log_weights: np.ndarray, sample: int) -> np.ndarray:
+    """For each weighted word, the value of its pair (upper 32 bits, in order) and the pair's hash (lower 32)."""
+    drawn = mix(words + np.uint64(sample * 0xD6E8FEB86659FD93 % 2**64))
     r = _GAMMA[drawn & np.uint64(0xFFFF)]
-    b = ((drawn >> np.uint64(32)).astype(np.float32) * np.float32(2**-32))
-    level = np.floor(np.log(weights).astype(np.float32)[:, None] / r + b)
+    b = (drawn >> np.uint64(32)).astype(np.float32) * np.float32(2**-32)
+    level = np.floor(log_weights / r + b)
     value = _LOG_GAMMA[drawn >> np.uint64(16) & np.uint64(0xFFFF)] - r * (level - b + 1)
-    bits = np.ascontiguousarray(value).view(np.uint32)
-    ordered = np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31)).astype(np.uint64)  # floats in the order of whole numbers
+    bits = value.view(np.int32)
+    ordered = (bits ^ (bits >> 31 & 0x7FFFFFFF)).astype(np.int64)  # whole numbers in the order of the values
     pair = (drawn + level.astype(np.int64).view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    return (ordered << np.uint64(32)) | (pair >> np.uint64(32))
+    return ordered << 32 | (pair >> np.uint64(32)).view(np.int64)
 
 
 def fingerprints_of(texts: pa.Array, samples: int = SAMPLES) -> list[str]:
@@ -73,11 +74,10 @@ def fingerprints_of(texts: pa.Array, samples: int = SAMPLES) -> list[str]:
     # Texts share most of their weighted words, so each is sampled once.
     _, one, term = np.unique(mix(words + mix(weights)), return_index=True, return_inverse=True)
     filled, begins = np.unique(text, return_index=True)
+    words, log_weights = words[one], np.log(weights[one]).astype(np.float32)
     picked = np.zeros((len(texts), samples), ">u2")
-    for at in range(0, samples, _SAMPLES_AT_ONCE) if len(filled) else ():
-        some = np.arange(at, min(samples, at + _SAMPLES_AT_ONCE), dtype=np.uint64)
-        pairs = sampled_pairs(words[one], weights[one], some)
-        picked[filled, at:at + len(some)] = np.minimum.reduceat(np.take(pairs, term, axis=0), begins, axis=0) >> np.uint64(16) & np.uint64(0xFFFF)
+    for sample in range(samples) if len(filled) else ():
+        picked[filled, sample] = np.minimum.reduceat(sampled_pairs(words, log_weights, sample)[term], begins) >> 16 & 0xFFFF
     digits, size = picked.tobytes().hex(), samples * _DIGITS
     return [digits[i * size:(i + 1) * size] for i in range(len(texts))]
 
@@ -102,8 +102,10 @@ def fingerprints(*texts: Column) -> Column:
     return sign(*texts)
 
 
-def likeness(one: Column, other: Column, samples: int = SAMPLES) -> Column:
-    """The share of equal samples in two fingerprints."""
-    part = lambda c, i: F.substring(c, i * _DIGITS + 1, F.lit(_DIGITS))
-    equal = F.filter(F.sequence(F.lit(0), F.lit(samples - 1)), lambda i: part(one, i) == part(other, i))
-    return F.when(one.isNotNull() & other.isNotNull(), F.size(equal) / samples)
+@F.arrow_udf(DoubleType())
+def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
+    """The share of equal samples in two fingerprints; null if either is."""
+    known = pc.and_(one.is_valid(), other.is_valid())
+    samples = [np.frombuffer("".join(c.filter(known).to_pylist()).encode(), np.uint32) for c in (one, other)]  # one number per sample
+    shares = (samples[0] == samples[1]).reshape(pc.sum(known).as_py() or 0, -1).mean(axis=1) if len(samples[0]) else []
+    return pc.replace_with_mask(pa.nulls(len(one), pa.float64()), known, pa.array(shares, pa.float64()))

@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 from civicpanel.session import materialize
 
 SCALE = 256
-QUADRATURE_POINTS = 8
-MOST_ROUNDS = 50
+QUADRATURE_POINTS = 16
+MOST_ROUNDS = 2000
 NO_VARIANCE = 1e-12
 
 
@@ -102,8 +102,8 @@ def leading_eigenpairs(matrix: np.ndarray, wanted: int) -> tuple[np.ndarray, np.
         values, mixing = np.linalg.eigh(basis.T @ matrix @ basis)
         basis = basis @ mixing
         found = np.flatnonzero((values > low) & (values < high))
-        left_over = matrix @ basis[:, found] - basis[:, found] * values[found]
-        if len(found) == inside and np.abs(left_over).max() <= exact:
+        left_over = np.abs(matrix @ basis[:, found] - basis[:, found] * values[found]).max(initial=0)
+        if len(found) == inside and left_over <= exact:
             break
     else:
         raise ArithmeticError(f"found {len(found)} of {inside} eigenvalues above {low}")
