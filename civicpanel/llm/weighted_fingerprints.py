@@ -11,7 +11,7 @@ of the word. With them a word of weight w has the level
 floor(ln(w) / r + b) and the value ln(c) - r * (level - b + 1), and the pair of
 the smallest value is picked. A fingerprint holds 16 bits of each picked pair
 as hexadecimal text; the share of equal samples estimates the likeness with a
-standard error of at most 0.045.
+standard error of at most 0.05.
 
 Equal texts have equal fingerprints. Null texts count as empty ones, and all
 texts without words are alike.
@@ -21,15 +21,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
+from civicpanel.llm.columns import let
 from civicpanel.llm.hashing import mix
 from civicpanel.llm.shingles import word_hashes
 
-SAMPLES = 128
+SAMPLES = 100
 TEXTS_AT_ONCE = 4_000_000
 _DIGITS = 4
 
@@ -87,11 +86,10 @@ def fingerprints(*texts: Column) -> Column:
 
     @F.arrow_udf("array<string>")
     def sign(*columns: pa.Array) -> pa.Array:
-        columns = [c.fill_null("").cast(pa.large_string()) for c in columns]
         rows, size, out, begin = len(columns[0]), sum(c.nbytes for c in columns), [], 0
         step = max(1, rows * TEXTS_AT_ONCE // max(size, 1))
         while begin < rows:
-            known = pa.concat_arrays([c.slice(begin, step) for c in columns]).dictionary_encode()
+            known = pa.concat_arrays([c.slice(begin, step).fill_null("") for c in columns]).dictionary_encode()
             signed = pa.array(fingerprints_of(known.dictionary)).take(known.indices)
             some = len(signed) // len(columns)
             order = np.arange(len(signed)).reshape(len(columns), some).T.ravel()
@@ -102,10 +100,7 @@ def fingerprints(*texts: Column) -> Column:
     return sign(*texts)
 
 
-@F.arrow_udf(DoubleType())
-def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
+def likeness(one: Column, other: Column) -> Column:
     """The share of equal samples in two fingerprints; null if either is."""
-    known = pc.and_(one.is_valid(), other.is_valid())
-    samples = [np.frombuffer("".join(c.filter(known).to_pylist()).encode(), np.uint32) for c in (one, other)]  # one number per sample
-    shares = (samples[0] == samples[1]).reshape(pc.sum(known).as_py() or 0, -1).mean(axis=1) if len(samples[0]) else []
-    return pc.replace_with_mask(pa.nulls(len(one), pa.float64()), known, pa.array(shares, pa.float64()))
+    parts = lambda c: F.regexp_extract_all(c, F.lit("." * _DIGITS), F.lit(0))
+    return let(F.zip_with(parts(one), parts(other), lambda a, b: a == b), lambda same: F.size(F.filter(same, lambda x: x)) / F.size(same))

@@ -43,5 +43,5 @@ def test_columns_are_signed_alike(spark):
         .select("doc_id", "f", weighted_fingerprints.likeness(F.col("f")[0], F.col("f")[1]).alias("like"))
     got = {r.doc_id: r for r in signed.collect()}
     assert [got[i].like for i in (1, 2, 3, 5)] == [1.0, 1.0, 0.0, 0.0] and got[4].like > 0.9
-    assert got[2].f[0] == got[5].f[0] and all(len(f) == 512 for r in got.values() for f in r.f)
+    assert got[2].f[0] == got[5].f[0] and all(len(f) == 400 for r in got.values() for f in r.f)
     assert signed.where("false").count() == 0
