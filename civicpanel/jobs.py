@@ -7,10 +7,15 @@ builders in ``civicpanel.plans``.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicpanel.plans import anomaly, county, demographics, forecast, hospital, overlap, state
+from civicpanel.plans import (
+    anomaly, as_known, county, demographics, forecast, hospital, names, nowcast, overlap, pages, signals, smooth, state,
+)
 from civicpanel.plans import feeds as feed_reports
 from civicpanel.plans import zip as zips
 from civicpanel.sources import feeds
@@ -22,6 +27,9 @@ from civicpanel.sources.tables import Tables
 HOME_STATE = "QN"
 DRILLDOWN_NAME = "Marrowfield"
 
+# First days of the months for which the panel's past states are kept.
+AUDIT_DAYS = [dt.date(2020 + m // 12, m % 12 + 1, 1) for m in range(7, 14)]
+
 COUNTY_PANEL_FEEDS = ("county_cases", "county_confirmed_deaths", "county_probable_deaths",
                       "county_tests", "county_positivity")
 STATE_FEEDS = ("state_hospitalized", "state_testing", "state_cases", "state_confirmed_deaths",
@@ -132,6 +140,13 @@ def county_tests_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     return county.county_tests_unmatched(_latest(t, "county_tests"), t.county_codes)
 
 
+def county_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which county each unmatched name of the testing feed means, where that is certain."""
+    t = Tables(spark, data_dir)
+    f = _latest_shared(t, "county_tests")
+    return names.county_name_matches(materialize(county.county_tests_unmatched(f, t.county_codes), "unmatched-names"), f, t.county_codes)
+
+
 def county_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return county.county_positivity(_latest(t, "county_positivity"), t.county_codes)
@@ -170,6 +185,45 @@ def county_drilldown(spark: SparkSession, data_dir: str, state: str = HOME_STATE
     return county.county_drilldown(panel, t.county_codes, state, name)
 
 
+def county_page_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes every county's page, in one folder each, and returns the index of pages.
+
+    ``county_page`` reads a page back; a further run replaces all pages at once.
+    """
+    t = Tables(spark, data_dir)
+    f = _latest_shared(t, *COUNTY_PANEL_FEEDS, "zip_cases")
+    tables = {"county_rows": pages.on_pages(build_county_panel(spark, data_dir, f), t.county_codes),
+              "zip_rows": pages.on_pages(build_zip_panel(spark, data_dir, f), t.county_codes)}
+    root = publish_root(spark, data_dir, "county_pages")
+    sinks.publish_tables(spark, tables, root, fmt="parquet", partition_by=pages.PAGE)
+    stored = [sinks.read_published(spark, root, name, df.schema) for name, df in tables.items()]
+    return pages.page_index(t.county_codes, *stored)
+
+
+def county_page(spark: SparkSession, data_dir: str, state: str, county: str) -> tuple[DataFrame, DataFrame]:
+    """The county panel rows and the ZIP panel rows of one published page, named by state and county slug."""
+    root = publish_root(spark, data_dir, "county_pages")
+    rows, areas = (pages.page(sinks.read_published(spark, root, name), state, county) for name in ("county_rows", "zip_rows"))
+    return rows, areas
+
+
+def county_panel_as_known(spark: SparkSession, data_dir: str, days: Sequence[dt.date] = AUDIT_DAYS) -> DataFrame:
+    """The county panel as the pages and reports known before each of ``days`` gave it."""
+    t = Tables(spark, data_dir)
+    return as_known.county_panel_as_known(feeds.select_feeds(t.feed_pages, COUNTY_PANEL_FEEDS), t.facility_weeks, t.county_codes,
+                                          t.county_population, days)
+
+
+def case_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the last 14 days' new cases will come to, by the reporting delays seen in earlier fetches."""
+    t = Tables(spark, data_dir)
+    status, features = _complete(feeds.select_feeds(t.feed_pages, ["county_cases"]))
+    latest = feeds.latest_fetch(status).select("fetch_id", F.lit(True).alias("newest"))
+    fetches = feeds.complete_fetches(status).join(latest, "fetch_id", "left").withColumn("latest", F.col("newest").isNotNull())
+    return nowcast.case_nowcast(materialize(nowcast.reported_changes(features, fetches, t.county_codes, nowcast.RECENT_DAYS),
+                                            "reported-changes"))
+
+
 def county_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the names table and returns it as written."""
     names = county.county_names(Tables(spark, data_dir).county_codes)
@@ -201,6 +255,14 @@ def level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return county.level_trend(_county_cases_once(spark, data_dir))
 
 
+def case_trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signals.case_trend_test(_county_cases_once(spark, data_dir))
+
+
+def county_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signals.county_hotspot_clusters(_county_cases_once(spark, data_dir), Tables(spark, data_dir).zip_overlap)
+
+
 def case_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     _, features = _complete(feeds.select_feeds(t.feed_pages, ["county_cases"]))
@@ -293,6 +355,10 @@ def race_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.drop("grp")
 
 
+def state_age_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demographics.state_age_adjusted(materialize(age_daily(spark, data_dir), "age-daily"), Tables(spark, data_dir).group_population)
+
+
 def age_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     s = demographics.age_summary(_latest_shared(t, *demographics.AGE_FEEDS))
@@ -330,6 +396,12 @@ def build_zip_panel(spark: SparkSession, data_dir: str, features: DataFrame | No
     return zips.zip_panel(f, t.zip_population, zips.zip_crosswalk_all_states(t.zip_overlap, t.county_codes))
 
 
+def zip_cases_shared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ZIP's daily cases shared out to the counties it reaches into, in whole cases."""
+    t = Tables(spark, data_dir)
+    return zips.zip_cases_shared(build_zip_panel(spark, data_dir), t.zip_overlap, t.county_codes)
+
+
 def zip_drilldown(spark: SparkSession, data_dir: str, state: str = HOME_STATE, name: str = DRILLDOWN_NAME) -> DataFrame:
     """ZIP panel rows of the county called exactly ``name``; only its state's pages are read."""
     t = Tables(spark, data_dir)
@@ -410,6 +482,17 @@ def hospital_weekly_all_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hospital_weekly_all(Tables(spark, data_dir))
 
 
+def hospital_daily_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every county's occupancy as a smooth daily line with the weekly means."""
+    return smooth.daily_smooth(materialize(hospital_weekly_all_states(spark, data_dir), "hospital-weekly"))
+
+
+def hospital_weekly_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County-by-week totals with suppressed values taken as 0 and as 4."""
+    t = Tables(spark, data_dir)
+    return hospital.hospital_weekly_bounds(hospital.facility_dedup(t.facility_weeks), t.county_codes)
+
+
 def state_weekly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return hospital.state_weekly_occupancy(hospital_weekly_all_states(spark, data_dir))
 

@@ -68,3 +68,21 @@ def group_rates(summary: DataFrame, groups: DataFrame, dimension: str, label: st
     return df.select("state", label, "population",
                      per_capita(F.col("Confirmed cases"), "population").alias("cases_100k"),
                      per_capita(F.col("Deaths"), "population").alias("deaths_100k"))
+
+
+def state_age_adjusted(daily: DataFrame, groups: DataFrame) -> DataFrame:
+    """Cases and deaths per 100,000 as if every state had the age structure of all states together.
+
+    ``daily`` is age_daily; rates are those of the latest date that all its
+    states cover. A state that lacks a band or its population has no rate.
+    """
+    people = groups.where(F.col("dimension") == "age").select("state", F.col("grp").alias("band"), "population")
+    bands = people.groupBy("band").agg(F.sum("population").alias("people"))
+    n, everyone = bands.agg(F.count(F.lit(1)), F.sum("people")).first()
+    states = daily.select("state").distinct()
+    covered = daily.groupBy("date").agg(F.count_distinct("state").alias("states")).where(F.col("states") == states.count())
+    last = F.lit(covered.agg(F.max("date")).first()[0]).cast("date")
+    rows = daily.where(F.col("date") == last).join(bands, "band").join(people, ["state", "band"]).where("population > 0")
+    adjusted = lambda c: (F.sum(F.col("people") / F.lit(everyone) * F.col(c) / F.col("population")) * 100000.0).alias(f"{c}_100k")
+    rates = rows.groupBy("state").agg(F.count(F.lit(1)).alias("bands"), adjusted("cases"), adjusted("deaths")).where(F.col("bands") == n)
+    return states.where(last.isNotNull()).join(rates, "state", "left").select("state", last.alias("date"), "cases_100k", "deaths_100k")

@@ -9,7 +9,9 @@ weeks seen in that state) before the measures are joined to it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpanel.functions.dates import parse_week
@@ -100,22 +102,73 @@ def _weekly_measures(groups: DataFrame) -> DataFrame:
     )
 
 
+def county_weeks(groups: DataFrame, codes: DataFrame) -> DataFrame:
+    """The rows of ``groups`` (state, fips, collection_week, ...) on the full grid of counties and weeks.
+
+    Every coded county of a state gets a row for every week seen in that
+    state's groups, with NULL measures where it had no group.
+    """
+    weeks = groups.select("state", "collection_week").distinct()
+    counties = codes.where(F.col("fips").isNotNull()).select("state", "county", "fips")
+    return counties.join(weeks, "state", "inner").join(groups, ["state", "fips", "collection_week"], "left")
+
+
 def hospital_weekly_all_states(dedup: DataFrame, codes: DataFrame) -> DataFrame:
     """County-by-week capacity and occupancy for every state.
 
     Per (state, week, fips_code) the four measures are summed over present
-    values (0 when none is present); every coded county of a state gets a row
-    for every week seen among that state's surviving rows, NULL where it had
-    no group.
+    values (0 when none is present).
     """
-    rows = clean_capacity(dedup)
-    groups = rows.groupBy("state", "collection_week", F.col("fips_code").alias("fips")).agg(
+    groups = clean_capacity(dedup).groupBy("state", "collection_week", F.col("fips_code").alias("fips")).agg(
         *[F.coalesce(exact_sum(c), F.lit(0.0)).alias(c) for c in CAPACITY])
-    weeks = rows.select("state", "collection_week").distinct()
-    counties = codes.where(F.col("fips").isNotNull()).select("state", "county", "fips")
-    grid = counties.join(weeks, "state", "inner")
-    df = grid.join(_weekly_measures(groups), ["state", "fips", "collection_week"], "left")
-    return df.select("state", *WEEKLY_COLUMNS)
+    return county_weeks(_weekly_measures(groups), codes).select("state", *WEEKLY_COLUMNS)
+
+
+def hospital_weekly_as_known(facilities: DataFrame, codes: DataFrame, known_on: Callable[[Column, Column], Column],
+                             label: Callable[[Column, Column], Column]) -> DataFrame:
+    """The weekly roll-up as it stood on several days.
+
+    A report holds from its release until that of the facility's next report
+    on the same week. ``known_on`` turns these two times into the array of
+    days on which it counts, and ``label`` names a state as of such a day, as
+    ``codes`` does. Reports that count on the same days are summed up first,
+    so only sums are repeated per day.
+    """
+    report = ["hospital_pk", "collection_week"]
+    rows = with_week(facilities.select(*report, "state", "fips_code", "updated_at", *CAPACITY)).repartition(*report) \
+        .dropDuplicates([*report, "updated_at"])
+    following = F.lead("updated_at").over(Window.partitionBy(*report).orderBy("updated_at"))
+    rows = clean_capacity(rows.withColumn("days", known_on(F.col("updated_at"), following))).where(F.size("days") > 0)
+    sums = rows.groupBy("state", "collection_week", "fips_code", "days").agg(*[F.sum(F.col(c).cast(EXACT)).alias(c) for c in CAPACITY])
+    groups = sums.withColumn("day", F.explode("days")).groupBy(
+        label(F.col("day"), F.col("state")).alias("state"), "collection_week", F.col("fips_code").alias("fips")).agg(
+        *[F.coalesce(F.sum(c).cast("double"), F.lit(0.0)).alias(c) for c in CAPACITY])
+    return county_weeks(_weekly_measures(groups), codes).select("state", *WEEKLY_COLUMNS)
+
+
+def hospital_weekly_bounds(dedup: DataFrame, codes: DataFrame, highest: float = 4.0) -> DataFrame:
+    """Lowest and highest county-by-week capacity and occupancy, where suppressed values may be 0 to ``highest``.
+
+    Only truly missing values make a pair half missing. The lowest share
+    divides the lowest occupied number by the highest capacity, and vice versa.
+    """
+    hidden = lambda c: F.coalesce(F.col(c) == SUPPRESSED, F.lit(False))
+    ends = {"low": 0.0, "high": highest}
+    sums = [F.coalesce(exact_sum(F.when(hidden(c), F.lit(value)).otherwise(F.col(c))), F.lit(0.0)).alias(f"{c}_{end}")
+            for c in CAPACITY for end, value in ends.items()]
+    groups = dedup.where(paired_present(*INPATIENT) & paired_present(*ICU)) \
+        .groupBy("state", "collection_week", F.col("fips_code").alias("fips")) \
+        .agg(F.sum(sum(hidden(c).cast("bigint") for c in CAPACITY)).alias("suppressed"), *sums)
+
+    def measures(pair: tuple[str, str], name: str) -> list[Column]:
+        beds, occupied = pair
+        return [*[F.col(f"{beds}_{e}").alias(f"{name}_beds_{e}") for e in ends],
+                *[F.col(f"{occupied}_{e}").alias(f"{name}_beds_occupied_{e}") for e in ends],
+                safe_ratio(f"{occupied}_low", f"{beds}_high").alias(f"{name}_percent_occupied_low"),
+                safe_ratio(f"{occupied}_high", f"{beds}_low").alias(f"{name}_percent_occupied_high")]
+
+    return county_weeks(groups, codes).select("state", "county", "fips", "collection_week", "suppressed",
+                                              *measures(INPATIENT, "inpatient"), *measures(ICU, "icu"))
 
 
 def hospital_weekly(dedup_of_state: DataFrame, codes: DataFrame, state: str) -> DataFrame:

@@ -74,6 +74,36 @@ def zip_panel(features: DataFrame, zip_population: DataFrame, crosswalk_all: Dat
     return df.join(crosswalk_all, ["state", "zip"], "left").select(*ZIP_PANEL_COLUMNS)
 
 
+def zip_cases_shared(panel: DataFrame, overlap: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each ZIP's daily cases dealt out in whole numbers to all counties of its state that it reaches into.
+
+    Counties get their share by weight rounded down, and the cases left over
+    go one each to those that lost most by this (ties: the lowest code).
+    Weights are decimals and shares are compared by their exact remainders.
+    The counties of a ZIP are few, so they travel as one array per ZIP and no
+    rows are compared.
+    """
+    ratio, whole = overlap_ratio("tot_ratio"), "decimal(38,0)"
+    weight = F.when(ratio > 0, (F.col("tot_ratio").try_cast("decimal(38,18)") * F.lit(10**18).cast("decimal(19,0)")).cast(whole))
+    rows = overlap.select("zip", F.col("county_fips").alias("fips"), F.coalesce(weight, F.lit(0).cast(whole)).alias("weight")) \
+        .join(coded_counties(codes).select("state", "fips", "county"), "fips")
+    shares = rows.groupBy("state", "zip").agg(F.array_sort(F.collect_set(F.struct("fips", "county", "weight"))).alias("counties")) \
+        .withColumn("total", F.aggregate("counties", F.lit(0).cast(whole), lambda n, c: (n + c["weight"]).cast(whole)))
+    only = F.transform("counties", lambda c, i: c.withField("weight", F.when(i == 0, 1).otherwise(0).cast(whole)))
+    shares = shares.withColumns({"counties": F.when(F.col("total") > 0, F.col("counties")).otherwise(only),
+                                 "total": F.greatest("total", F.lit(1).cast(whole))})
+    quota = lambda c: (F.col("cases").cast("decimal(19,0)") * c["weight"]).cast(whole)
+    left = lambda c: F.pmod(quota(c), F.col("total"))
+    parts = F.array_sort(F.transform("counties", lambda c: F.struct(
+        (-left(c)).alias("order"), c["fips"].alias("fips"), c["county"].alias("county"),
+        ((quota(c) - left(c)) / F.col("total")).cast("bigint").alias("cases"))))
+    spare = F.col("cases") - F.aggregate("parts", F.lit(0).cast("bigint"), lambda n, c: n + c["cases"])
+    return panel.select("state", "date", "zip", "cases").join(shares, ["state", "zip"], "left").withColumn("parts", parts) \
+        .withColumn("spare", spare).select("state", "date", "zip", "cases", F.posexplode_outer("parts").alias("place", "part"), "spare") \
+        .select("state", "date", "zip", "part.fips", "part.county", F.when(F.col("part").isNull(), F.col("cases")).otherwise(
+            F.col("part.cases") + (F.col("place") < F.col("spare")).cast("bigint")).alias("cases"))
+
+
 def zip_drilldown(panel: DataFrame, codes: DataFrame, state: str, name: str) -> DataFrame:
     """ZIP panel rows of the ZIPs assigned to the county named exactly ``name``."""
     return filter_by_lookup(panel, coded_counties(codes).where(F.col("state") == state), "display_name", name, ["state", "fips"])

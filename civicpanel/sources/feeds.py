@@ -74,11 +74,12 @@ def select_feeds(pages: DataFrame, feeds: Sequence[str] | None) -> DataFrame:
     return pages if not feeds else pages.where(F.col("feed").isin(list(feeds)))
 
 
-def page_rows(pages: DataFrame) -> DataFrame:
+def page_rows(pages: DataFrame, *also: str) -> DataFrame:
     """Per landed row: its page key and validation result (bodies parsed here).
 
-    Columns: fetch_id, page_no, state, feed, fetched_at, status, n_features,
-    is_last. Rows of the same page may repeat; ``page_status`` counts them.
+    Columns: fetch_id, page_no, state, feed, fetched_at, the columns in
+    ``also``, status, n_features, is_last. Rows of the same page may repeat;
+    ``page_status`` counts them.
     """
     pages = spread_small_input(pages)
     parsed = F.from_json(F.col("body"), CHECK_SCHEMA)
@@ -86,7 +87,7 @@ def page_rows(pages: DataFrame) -> DataFrame:
     status = (F.when(F.col("http_status") != 200, F.lit("http_error"))
               .when(~ok, F.lit("bad_json")).otherwise(F.lit("ok")))
     return pages.select(
-        *PAGE_COLUMNS,
+        *PAGE_COLUMNS, *also,
         status.alias("status"),
         F.when(ok, F.size(parsed["features"])).cast("int").alias("n_features"),
         F.when(ok, ~F.coalesce(parsed["exceededTransferLimit"], F.lit(False))).alias("is_last"),
@@ -98,22 +99,23 @@ def page_status(pages: DataFrame) -> DataFrame:
     return page_status_from_rows(page_rows(pages))
 
 
-def page_status_from_rows(rows: DataFrame, partitioned: bool = False) -> DataFrame:
+def page_status_from_rows(rows: DataFrame, partitioned: bool = False, per: Sequence[str] = ()) -> DataFrame:
     """Distinct pages with copies, status and fetch completeness from ``page_rows``.
 
     Columns: fetch_id, page_no, state, feed, fetched_at, copies, status,
     n_features, is_last, fetch_complete, plus the fetch-level fetch_pages,
     fetch_features and the page's ordinal_offset. Only small columns are
     shuffled, once, by fetch_id (page de-duplication and the fetch-level
-    window share that exchange).
+    window share that exchange). Rows that differ in a column of ``per`` are
+    judged apart, and the result has these columns too.
     """
     # Rows equal in (fetch_id, page_no) are copies, so any row stands for all.
     by_fetch = rows if partitioned else rows.repartition("fetch_id")
-    per_page = (by_fetch.groupBy("fetch_id", "page_no")
+    per_page = (by_fetch.groupBy(*per, "fetch_id", "page_no")
                 .agg(F.count(F.lit(1)).alias("copies"),
                      *[F.any_value(c).alias(c) for c in ("state", "feed", "fetched_at", "status",
                                                         "n_features", "is_last")]))
-    f = Window.partitionBy("fetch_id")
+    f = Window.partitionBy(*per, "fetch_id")
     n_pages = F.count(F.lit(1)).over(f)
     max_page = F.max("page_no").over(f)
     complete = ((F.min("page_no").over(f) == 0) & (max_page == n_pages - 1)
@@ -121,7 +123,7 @@ def page_status_from_rows(rows: DataFrame, partitioned: bool = False) -> DataFra
                 & (F.count_if(F.col("is_last") & (F.col("page_no") != max_page)).over(f) == 0)
                 & (F.count_if(F.col("is_last") & (F.col("page_no") == max_page)).over(f) == 1))
     return per_page.select(
-        "fetch_id", "page_no", "state", "feed", "fetched_at", "copies", "status",
+        *per, "fetch_id", "page_no", "state", "feed", "fetched_at", "copies", "status",
         F.col("n_features").cast("int").alias("n_features"), "is_last",
         complete.alias("fetch_complete"),
         n_pages.cast("int").alias("fetch_pages"),
@@ -132,9 +134,9 @@ def page_status_from_rows(rows: DataFrame, partitioned: bool = False) -> DataFra
     )
 
 
-def fetch_summary(status: DataFrame) -> DataFrame:
-    """One row per fetch: state, feed, fetched_at, n_pages, n_features, complete."""
-    return (status.groupBy("fetch_id")
+def fetch_summary(status: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row per fetch (and ``per``): state, feed, fetched_at, n_pages, n_features, complete."""
+    return (status.groupBy(*per, "fetch_id")
             .agg(F.any_value("state").alias("state"), F.any_value("feed").alias("feed"),
                  F.max("fetched_at").alias("fetched_at"),
                  F.any_value("fetch_pages").alias("n_pages"),
@@ -142,17 +144,17 @@ def fetch_summary(status: DataFrame) -> DataFrame:
                  F.bool_and("fetch_complete").alias("complete")))
 
 
-def latest_fetch(status: DataFrame) -> DataFrame:
-    """Newest complete fetch per (state, feed): greatest fetched_at, then fetch_id."""
-    fetches = fetch_summary(status)
+def latest_fetch(status: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Newest complete fetch per (state, feed) and ``per``: greatest fetched_at, then fetch_id."""
+    fetches = fetch_summary(status, per)
     best = F.max_by(F.struct("fetch_id", "fetched_at", "n_pages", "n_features"),
                     F.when(F.col("complete"), F.struct("fetched_at", "fetch_id")))
-    return (fetches.groupBy("state", "feed")
+    return (fetches.groupBy(*per, "state", "feed")
             .agg(best.alias("b"),
                  F.count_if("complete").alias("complete_fetches"),
                  F.count_if(~F.col("complete")).alias("incomplete_fetches"))
             .where(F.col("complete_fetches") > 0)
-            .select("state", "feed", F.col("b.fetch_id").alias("fetch_id"),
+            .select(*per, "state", "feed", F.col("b.fetch_id").alias("fetch_id"),
                     F.col("b.fetched_at").alias("fetched_at"),
                     F.col("b.n_pages").cast("int").alias("n_pages"),
                     F.col("b.n_features").cast("bigint").alias("n_features"),

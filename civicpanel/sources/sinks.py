@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,25 +87,30 @@ def new_version_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, fmt: str = "csv") -> str:
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, fmt: str = "csv",
+                   partition_by: Sequence[str] = ()) -> str:
     """Write a set of named tables as one new version and then commit it.
 
     Each table is computed once, into Parquet files that keep its types and
     texts; with ``fmt`` csv, CSV files are written from these. Returns the
     version id. The commit is the creation of one manifest file
     (``_manifests/<version>.json``) listing the tables and their row counts,
-    counted from the written files.
+    counted from the written files. With ``partition_by`` the typed files lie
+    in one folder per value of these columns, so that readers who ask for one
+    value open no other files.
     """
     version = new_version_id()
     written = {}
     for name, df in tables.items():
         path = f"{root}/{version}/{name}"
         typed = f"{path}.typed" if fmt == "csv" else path
-        df.write.mode("errorifexists").parquet(typed)
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(typed)
         rows = spark.read.parquet(typed)
         if fmt == "csv":
             write_csv(rows, path)
-        written[name] = {"path": path, "typed": typed, "rows": rows.count(), "format": fmt}
+        written[name] = {"path": path, "typed": typed, "rows": rows.count(), "format": fmt, "schema": df.schema.jsonValue()}
     tmp_name = f"{root}/{MANIFESTS}/.{version}.json.tmp"
     _write_text(spark, tmp_name, json.dumps({"version": version, "tables": written}))
     p_tmp, fs = _fs(spark, tmp_name)
@@ -126,12 +132,13 @@ def current_manifest(spark: SparkSession, root: str) -> dict | None:
     return json.loads(_read_text(spark, f"{root}/{MANIFESTS}/{names[-1]}"))
 
 
-def read_published(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
-    """Read table ``name`` of the newest committed version."""
+def read_published(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read table ``name`` of the newest committed version; ``schema`` is the one it was written with, unless given."""
     manifest = current_manifest(spark, root)
     if manifest is None or name not in manifest["tables"]:
         raise FileNotFoundError(f"no published table {name} under {root}")
-    return spark.read.schema(schema).parquet(manifest["tables"][name]["typed"])
+    entry = manifest["tables"][name]
+    return spark.read.schema(schema or StructType.fromJson(entry["schema"])).parquet(entry["typed"])
 
 
 class PartitionedVersions:
