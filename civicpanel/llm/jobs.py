@@ -92,7 +92,7 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repetition and boilerplate of every document, and whether the quality rules keep it."""
-    return line_frequency.judge_documents(Tables(spark, data_dir).documents).drop("digest", "removed_lines")
+    return line_frequency.judge_documents(Tables(spark, data_dir).documents).drop("host", "digest", "removed_lines")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,10 @@ count as about one document. They are told by what a document holds besides
 its frequent lines: a sample of the three-word runs there is looked up in the
 host's other documents. A near copy's changed lines still share runs with the
 other copies, and a page's own text under a common menu does not. A document
-whose runs stand in n documents counts as 1/n, and all documents that hold
-hardly anything but frequent lines count as one. A line is removed if it
+whose runs stand in n documents counts as 1/n. Where the text besides frequent
+lines is too short for such runs, the n documents with the same rest count as
+1/n each, so pages with a few words of their own under a menu all count, and
+all documents without a rest count as one. A line is removed if it
 stands in at least ``most_documents`` documents counted in this way. A
 document that keeps less than ``least_left`` of its words is rejected.
 
@@ -98,69 +100,75 @@ def document_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
 
 def frequent_lines(statistics: DataFrame, most_documents: int) -> DataFrame:
     """(place, row, key, words) of the lines that many of a host's documents hold, alike or not; place is host and line."""
-    # Frequent lines and their documents grow with the input, so here and below they aren't broadcast even where they would fit.
+    # Counts are written before they are joined, here and below: joins of two plain shuffles can split a line that stands
+    # in a large part of all documents. They grow with the input, so they aren't broadcast even where they would fit.
     keys = F.array_distinct(F.transform("lines", lambda x: x["key"]))
-    often = statistics.select("host", F.explode(keys).alias("key")).groupBy(F.xxhash64("host", "key").alias("place")) \
-        .agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= most_documents).select("place")
+    often = materialize(statistics.select("host", F.explode(keys).alias("key")).groupBy(F.xxhash64("host", "key").alias("place"))
+                        .agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= most_documents).select("place"), "line-counts")
     return statistics.select("row", "host", F.explode("lines").alias("line")) \
         .select(F.xxhash64("host", "line.key").alias("place"), "row", "line.key", "line.words").join(often.hint("merge"), "place")
 
 
 def document_weights(statistics: DataFrame, frequent: DataFrame) -> DataFrame:
-    """(row, weight) of the documents with text besides their frequent lines: 1/n if n documents share that text.
+    """(row, weight) of the documents with frequent lines: 1/n if n documents share the text besides these lines.
 
     An eighth of the sampled runs may be common expressions, so n is the
-    largest number of documents for a run after leaving out that many.
+    largest number of documents for a run after leaving out that many. With
+    hardly any runs, the lines of the rest stand for them as a whole.
     """
     def runs(lines: Column) -> Column:
         return F.array_distinct(F.flatten(F.transform(lines, lambda x: x["runs"])))
 
     common = frequent.groupBy("row").agg(F.collect_set("key").alias("common"))
-    own = F.slice(F.sort_array(runs(F.filter("lines", lambda x: ~F.array_contains("common", x["key"])))), 1, OWN_RUNS)
+    rest = F.filter("lines", lambda x: ~F.array_contains("common", x["key"]))
+    own = let(F.slice(F.sort_array(runs(rest)), 1, OWN_RUNS), lambda r: F.when(F.size(r) >= LEAST_OWN_RUNS, r).otherwise(
+        F.array(F.xxhash64(F.lit("rest"), F.transform(rest, lambda x: x["key"])))))
     others = F.array_except(runs(F.filter("lines", lambda x: F.array_contains("common", x["key"]))), F.col("own"))
     held = statistics.select("row", "host", "lines").join(common.hint("merge"), "row").withColumn("own", own).select("row", "host", F.explode(F.concat(
         F.transform("own", lambda x: F.struct(x.alias("run"), F.lit(True).alias("own"))),
         F.transform(others, lambda x: F.struct(x.alias("run"), F.lit(False).alias("own"))))).alias("at")) \
         .select("row", F.xxhash64("host", "at.run").alias("run"), "at.own")
-    shared = held.groupBy("run").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
+    held = materialize(held, "document-runs")
+    shared = materialize(held.groupBy("run").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1"), "run-counts")
     n = F.size("found")
     return held.where("own").select("row", "run").join(shared.hint("merge"), "run", "left") \
         .groupBy("row").agg(F.sort_array(F.collect_list(F.coalesce("documents", F.lit(1)))).alias("found")) \
-        .where(n >= LEAST_OWN_RUNS).select("row", (1 / F.get("found", n - 1 - F.floor(n / 8).cast("int"))).alias("weight"))
+        .select("row", (1 / F.get("found", n - 1 - F.floor(n / 8).cast("int"))).alias("weight"))
 
 
 def boilerplate_lines(statistics: DataFrame, frequent: DataFrame, most_documents: int) -> DataFrame:
     """The places of the frequent lines that enough unlike documents hold."""
-    unlike = F.coalesce(F.sum("weight"), F.lit(0.0)) + F.max(F.col("weight").isNull().cast("int"))
-    return frequent.select("row", "place").distinct().join(document_weights(statistics, frequent), "row", "left") \
-        .groupBy("place").agg(F.round(unlike, 6).alias("unlike")).where(F.col("unlike") >= most_documents).select("place")
+    return materialize(frequent.select("row", "place").distinct().join(document_weights(statistics, frequent), "row")
+                       .groupBy("place").agg(F.round(F.sum("weight"), 6).alias("unlike"))
+                       .where(F.col("unlike") >= most_documents).select("place"), "boilerplate-lines")
 
 
 def judge_documents(docs: DataFrame, host: str = "source", most_documents: int = 20, least_left: float = 0.3) -> DataFrame:
-    """One row per row of ``docs``: doc_id, digest, the base numbers, base_failed, removed_words, removed_lines, kept.
+    """One row per row of ``docs``: doc_id, host, digest, the base numbers, base_failed, removed_words, removed_lines, kept.
 
     ``docs`` needs doc_id, text and the column named by ``host``; further
     columns are ignored. removed_lines holds the keys of removed lines.
     """
     statistics = materialize(document_statistics(docs, host).withColumn("row", F.monotonically_increasing_id()), "line-statistics")
     frequent = materialize(frequent_lines(statistics, most_documents), "frequent-lines")
-    removed = frequent.join(boilerplate_lines(statistics, frequent, most_documents), "place") \
+    removed = frequent.join(boilerplate_lines(statistics, frequent, most_documents).hint("merge"), "place") \
         .groupBy("row").agg(F.sum("words").alias("removed_words"), F.collect_set("key").alias("removed_lines"))
     n = F.col("n_words")
     judged = statistics.join(removed, "row", "left").withColumns({
         "removed_words": F.coalesce("removed_words", F.lit(0).cast("bigint")),
         "base_failed": (n < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * n)})
     kept = ~F.col("base_failed") & (n - F.col("removed_words") >= least_left * n)
-    return judged.select("doc_id", "digest", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return judged.select("doc_id", "host", "digest", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "removed_words", "removed_lines", kept.alias("kept"))
 
 
 def clean_documents(docs: DataFrame, host: str = "source", most_documents: int = 20, least_left: float = 0.3) -> DataFrame:
     """The kept rows of ``docs`` with all columns, their texts without the removed lines."""
     kept = judge_documents(docs, host, most_documents, least_left).where("kept").select(
-        F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"), F.col("removed_lines").alias("__lines")) \
-        .dropDuplicates(["__id", "__digest"])
+        F.col("doc_id").alias("__id"), F.col("host").alias("__host"), F.col("digest").alias("__digest"),
+        F.col("removed_lines").alias("__lines")).dropDuplicates(["__id", "__host", "__digest"])
     left = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("__lines", line_key(x))), "\n")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("__id")) & (F.xxhash64(docs["text"]) == F.col("__digest"))) \
+    same = docs["doc_id"].eqNullSafe(F.col("__id")) & docs[host].eqNullSafe(F.col("__host"))
+    return docs.join(kept, same & (F.xxhash64(docs["text"]) == F.col("__digest"))) \
         .select(*[F.when(F.col("__lines").isNull(), docs["text"]).otherwise(left).alias(c) if c == "text" else docs[c]
                   for c in docs.columns])

@@ -89,6 +89,52 @@ def test_menus_of_several_lines_on_a_large_host(spark):
     assert removed == {i: 72 if i < 3000 else 0 for i, *_ in rows}
 
 
+def plain_verdicts(rows, most_documents=20, least_left=0.3):
+    """Which documents keep enough words, by plain counts over all runs of three words."""
+    runs_of = lambda line: {tuple(line.split()[i:i + 3]) for i in range(len(line.split()) - 2)}
+    kept = {}
+    for host in {r[2] for r in rows}:
+        docs = {i: text.split("\n") for i, text, h, _ in rows if h == host}
+        often = {line for lines in docs.values() for line in lines if sum(line in other for other in docs.values()) >= most_documents}
+        held = {i: set().union(*map(runs_of, lines)) for i, lines in docs.items()}
+        rest = {i: [line for line in lines if line not in often] for i, lines in docs.items()}
+        weight = {}
+        for i in docs:
+            own = set().union(*map(runs_of, rest[i])) if rest[i] else set()
+            counts = sorted(sum(run in other for other in held.values()) for run in own)
+            weight[i] = 1 / (counts[len(counts) - 1 - len(counts) // 8] if len(own) >= 4 else sum(rest[i] == other for other in rest.values()))
+        removed = {line for line in often if round(sum(weight[i] for i in docs if line in docs[i]), 6) >= most_documents}
+        for i, lines in docs.items():
+            words = [len(line.split()) for line in lines]
+            left = sum(n for n, line in zip(words, lines) if line not in removed)
+            kept[i] = sum(words) >= 50 and left >= least_left * sum(words)
+    return kept
+
+
+def test_verdicts_equal_plain_counts(spark):
+    """Made-up hosts: pages with a few words of their own under a menu, menus alone, near copies, and longer pages."""
+    draw = random.Random(11)
+    menu, notice = prose(draw, 60), prose(draw, 55)
+    rows = [(i, f"{menu}\n{prose(draw, 5)}", "shop", None) for i in range(200)]
+    rows += [(1000 + i, f"{menu}\n{notice}", "shop", None) for i in range(60)]
+    rows += [(2000 + i, f"{notice}\n{prose(draw, 4)}", "blog", None) for i in range(19)]
+    rows += [(3000 + i, f"{notice}\n{prose(draw, 70)}", "news", None) for i in range(40)]
+    page = [prose(draw, 20) for _ in range(5)]
+    for i in range(80):
+        lines = [line.split() for line in page]
+        lines[draw.randrange(5)][draw.randrange(20)] = "edited" + prose(draw, 1)
+        rows.append((4000 + i, "\n".join(map(" ".join, lines)), "copies", None))
+    got = {r.doc_id: r.kept for r in judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == plain_verdicts(rows)
+    assert not any(got[i] for i in range(200)) and all(got[i] for i in got if i >= 2000)
+
+
+def test_each_host_judges_its_own_rows(spark, corpus):
+    stub = corpus[30]
+    got = clean_documents(spark.createDataFrame([*corpus, (stub[0], stub[1], "other", "x")], SCHEMA)).where("doc_id = 100").collect()
+    assert [(r.source, r.text) for r in got] == [("other", stub[1])]
+
+
 def test_empty_table(spark):
     assert clean_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
