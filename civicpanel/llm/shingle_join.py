@@ -3,14 +3,16 @@
 The join finds the components of documents whose shingle sets share at least
 ``percent`` of their union. Equal sets are taken as one first.
 
-*Sketches.* A set's smallest shingle hashes are a sample of it. A set whose
-sample hardly occurs in other sets' samples has no similar one and is done;
-``sketch_size`` keeps the chance that this misses a similar set below 10^-9.
+*Sketches.* A set's smallest shingle hashes are a sample of it; small sets are
+taken whole. Similar sets share a good part of their samples: ``sketch_size``
+gives a number that fewer than one in 10^9 similar pairs fall short of.
 
-*Groups.* Sets of similar size are cut into parts by their shingles' hashes,
-one part more than two similar sets can differ in plus a spare, so two such
-sets agree in whole parts. Documents that share a part's signature belong
-together, in tasks whose size is bounded.
+*Rare hashes.* If two samples share at least n hashes and each leaves out its
+n - 1 most frequent ones, they still share one. So documents only meet over
+the rarer hashes of their samples. Passages that many documents hold have
+frequent hashes and bring nothing together, while near copies share all of
+theirs. Documents that share a rare hash belong together, in tasks whose size
+is bounded; the others have no similar document and are done.
 
 *Token-group matrix.* In each task, documents with similar shingles stand in
 small groups, and the matrix holds which shingles occur in which group. A
@@ -43,29 +45,6 @@ GROUP_SIZE = 32
 TASK_SHINGLES = 1_000_000
 
 
-class SizeBands:
-    """Ranges of set sizes, and the number of parts that sets of a range are cut into.
-
-    Two sets of sizes m and n that share ``percent`` of their union differ in
-    at most (m + n)(100 - percent) / (100 + percent) shingles.
-    """
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        uppers = [(100 + percent) // (2 * (100 - percent)) or 1] if percent < 100 else [2**40]
-        while uppers[-1] < 2**40:
-            uppers.append(-(-uppers[-1] * max(150, -(-10_000 // percent)) // 100))
-        self.uppers = np.array(uppers)
-        self.parts = 2 * self.uppers * (100 - percent) // (100 + percent) + 2
-
-    def of(self, sizes: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.uppers, sizes)
-
-    def reaches_next(self, sizes: np.ndarray) -> np.ndarray:
-        """Whether a similar set may be in the next band."""
-        return 100 * sizes // self.percent > self.uppers[self.of(sizes)]
-
-
 def sketch_size(percent: int) -> tuple[int, int]:
     """Length of a sketch, and how many of its hashes a similar set's sketch must hold.
 
@@ -77,22 +56,6 @@ def sketch_size(percent: int) -> tuple[int, int]:
     return size, size // 3
 
 
-def part_signatures(shingles: np.ndarray, starts: np.ndarray, bands: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(set, signature) for every part of every set; parts[i] is the number of parts of set i.
-
-    A set with one empty part leaves that out: the spare part makes up for it.
-    """
-    sizes, first = np.diff(starts), np.cumsum(parts) - parts
-    owner = np.repeat(np.arange(len(parts)), parts)
-    part = np.repeat(first, sizes) + (mix(shingles ^ np.uint64(0x5BD1E995)) % np.repeat(parts, sizes).astype(np.uint64)).astype(np.int64)
-    sums = np.zeros(len(owner), np.uint64)
-    np.add.at(sums, part, mix(shingles))
-    empty = np.bincount(part, minlength=len(owner)) == 0
-    skipped = empty & (np.bincount(owner[empty], minlength=len(parts)) == 1)[owner]
-    name = bands[owner].astype(np.uint64) << np.uint64(32) | (np.arange(len(owner)) - first[owner]).astype(np.uint64)
-    return owner[~skipped], mix(sums + mix(name))[~skipped]
-
-
 def _lists(hashes: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """An array of lists of the given lengths."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), hashes.view(np.int64))
@@ -105,8 +68,12 @@ def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def set_sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, high, low, sketch); high and low identify the set."""
+    """(doc_id, n_shingles, high, low, sketch); high and low identify the set.
+
+    Sets that may be similar to one no longer than a sketch are kept whole.
+    """
     length, _ = sketch_size(percent)
+    whole = -(-100 * length // percent)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -115,7 +82,7 @@ def set_sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
             digests = np.zeros((2, len(sizes)), np.uint64)
             for digest, salt in zip(digests, (1, 2)):
                 np.add.at(digest, np.repeat(np.arange(len(sizes)), sizes), mix(shingles + np.uint64(salt)))
-            held = np.minimum(sizes, length)
+            held = np.where(sizes <= whole, sizes, length)
             yield pa.record_batch([
                 batch.column("doc_id"), pa.array(sizes), pa.array(digests[0].view(np.int64)),
                 pa.array(digests[1].view(np.int64)), _lists(shingles[_ranges(starts[:-1], starts[:-1] + held)], held),
@@ -125,28 +92,26 @@ def set_sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
         sketch, "doc_id bigint, n_shingles bigint, high bigint, low bigint, sketch array<bigint>")
 
 
-def set_signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """(item, shingles, signatures) of the texts in ``texts`` (item, text)."""
-    bands = SizeBands(percent)
+def rare_hashes(sketches: DataFrame, percent: int) -> DataFrame:
+    """(item, signature, held_by): the hashes over which the sets in ``sketches`` (item, n_shingles, sketch) must meet."""
+    length, least = sketch_size(percent)
+    shared = meetings.shared_signatures(sketches.select("item", "n_shingles", F.explode("sketch").alias("signature")))
+    n = F.min("n_shingles")
+    common = F.when(n <= length, F.ceil(n * percent / 100)).otherwise(least)
+    rarest = shared.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("held_by", "signature"))).alias("hashes"), common.alias("common")) \
+        .select("item", F.explode(F.slice("hashes", F.lit(1), F.greatest(F.size("hashes") - F.col("common") + 1, F.lit(0)).cast("int"))).alias("h"))
+    return meetings.shared_signatures(rarest.select("item", "h.signature"))
+
+
+def shingles_of(texts: DataFrame, width: int) -> DataFrame:
+    """(item, shingles) of the texts in ``texts`` (item, text)."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             shingles, starts = shingle_sets(batch.column("text"), width)
-            sizes, owners, signatures = np.diff(starts), [], []
-            band = bands.of(sizes)
-            for step, chosen in ((0, (band > 0)), (1, bands.reaches_next(sizes) & (sizes > 0))):
-                sets = np.flatnonzero(chosen)
-                own = np.concatenate([[0], np.cumsum(sizes[sets])])
-                owner, signature = part_signatures(shingles[np.repeat(chosen, sizes)], own, band[sets] + step,
-                                                   bands.parts[band[sets] + step])
-                owners.append(sets[owner])
-                signatures.append(signature)
-            owner = np.concatenate(owners)
-            signature = np.concatenate(signatures)[np.argsort(owner, kind="stable")]
-            yield pa.record_batch([batch.column("item"), _lists(shingles, sizes),
-                                   _lists(signature, np.bincount(owner, minlength=len(sizes)))], ["item", "shingles", "signatures"])
-
-    return texts.mapInArrow(sign, "item bigint, shingles array<bigint>, signatures array<bigint>")
+            yield pa.record_batch([batch.column("item"), _lists(shingles, np.diff(starts))], ["item", "shingles"])
+
+    return texts.mapInArrow(hashed, "item bigint, shingles array<bigint>")
 
 
 def linked_labels(ids: np.ndarray, shingles: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
@@ -203,17 +168,12 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     sketched = materialize(set_sketches(docs, width, percent), "sketches")
     same = ["n_shingles", "high", "low"]
     valid = sketched.where("n_shingles > 0 and doc_id is not null")
-    copies = materialize(valid.groupBy(*same).agg(F.min("doc_id").alias("item")), "equal-sets")
-    length, least = sketch_size(percent)
-    sampled = meetings.shared_signatures(valid.select(F.col("doc_id").alias("item"), "sketch").join(
-        copies.select("item"), "item", "left_semi").select("item", F.explode("sketch").alias("signature")))
-    likely = sampled.groupBy("item").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= least).select("item") \
-        .unionByName(copies.where(F.col("n_shingles") < length).select("item")).distinct()
-    # Likely documents and tasks grow with the corpus, so they aren't broadcast even where they would still fit.
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("item"), "text").join(likely.hint("merge"), "item")
-    sets = materialize(set_signatures(texts, width, percent), "likely-sets")
-    shared = meetings.shared_signatures(sets.select("item", F.explode("signatures").alias("signature")))
+    copies = materialize(valid.groupBy(*same).agg(F.min("doc_id").alias("item"), F.any_value("sketch").alias("sketch")), "equal-sets")
+    shared = rare_hashes(copies, percent)
     homes = meetings.homes(shared, copies.select("item", F.col("n_shingles").alias("size")), TASK_SHINGLES)
+    # Likely documents and tasks grow with the corpus, so they aren't broadcast even where they would still fit.
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("item"), "text").join(homes.select("item").distinct().hint("merge"), "item")
+    sets = materialize(shingles_of(texts, width), "likely-sets")
 
     def link(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
