@@ -9,8 +9,9 @@ stored rows come from, or if facility rows of it arrive. Its stored partition
 is then replaced: changed rows are replaced, new ones inserted and rows no
 longer produced deleted.
 
-The committed manifest names the merged fetches. Anything that a stop left
-undone is found and done by the next merge, so no batch numbers are kept.
+The committed manifest names the merged fetches and the states whose facility
+reports were about to change. Anything that a stop left undone is found and
+done by the next merge, so no batch numbers are kept.
 """
 
 from __future__ import annotations
@@ -49,26 +50,30 @@ class CountyPanelStore:
         new.write.mode("append").parquet(self.pages_path)  # before the log, so that logged pages are always there
         page_rows(new).write.mode("append").parquet(self.log_path)
         new.unpersist()
-        self._rebuild(set())
+        self._rebuild()
 
     def merge_facilities(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Merge facility rows and rebuild the states that they or the reports they replace belong to."""
         touched = batch.select("hospital_pk").distinct()
         before = self.reports.read().join(touched, "hospital_pk", "left_semi").select("state")
         states = {r.state for r in batch.select("state").unionByName(before).distinct().collect()}
+        # Noted first: once the reports are merged, the state that a facility reported in before can't be told.
+        meta = self.table.manifest()["meta"]
+        self.table.commit(self.read(), [], meta | {"stale": sorted(states.union(meta.get("stale", [])))})
         self.reports.merge(batch)
-        self._rebuild(states)
+        self._rebuild()
 
-    def _rebuild(self, states: set[str]) -> None:
-        """Replace the rows of ``states`` and of all states whose latest fetches changed."""
+    def _rebuild(self) -> None:
+        """Replace the rows of all states whose facility reports or latest fetches changed."""
         if not file_exists(self.spark, self.log_path):
             return
         status = page_status_from_rows(self.spark.read.parquet(self.log_path))
         latest = latest_fetch(status).select("state", "feed", "fetch_id")
         chosen = {f"{r.state}|{r.feed}": r.fetch_id for r in latest.collect()}  # one row per state and feed
-        merged = self.table.manifest()["meta"].get("fetches", {})
+        meta = self.table.manifest()["meta"]
+        merged, stale = meta.get("fetches", {}), set(meta.get("stale", []))
         known = {k.split("|")[0] for k in chosen}
-        changed = sorted({k.split("|")[0] for k in {*chosen, *merged} if chosen.get(k) != merged.get(k)} | (states & known))
+        changed = sorted({k.split("|")[0] for k in {*chosen, *merged} if chosen.get(k) != merged.get(k)} | (stale & known))
         if not changed:
             return
         picked = latest.where(F.col("state").isin(changed)).select("fetch_id")
