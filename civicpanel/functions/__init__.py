@@ -1,7 +1,7 @@
 """Column-level functions: numbers, text, dates and labels (all JVM-side)."""
 
 from civicpanel.functions.numbers import (
-    add_components, numeric_text, per_capita, percent_to_fraction, safe_ratio,
+    numeric_text, per_capita, safe_ratio,
     sentinel_to_null, to_double, to_long, to_long_or_zero,
 )
 from civicpanel.functions.text import (

@@ -50,15 +50,6 @@ def safe_ratio(num, den) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den))
 
 
-def percent_to_fraction(c) -> Column:
-    return _col(c) / F.lit(100.0)
-
-
-def add_components(a, b) -> Column:
-    """a + b with NULL propagating (confirmed + probable)."""
-    return _col(a) + _col(b)
-
-
 def sentinel_to_null(c, value: float = SUPPRESSED) -> Column:
     """Read the suppression sentinel as missing."""
     c = _col(c)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from civicpanel.functions.dates import add_days
@@ -56,11 +56,3 @@ def running_total(c, w: WindowSpec) -> Column:
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     c = _col(c)
     return F.when(F.count(c).over(frame) == F.count(F.lit(1)).over(frame), F.sum(c).over(frame))
-
-
-def with_daily_measures(df: DataFrame, keys: Sequence[str], order: str, cumulative: str,
-                        daily: str, clamp: bool) -> DataFrame:
-    """Add the daily change of a cumulative column (clamped at 0 or not)."""
-    w = series_window(keys, order)
-    change = difference_clamped(cumulative, w) if clamp else difference(cumulative, w)
-    return df.withColumn(daily, change)

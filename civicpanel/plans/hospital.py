@@ -222,24 +222,21 @@ def facility_flags(facilities: DataFrame) -> DataFrame:
 
 
 def facility_check(facilities: DataFrame) -> DataFrame:
-    """Per state, the number of raw rows failing each of the seven checks."""
+    """Per state, the number of raw rows failing each of the seven checks.
+
+    The file is read once: copies of a report are counted together, and the
+    narrow counts that result are compared with the facility's latest release.
+    """
     flags = facility_flags(facilities)
-    row_checks = ["bad_week", "no_fips", "sentinel", "half_missing_inpatient", "half_missing_icu"]
-    counts = flags.groupBy("state").agg(*[F.count_if(c).alias(c) for c in row_checks])
     # Rows equal in (collection_week, hospital_pk, updated_at) are copies.
-    copies = (flags.groupBy("state", "collection_week", "hospital_pk", "updated_at")
-              .agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("state").agg(F.sum(F.col("n") - 1).alias("repeated")))
-    latest = flags.where(F.col("week").isNotNull()).groupBy("hospital_pk", "week") \
-        .agg(F.max("updated_at").alias("latest_at"))
-    superseded = (flags.where(F.col("week").isNotNull()).select("state", "hospital_pk", "week", "updated_at")
-                  .join(latest, ["hospital_pk", "week"], "inner")
-                  .groupBy("state").agg(F.count_if(F.col("updated_at") < F.col("latest_at")).alias("superseded")))
-    wide = counts.join(copies, "state", "left").join(superseded, "state", "left")
-    long = wide.select("state", F.explode(F.array(*[
-        F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("rows"))
-        for c in CHECKS])).alias("c"))
-    return long.select("state", "c.check", "c.rows")
+    reports = flags.groupBy("state", "hospital_pk", "collection_week", "week", "updated_at").agg(
+        F.count(F.lit(1)).alias("copies"), *[F.count_if(c).alias(c) for c in CHECKS[:5]])
+    latest = F.max("updated_at").over(Window.partitionBy("hospital_pk", "week"))
+    old = F.col("week").isNotNull() & (F.col("updated_at") < latest)
+    reports = reports.withColumns({"repeated": F.col("copies") - 1, "superseded": F.when(old, F.col("copies"))})
+    counts = reports.groupBy("state").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in CHECKS])
+    return counts.select("state", F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("rows")) for c in CHECKS])).alias("c")) \
+        .select("state", "c.check", "c.rows")
 
 
 def facility_quarantine(facilities: DataFrame) -> DataFrame:
