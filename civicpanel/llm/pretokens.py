@@ -16,17 +16,27 @@ LONGEST_REMEMBERED = 100
 
 
 def pieces(text: str) -> list[str]:
-    """Cut a text where no token can cross; joined, the pieces are the text."""
+    """Cut a text where no token can cross.
+
+    A piece that follows another stands without the space before it; the
+    first one has a space put before it, so that equal strings are equal pieces.
+    """
     if _TWO_SPACES.search(text) or text.startswith(" ") or text.endswith(" "):
-        return [text]
-    first, *rest = text.split(" ")
-    return [first, *[f" {x}" for x in rest]]
+        return [f" {text}"]
+    cut = text.split(" ")
+    cut[0] = f" {cut[0]}"
+    return cut
+
+
+def piece_text(piece: str) -> str:
+    """The part of the text that a piece stands for."""
+    return piece[1:] if piece.startswith(" ") else f" {piece}"
 
 
 class PieceEncoder:
     """Encodes texts to little-endian 32-bit token ids, remembering recent pieces.
 
-    ``encode_pieces`` gets distinct pieces and returns each one's ids as
+    ``encode_pieces`` gets distinct parts of texts and returns each one's ids as
     bytes. The memory is emptied when it holds ``MOST_REMEMBERED`` pieces and
     skips long ones; this changes the speed, never the ids.
     """
@@ -41,7 +51,7 @@ class PieceEncoder:
         if len(self.known) > MOST_REMEMBERED:
             self.known.clear()
         new = list(set().union(*cut) - self.known.keys())
-        self.known.update(zip(new, self.encode_pieces(new), strict=True))
+        self.known.update(zip(new, self.encode_pieces([piece_text(x) for x in new]), strict=True))
         ids = [b"".join(map(self.known.__getitem__, c)) for c in cut]
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:

@@ -22,7 +22,9 @@ doc_id order over the files of a folder:
 
 from __future__ import annotations
 
+import json
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterator
@@ -33,6 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from civicpanel.llm.batches import small_batches
 from civicpanel.llm.pretokens import PieceEncoder
@@ -110,20 +113,47 @@ def unpack(words: bytes, escapes: np.ndarray | None = None) -> np.ndarray:
 class LibraryTokenizer:
     """A tokenizer file of the tokenizers library, loaded on first use in each process.
 
-    The strings of special tokens in a text count as plain text.
+    The strings of special tokens in a text count as plain text. With the
+    plain byte-level pre-tokenizer, a word and the marks after it are always
+    separate pre-tokens. There the model encodes both directly, and each
+    distinct word once, whatever marks follow it.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer_json, self.tokenizer, self.encoder = tokenizer_json, None, PieceEncoder(self.encode_pieces)
-
-    def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        settings = json.loads(tokenizer_json)
+        before = settings.get("pre_tokenizer") or {}
+        self.by_words = (before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
+                         and not settings.get("normalizer") and all(t["special"] for t in settings.get("added_tokens", [])))
+
+    def load(self) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+        self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
+        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        letters = sorted(ByteLevel.alphabet())  # bytes without a visible character have one beyond the 256th, in order
+        shifted = iter([x for x in letters if ord(x) > 255])
+        self.byte_letters = "".join(chr(b) if chr(b) in letters else next(shifted) for b in range(256))
+
+    def encode_pre_token(self, text: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize(text.encode().decode("latin-1").translate(self.byte_letters))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         if self.tokenizer is None:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-            self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
-            self.tokenizer.encode_special_tokens = True
-        for encoding in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
+            self.load()
+        found: dict[str, bytes] = {"": b""}
+        if self.by_words:
+            words = [x.rstrip(string.punctuation) for x in pieces]
+            split = [(x, w, x[len(w):]) for x, w in zip(pieces, words) if w.removeprefix(" ").isalpha()]
+            for part in {p for _, w, marks in split for p in (w, marks)} - found.keys():
+                found[part] = self.encode_pre_token(part)
+            found |= {x: found[w] + found[marks] for x, w, marks in split}
+        rest = [x for x in pieces if x not in found]
+        for piece, encoding in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             ids = encoding.ids
-            yield struct.pack(f"<{len(ids)}I", *ids)
+            found[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return [found[x] for x in pieces]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:

@@ -49,6 +49,19 @@ def test_files_keep_order_starts_and_ids(spark, tmp_path):
         start += len(ids)
 
 
+def test_words_and_marks_encode_like_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["a ", " ", "", "don't stop. ok", "x.. y) (z", "ab² ª", " ªb, ß. İi", "漢字。 日本, é", "a'", "it's, we'll!' a_ _",
+             "a b, c", "<|endoftext|> a. <|endoftext|>", "５a, Ⅷ.", "ok.)\n\nb, c", "b.\nc. b", "\x00a. \x7f, e\u0301."]
+    with open(path, encoding="utf-8") as file:
+        encoder = token_store.LibraryTokenizer(file.read()).encoder
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    want = [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode(texts) == want
+    assert encoder.encode(texts[::-1]) == want[::-1]
+
+
 def test_empty_table_gives_no_rows(spark, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         token_store.write_token_files(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "ids"),
