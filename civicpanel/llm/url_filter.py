@@ -4,16 +4,21 @@ An Aho-Corasick automaton finds the terms of a vocabulary in the lower-cased
 address. A term counts where neither a letter nor a digit stands next to it.
 One strict term blocks an address; soft terms block it when the weights of
 the distinct ones found reach ``SOFT_LIMIT``. Rules for hosts and paths go
-before the vocabulary.
+before the vocabulary. The default vocabulary is ``url_terms.csv``: words of
+six languages, as addresses spell them.
 
+Each row is judged by itself, so repeated rows get equal verdicts, and of
+rules that fit equally long parts of an address the last one in the list wins.
 An address that is null or has no ``://`` has an empty host and path and no
 rule; a null one is allowed.
 """
 
 from __future__ import annotations
 
+import csv
 import string
 from collections.abc import Iterator
+from importlib.resources import files
 from typing import NamedTuple
 
 import ahocorasick
@@ -21,16 +26,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STRICT_TERMS = (
-    "bestiality", "blowjob", "camgirl", "camgirls", "cumshot", "escorts", "gangbang", "hentai", "hardcore-sex",
-    "milf", "nsfw", "porn", "porno", "pornography", "pornstar", "sexcam", "sexcams", "warez", "xxx",
-)
-SOFT_TERMS = {
-    "adult": 1, "bet": 1, "betting": 2, "bonus": 1, "cams": 1, "casino": 2, "cheap": 1, "crack": 1, "dating": 1,
-    "erotic": 2, "escort": 2, "free": 1, "gambling": 2, "girls": 1, "hot": 1, "keygen": 2, "loan": 1, "loans": 1,
-    "nude": 2, "nudes": 2, "payday": 2, "pills": 1, "poker": 2, "replica": 1, "sex": 2, "sexy": 2, "slots": 2,
-    "teen": 1, "torrent": 1, "viagra": 2, "webcam": 1,
-}
 SOFT_LIMIT = 3
 
 
@@ -63,6 +58,18 @@ def longest_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return found
 
 
+def default_terms() -> tuple[tuple[str, ...], dict[str, int]]:
+    """Strict terms, and soft terms with their weights."""
+    strict, soft = [], {}
+    with (files("civicpanel.llm") / "url_terms.csv").open(encoding="utf-8") as file:
+        for row in csv.DictReader(file):
+            if row["weight"] == "strict":
+                strict += row["terms"].split()
+            else:
+                soft |= dict.fromkeys(row["terms"].split(), int(row["weight"]))
+    return tuple(strict), soft
+
+
 def term_automaton(strict: tuple[str, ...], soft: dict[str, int]) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for term in strict:
@@ -86,13 +93,15 @@ def term_hits(automaton: ahocorasick.Automaton, url: str) -> tuple[int, int, int
     return strict, len(soft), sum(soft.values())
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule], strict: tuple[str, ...] = STRICT_TERMS,
+def judge_urls(pages: DataFrame, rules: list[UrlRule], strict: tuple[str, ...] | None = None,
                soft: dict[str, int] | None = None, soft_limit: int = SOFT_LIMIT) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, strict_hits, soft_hits, soft_weight.
 
-    ``pages`` needs page_id and url; further columns are ignored.
+    ``pages`` needs page_id and url; further columns are ignored. Terms are in
+    lower case; those not given come from the default vocabulary.
     """
-    soft = SOFT_TERMS if soft is None else soft
+    known_strict, known_soft = default_terms()
+    strict, soft = known_strict if strict is None else strict, known_soft if soft is None else soft
 
     @F.pandas_udf("strict_hits int, soft_hits int, soft_weight int")
     def hits(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -1,6 +1,9 @@
+import random
+import re
+
 import pytest
 
-from civicpanel.llm.url_filter import STRICT_TERMS, UrlRule, judge_urls, term_automaton, term_hits
+from civicpanel.llm.url_filter import SOFT_LIMIT, UrlRule, default_terms, judge_urls, term_automaton, term_hits
 
 RULES = [UrlRule("allow", "com", "/"), UrlRule("block", "example.com", "/en/"), UrlRule("allow", "www.example.com", "/en/")]
 
@@ -31,7 +34,39 @@ def test_verdicts(spark):
     ("http://x.org/porn-porn", (2, 0, 0)), ("http://x.org/nude_nude", (0, 1, 2)), ("porn", (1, 0, 0)), ("", (0, 0, 0)),
 ])
 def test_hits_count_between_boundaries(url, hits):
-    assert term_hits(term_automaton(STRICT_TERMS, {"nude": 2}), url) == hits
+    assert term_hits(term_automaton(("porn",), {"nude": 2}), url) == hits
+
+
+def test_hits_equal_a_plain_search_for_each_term():
+    strict, soft = default_terms()
+    automaton, rng = term_automaton(strict, soft), random.Random(3)
+    parts = [*strict, *soft, "shop", "ü", "7", "s", "x"]
+    found = 0
+    for _ in range(500):
+        url = "".join(rng.choice(parts) + rng.choice(["", "-", "/", ".", "_", "%20"]) for _ in range(8))
+        plain = {t: len(re.findall(rf"(?<![^\W_]){t}(?=[\W_]|$)", url)) for t in [*strict, *soft]}
+        hit = [t for t in soft if plain[t]]
+        found += len(hit)
+        assert term_hits(automaton, url) == (sum(plain[t] for t in strict), len(hit), sum(soft[t] for t in hit))
+    assert found > 500
+
+
+def test_no_term_is_listed_twice_and_one_soft_term_never_blocks():
+    strict, soft = default_terms()
+    assert len(set(strict)) == len(strict) and not set(strict) & soft.keys()
+    assert max(soft.values()) < SOFT_LIMIT
+    assert all(t == t.lower() for t in [*strict, *soft])
+
+
+@pytest.mark.parametrize("path, verdict", [  # made-up addresses
+    ("cheap-pills/order", "block"), ("free-bets", "block"), ("casino/win", "block"), ("sportwetten-gratis", "block"),
+    ("sexo/citas", "block"), ("paris-sportifs/gratuit", "block"), ("scommesse/bonus", "block"), ("apostas/bonus", "block"),
+    ("sex-education", "allow"), ("history-of-gambling", "allow"), ("free-software", "allow"), ("essex/adults", "allow"),
+    ("kostenlos/kurse", "allow"), ("credit-union/loans", "allow"), ("rencontres-scientifiques", "allow"),
+])
+def test_addresses_of_each_topic(spark, path, verdict):
+    pages = spark.createDataFrame([(1, f"https://a.example.org/{path}")], "page_id long, url string")
+    assert judge_urls(pages, []).first().verdict == verdict
 
 
 def test_empty_table(spark):
