@@ -62,8 +62,8 @@ def facility_dedup(facilities: DataFrame) -> DataFrame:
     """One current report per (hospital_pk, week): the row with the greatest updated_at.
 
     Rows equal in hospital_pk, week and updated_at are copies, so the latest
-    row of a group is unique up to repeats and ``max_by`` picks it in one
-    partial + final aggregation (no sort of the file).
+    row of a group is unique up to repeats. ``max_by`` picks it in a partial
+    and a final aggregation, which sort because they carry whole rows.
     """
     rows = with_week(facilities)
     others = [c for c in FACILITY_COLUMNS if c not in ("hospital_pk", "collection_week")]
