@@ -9,7 +9,7 @@ weeks seen in that state) before the measures are joined to it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,19 +58,20 @@ def with_week(facilities: DataFrame) -> DataFrame:
         .where(F.col("collection_week").isNotNull())
 
 
-def facility_dedup(facilities: DataFrame) -> DataFrame:
+def facility_dedup(facilities: DataFrame, columns: Sequence[str] = FACILITY_COLUMNS) -> DataFrame:
     """One current report per (hospital_pk, week): the row with the greatest updated_at.
 
     Rows equal in hospital_pk, week and updated_at are copies, so the latest
     row of a group is unique up to repeats. ``max_by`` picks it in a partial
-    and a final aggregation, which sort because they carry whole rows.
+    and a final aggregation, which sort because they carry whole rows; only
+    ``columns`` are carried.
     """
     rows = with_week(facilities)
-    others = [c for c in FACILITY_COLUMNS if c not in ("hospital_pk", "collection_week")]
+    others = [c for c in columns if c not in ("hospital_pk", "collection_week")]
     best = F.max_by(F.struct(*others), F.col("updated_at"))
     return (rows.groupBy("hospital_pk", "collection_week").agg(best.alias("r"))
             .select("hospital_pk", "collection_week", *[F.col("r")[c].alias(c) for c in others])
-            .select(*FACILITY_COLUMNS))
+            .select(*columns))
 
 
 def facilities_of_state(facilities: DataFrame, state: str) -> DataFrame:

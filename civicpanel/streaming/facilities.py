@@ -1,41 +1,61 @@
 """Facility reports arriving as a stream or in batches.
 
-Both merge into one stored table that holds the current report of every
-facility and week, in one partition per week. A batch rewrites only the weeks
-it touches: a report replaces the stored one if it was released later. Merging
-the same rows again changes nothing, so a batch that is run again after a stop
-does no harm, and no list of merged batches is needed.
+Both merge into one stored table with the current report of every facility and
+week: a report replaces the stored one if it was released later. The table
+consists of a few parts, each much larger than the next. A batch is merged with
+the parts that are not much larger than itself, so that a row is rewritten only
+when its part grows by a good deal, however many batches come. Reading takes the
+latest report over the parts. Merging the same rows again changes nothing, so a
+batch that is run again after a stop does no harm, and no list of merged batches
+is needed.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from civicpanel.plans.hospital import FACILITY_COLUMNS, facility_dedup, hospital_weekly_all_states, with_week
+from civicpanel.plans.hospital import CAPACITY, FACILITY_COLUMNS, facility_dedup, hospital_weekly_all_states, with_week
 from civicpanel.sources.sinks import PartitionedVersions
 
+MUCH_LARGER = 1.5
+
 
 class CurrentReports:
     """One current report per (hospital_pk, week); ``reports`` gives the columns' types."""
 
     def __init__(self, spark: SparkSession, root: str, reports: DataFrame):
         schema = with_week(reports).select(*FACILITY_COLUMNS).schema
-        self.table = PartitionedVersions(spark, root, "collection_week", schema)
+        self.table = PartitionedVersions(spark, root, "part", schema)
 
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Merge raw facility rows; rows with unreadable weeks are not stored."""
-        rows = with_week(batch).where("collection_week IS NOT NULL").select(*FACILITY_COLUMNS)
-        weeks = [r[0].isoformat() for r in rows.select("collection_week").distinct().collect()]
-        if weeks:
-            self.table.commit(facility_dedup(self.table.read(weeks).unionByName(rows)), weeks, {})
+        rows = with_week(batch).select(*FACILITY_COLUMNS)
+        size = rows.count()
+        if not size:
+            return
+        sizes, merged = self.table.manifest()["meta"].get("rows", {}), []
+        for part in reversed(sizes):
+            if sizes[part] > MUCH_LARGER * size:
+                break
+            merged.append(part)
+            size += sizes[part]
+        name = uuid.uuid4().hex
+        kept = {part: n for part, n in sizes.items() if part not in merged}
+        self.table.add(facility_dedup(self.table.read(merged).unionByName(rows) if merged else rows), name, merged,
+                       {"rows": kept | {name: size}})
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def read(self, columns: Sequence[str] = FACILITY_COLUMNS) -> DataFrame:
+        """The current reports; naming the ``columns`` in use saves carrying the others."""
+        stored = self.table.read()
+        return stored.select(*columns) if len(self.table.manifest()["partitions"]) < 2 else facility_dedup(stored, columns)
 
     def rollup(self, codes: DataFrame) -> DataFrame:
         """The national county-by-week roll-up of the current reports."""
-        return hospital_weekly_all_states(self.read(), codes)
+        return hospital_weekly_all_states(self.read(["collection_week", "state", "fips_code", *CAPACITY]), codes)
 
 
 def run_facility_stream(stream: DataFrame, store: CurrentReports, checkpoint: str, once: bool = True) -> StreamingQuery:

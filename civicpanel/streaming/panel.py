@@ -55,7 +55,7 @@ class CountyPanelStore:
     def merge_facilities(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Merge facility rows and rebuild the states that they or the reports they replace belong to."""
         touched = batch.select("hospital_pk").distinct()
-        before = self.reports.read().join(touched, "hospital_pk", "left_semi").select("state")
+        before = self.reports.read(["hospital_pk", "state"]).join(touched, "hospital_pk", "left_semi").select("state")
         states = {r.state for r in batch.select("state").unionByName(before).distinct().collect()}
         # Noted first: once the reports are merged, the state that a facility reported in before can't be told.
         meta = self.table.manifest()["meta"]

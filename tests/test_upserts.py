@@ -38,6 +38,22 @@ def test_current_reports_equal_a_full_dedup(spark, tables, tmp_path):
     assert same_rows(store.read(), facility_dedup(rows.unionByName(late)))
 
 
+def test_small_batches_leave_a_large_part_in_place(spark, tables, tmp_path):
+    rows = tables.facility_weeks
+    store = CurrentReports(spark, str(tmp_path / "reports"), rows)
+    store.merge(rows)
+    (large,) = store.table.manifest()["partitions"].values()
+    revised = [rows.where(F.pmod(F.xxhash64("hospital_pk"), F.lit(40)) == i).withColumn("updated_at", F.col("updated_at") + F.expr("INTERVAL 400 DAYS"))
+               for i in range(5)]
+    for batch in revised:
+        store.merge(batch)
+    parts = store.table.manifest()["partitions"].values()
+    assert large in parts and len(parts) < 5
+    for batch in revised:
+        rows = rows.unionByName(batch)
+    assert same_rows(store.read(), facility_dedup(rows))
+
+
 def test_panel_is_whole_after_a_stop_between_reports_and_rebuild(spark, tables, tmp_path, monkeypatch):
     rows, data = tables.facility_weeks, tables.data_dir
     build = lambda features, facilities: jobs.build_county_panel(spark, data, features, facilities)
