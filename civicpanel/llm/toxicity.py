@@ -5,20 +5,28 @@ follows in the class's documents, less a discount. What the discount frees is
 shared out by a backoff distribution over the words of both classes, in which
 counts stop at ``RARE``: it says how likely an expression is where the class
 has too few of its own. Rare expressions are thus about equally likely in both
-models. A document's evidence is its toxic less its ordinary log-likelihood
-per word; differences up to ``NOISE`` on a word, which frequent words of one
-language or topic reach by chance, count as none.
+models.
+
+After a given word, a model goes by how often the class has the two in a row,
+less a discount. What is freed goes to the runs of both classes together, and
+what these free to the class's single words. Runs seen fewer than ``OFTEN``
+times say nothing of their own, so their share is freed as well.
+
+A document's evidence is its toxic less its ordinary log-likelihood per word.
+The part of the word alone and that of the word before it are taken apart;
+differences up to ``NOISE`` in either, which frequent words of one language or
+topic reach by chance, count as none.
 
 Counts cover all labelled documents but one in ``CALIBRATION`` (by a hash of
 the doc_id). Those set the scale from evidence to probability, ``SAMPLE`` of
 them at most. Words are runs of letters and digits, known by 64-bit hashes.
 Texts without words and nulls have no evidence, which gives them a low score.
 
-The words' evidence is a table that grows with the labelled text and stays in
-Spark. Most words have the evidence of an unseen word and are left out of it.
-A bitmap of ``SLOTS`` hash slots tells which words of a document may be in the
-table; only those are joined to it, so a slot that words share costs a row
-more and changes no score.
+The evidence of words and runs is a table that grows with the labelled text
+and stays in Spark. Most words have the evidence of an unseen word and are left
+out of it. A bitmap of ``SLOTS`` hash slots tells which words and runs of a
+document may be in the table; only those are joined to it, so a shared slot
+costs a row more and changes no score.
 """
 
 from __future__ import annotations
@@ -40,7 +48,9 @@ SLOTS = 1 << 24
 BUCKET = 1 << 15  # bits in one of Spark's bitmaps
 DISCOUNT = 0.75
 RARE = 10
+OFTEN = 5
 NOISE = 3.0
+TURN = 21  # bits by which a run's first word is turned, so that the order of the two matters
 UNSEEN = 4  # words yet to come for each word known, which share in the backoff distribution
 CALIBRATION = 5
 SAMPLE = 20_000
@@ -50,7 +60,7 @@ _BETWEEN = np.array([not (b >= 128 or chr(b).isalnum()) for b in range(256)])
 
 @dataclass
 class ToxicityModel:
-    """``evidence``: (word, evidence) with each word's evidence above ``unseen``, that of a word not in the table."""
+    """``evidence``: (word, evidence) with what a word, run or word before another adds to ``unseen``, the evidence of a word not in the table."""
 
     evidence: DataFrame
     unseen: float
@@ -70,43 +80,102 @@ class ToxicityModel:
         self.level, self.slope = float(w[0]), float(w[1] / scale)
 
 
+def words_before(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The word before each word, 0 for the first of a text."""
+    before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])[:len(words)]
+    before[starts[:-1][np.diff(starts) > 0]] = 0
+    return before
+
+
 def followed_words(labelled: DataFrame) -> DataFrame:
-    """(word, ordinary, toxic): how many different words each word follows in either class; ``labelled``: (text, toxic)."""
+    """(word, before, ordinary, toxic, ordinary_times, toxic_times) of all words and frequent runs; ``labelled``: (text, toxic).
+
+    A word by itself has no ``before``, and 0 stands for a text's start; ``ordinary`` and ``toxic`` tell how many
+    different words it follows in either class. For a run of two words all
+    counts are the times it occurs.
+    """
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words, starts = word_hashes(batch.column("text"), _BETWEEN)
-            before = np.concatenate([[np.uint64(0)], words[:-1]])[:len(words)]
-            before[starts[:-1][np.diff(starts) > 0]] = 0
-            toxic = np.repeat(batch.column("toxic").to_numpy(), np.diff(starts))
-            order = np.lexsort((before, words, toxic))
-            found = [x[order] for x in (words, before, toxic)]
-            first = np.ones(len(order), bool)
-            first[1:] = np.any([x[1:] != x[:-1] for x in found], axis=0)
-            yield pa.record_batch([pa.array(found[0][first].view(np.int64)), pa.array(found[1][first].view(np.int64)),
-                                   pa.array(found[2][first])], ["word", "before", "toxic"])
+            before, toxic = words_before(words, starts), np.repeat(batch.column("toxic").to_numpy(), np.diff(starts))
+            order = np.lexsort((before, words))
+            word, before, toxic = words[order], before[order], toxic[order].astype(np.int64)
+            first = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (before[1:] != before[:-1])])[:len(word)])
+            of_toxic = np.diff(np.concatenate([[0], np.cumsum(toxic)])[np.append(first, len(word))])
+            yield pa.record_batch([
+                pa.array(word[first].view(np.int64)), pa.array(before[first].view(np.int64)),
+                pa.array(np.diff(np.append(first, len(word))) - of_toxic), pa.array(of_toxic)], ["word", "before", "ordinary", "toxic"])
 
-    return labelled.mapInArrow(pairs, "word bigint, before bigint, toxic int").distinct() \
-        .groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") == 1).alias("toxic"))
+    found = materialize(labelled.mapInArrow(runs, "word bigint, before bigint, ordinary bigint, toxic bigint")
+                        .groupBy("word", "before").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "word-runs")
+    alone = found.groupBy("word").agg(*[f(F.col(c)).alias(c + name) for name, f in (
+        ("", lambda c: F.count_if(c > 0)), ("_times", F.sum)) for c in ("ordinary", "toxic")])
+    often = found.where(F.col("ordinary") + F.col("toxic") >= OFTEN)
+    return alone.withColumn("before", F.lit(None).cast("bigint")).unionByName(
+        often.withColumns({"ordinary_times": F.col("ordinary"), "toxic_times": F.col("toxic")}))
+
+
+def above_noise(gap: Column) -> Column:
+    return F.signum(gap) * F.greatest(F.abs(gap) - NOISE, F.lit(0.0))
 
 
 def word_evidence(follows: DataFrame) -> tuple[DataFrame, float]:
     """The table (word, evidence) of a model, and the evidence of unseen words."""
+    alone = follows.where("before IS NULL")
     backoff = F.least(F.col("ordinary") + F.col("toxic"), F.lit(RARE)) + 0.5
-    sums = follows.agg(F.sum(backoff + 0.5 * UNSEEN).alias("backoff"), *[f(c).alias(f"{n}_{c}") for c in ("ordinary", "toxic") for n, f in (
+    sums = alone.agg(F.sum(backoff + 0.5 * UNSEEN).alias("backoff"), *[f(c).alias(f"{n}_{c}") for c in ("ordinary", "toxic") for n, f in (
         ("kinds", F.sum), ("freed", lambda c: F.sum(F.least(F.col(c), F.lit(DISCOUNT)))))]).first().asDict()
     whole = sums["backoff"] or 0.5
     kinds = {c: max(sums[f"kinds_{c}"] or 0, 1) for c in ("ordinary", "toxic")}
     freed = {c: max(sums[f"freed_{c}"] or 0, DISCOUNT) / whole for c in kinds}
 
     def likelihood(c: str) -> Column:
-        return F.log((F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + freed[c] * backoff) / kinds[c])
+        return (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + freed[c] * backoff) / kinds[c]
 
-    gap = likelihood("toxic") - likelihood("ordinary")
     gap_unseen = math.log(freed["toxic"] / kinds["toxic"]) - math.log(freed["ordinary"] / kinds["ordinary"])
     unseen = math.copysign(max(abs(gap_unseen) - NOISE, 0), gap_unseen)
-    above = F.signum(gap) * F.greatest(F.abs(gap) - NOISE, F.lit(0.0)) - unseen
-    return follows.select("word", above.alias("evidence")).where("evidence != 0"), unseen
+    words = alone.select("word", (above_noise(F.log(likelihood("toxic")) - F.log(likelihood("ordinary"))) - unseen).alias("evidence"))
+    single = alone.select("word", *[likelihood(c).alias(f"{c}_alone") for c in kinds])
+    return words.unionByName(run_evidence(follows, single)).where("evidence != 0"), unseen
+
+
+def run_evidence(follows: DataFrame, single: DataFrame) -> DataFrame:
+    """(word, evidence): what the word before adds, by run and, for words that don't form a frequent run with it, by that word.
+
+    ``single`` has the likelihoods of words by themselves, as ordinary_alone and toxic_alone.
+    """
+    classes = ("ordinary", "toxic")
+    counts = {c: F.col(c) for c in classes} | {"both": F.col("ordinary") + F.col("toxic")}
+    kept = {c: F.greatest(n - DISCOUNT, F.lit(0.0)) for c, n in counts.items()}
+    runs = follows.where("before != 0").select("word", "before", *classes)
+    times = follows.where("before IS NULL").select(F.col("word").alias("before"), *[F.col(f"{c}_times") for c in classes],
+                                                   (F.col("ordinary_times") + F.col("toxic_times")).alias("both_times"))
+    # Every word of a text is followed by another or by the text's end, so it comes before something each time it occurs.
+    contexts = runs.groupBy("before").agg(*[F.sum(k).alias(f"{c}_kept") for c, k in kept.items()]).join(times.hint("merge"), "before") \
+        .select("before", *[F.greatest(f"{c}_times", F.lit(DISCOUNT)).alias(f"{c}_times") for c in counts],
+                *[F.greatest(F.col(f"{c}_times") - F.col(f"{c}_kept"), F.lit(DISCOUNT)).alias(f"{c}_freed") for c in counts])
+    other = above_noise(F.log(F.col("toxic_freed") / F.col("toxic_times")) - F.log(F.col("ordinary_freed") / F.col("ordinary_times")))
+
+    def after(c: str) -> Column:
+        """The likelihood of the run's second word after its first."""
+        shared = (kept["both"] + F.col("both_freed") * F.col(f"{c}_alone")) / F.col("both_times")
+        return (kept[c] + F.col(f"{c}_freed") * shared) / F.col(f"{c}_times")
+
+    gap = F.log(after("toxic") / F.col("toxic_alone")) - F.log(after("ordinary") / F.col("ordinary_alone"))
+    turned = F.shiftleft("before", TURN).bitwiseOR(F.shiftrightunsigned("before", 64 - TURN))
+    return runs.join(contexts.hint("merge"), "before").join(single.hint("merge"), "word") \
+        .select(F.col("word").bitwiseXOR(turned).alias("word"), (above_noise(gap) - other).alias("evidence")) \
+        .unionByName(contexts.select(F.bitwise_not("before").alias("word"), other.alias("evidence")))
+
+
+def run_keys(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that ``run_evidence`` gives to runs and to words before others, and the place of each one's second word."""
+    before = words_before(words, starts)
+    place = np.flatnonzero(before)
+    before = before[place]
+    turned = before << np.uint64(TURN) | before >> np.uint64(64 - TURN)
+    return np.concatenate([words[place] ^ turned, ~before]), np.tile(place, 2)
 
 
 def used_slots(evidence: DataFrame) -> np.ndarray:
@@ -120,6 +189,25 @@ def used_slots(evidence: DataFrame) -> np.ndarray:
     return used.ravel()
 
 
+def in_slots(keys: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Whether each key's slot is one of the used ones."""
+    slot = (keys & np.uint64(SLOTS - 1)).astype(np.int64)
+    return (used[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def likely_labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """(doc_id, text) without most documents that ``known`` doesn't name, so that their texts needn't be shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(used_slots(known.select(F.xxhash64("doc_id").alias("word"))))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = in_slots(batch.column("slot").to_numpy().view(np.uint64), shared.value)
+            yield batch.select(["doc_id", "text"]).filter(pa.array(found))
+
+    rows = docs.select("doc_id", "text")
+    return rows.withColumn("slot", F.xxhash64("doc_id")).mapInArrow(search, rows.schema)
+
+
 def weigh_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(name, evidence): the evidence per word of every row of ``docs``, which has the columns name and text."""
     shared = docs.sparkSession.sparkContext.broadcast(model.slots)
@@ -127,11 +215,12 @@ def weigh_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words, starts = word_hashes(batch.column("text"), _BETWEEN)
-            slot = (words & np.uint64(SLOTS - 1)).astype(np.int64)
-            chosen = np.flatnonzero(shared.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
-            text = np.repeat(np.arange(len(batch)), np.diff(starts))[chosen]
-            order = np.lexsort((words[chosen], text))
-            word, text = words[chosen][order], text[order]
+            runs, place = run_keys(words, starts)
+            keys = np.concatenate([words, runs])
+            chosen = np.flatnonzero(in_slots(keys, shared.value))
+            text = np.repeat(np.arange(len(batch)), np.diff(starts))[np.concatenate([np.arange(len(words)), place])[chosen]]
+            order = np.lexsort((keys[chosen], text))
+            word, text = keys[chosen][order], text[order]
             first = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (text[1:] != text[:-1])])[:len(word)])
             times = np.diff(np.append(first, len(word)))
             ends = np.searchsorted(text[first], np.arange(len(batch) + 1)).astype(np.int32)
@@ -155,7 +244,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic")
     known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("toxic")).dropDuplicates(["doc_id"])
     aside = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION)) == 0
     # Labels grow with the documents, so they aren't broadcast even where they would still fit.
-    labelled = docs.select("doc_id", "text").join(known.where(~aside).hint("merge"), "doc_id").select("text", "toxic")
+    learned = known.where(~aside)
+    labelled = likely_labelled(docs, learned).join(learned.hint("merge"), "doc_id").select("text", "toxic")
     evidence, unseen = word_evidence(materialize(followed_words(labelled), "followed-words"))
     evidence = materialize(evidence, "word-evidence")
     model = ToxicityModel(evidence, unseen, used_slots(evidence))

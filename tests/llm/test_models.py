@@ -50,6 +50,16 @@ def test_toxicity_model_on_held_out_documents(spark):
     assert all(r.score < 0.5 for r in rows if r.doc_id in (-1, -2, -3))
 
 
+def test_toxicity_model_knows_runs_of_words(spark):
+    """Made-up texts of the same words, in which only the word before tells toxic from ordinary."""
+    draw, rows = random.Random(5), []
+    for i in range(600):
+        runs = ["get lost", "shut up"] if i % 3 == 0 else ["get up", "shut lost"]
+        rows.append((i, " ".join(f"{prose(draw, 3)} {run}" for run in draw.choices(runs, k=20)), 0, None))
+    docs, labels = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(400)], "doc_id long, y int")
+    assert separated(score_toxicity(docs, fit_toxicity_model(docs, labels, "y")).collect(), 0.5) > 0.97
+
+
 def test_words_keep_their_own_counts_in_a_large_vocabulary(spark):
     """Made-up labelled text of over two million different words: none shares its count with another."""
     rows = spark.range(0, 2200, numPartitions=8).select(
