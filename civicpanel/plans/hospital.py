@@ -1,8 +1,8 @@
 """Facility-by-week hospital reports: cleaning, de-duplication and roll-ups.
 
 The facility file is the largest input and grows with the number of
-facilities. De-duplication is one hash aggregation by (hospital_pk, week)
-with map-side combining, roll-ups aggregate before any join, and the
+facilities. De-duplication is one aggregation by (hospital_pk, week),
+roll-ups aggregate before any join, and the
 county-by-week grid is built from small distinct sets (counties of a state,
 weeks seen in that state) before the measures are joined to it.
 """
@@ -62,11 +62,12 @@ def facility_dedup(facilities: DataFrame, columns: Sequence[str] = FACILITY_COLU
     """One current report per (hospital_pk, week): the row with the greatest updated_at.
 
     Rows equal in hospital_pk, week and updated_at are copies, so the latest
-    row of a group is unique up to repeats. ``max_by`` picks it in a partial
-    and a final aggregation, which sort because they carry whole rows; only
+    row of a group is unique up to repeats. ``max_by`` picks it in an
+    aggregation that sorts, because it carries whole rows. Few reports are
+    replaced, so rows are brought together first and sorted only there; only
     ``columns`` are carried.
     """
-    rows = with_week(facilities)
+    rows = with_week(facilities).repartition("hospital_pk", "collection_week")
     others = [c for c in columns if c not in ("hospital_pk", "collection_week")]
     best = F.max_by(F.struct(*others), F.col("updated_at"))
     return (rows.groupBy("hospital_pk", "collection_week").agg(best.alias("r"))

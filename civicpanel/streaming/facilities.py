@@ -1,13 +1,13 @@
 """Facility reports arriving as a stream or in batches.
 
-Both merge into one stored table with the current report of every facility and
-week: a report replaces the stored one if it was released later. The table
-consists of a few parts, each much larger than the next. A batch is merged with
-the parts that are not much larger than itself, so that a row is rewritten only
-when its part grows by a good deal, however many batches come. Reading takes the
-latest report over the parts. Merging the same rows again changes nothing, so a
-batch that is run again after a stop does no harm, and no list of merged batches
-is needed.
+Both merge into one stored table of the reports, of which the latest of every
+facility and week is the current one. The table consists of a few parts. A batch
+is added as a part of its own, as it came; when the oldest of the last few parts
+is not much larger than the others together, they become one, without the reports
+that others replace. So a row is rewritten only now and then, however many batches
+come. Reading takes the latest report over the parts. Merging the same rows again
+changes nothing, so a batch that is run again after a stop does no harm, and no
+list of merged batches is needed.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from civicpanel.plans.hospital import CAPACITY, FACILITY_COLUMNS, facility_dedup
 from civicpanel.sources.sinks import PartitionedVersions
 
 MUCH_LARGER = 1.5
+FEW = 3  # parts that stay apart whatever their sizes
 
 
 class CurrentReports:
@@ -34,24 +35,24 @@ class CurrentReports:
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Merge raw facility rows; rows with unreadable weeks are not stored."""
         rows = with_week(batch).select(*FACILITY_COLUMNS)
-        size = rows.count()
+        size = total = rows.count()
         if not size:
             return
         sizes, merged = self.table.manifest()["meta"].get("rows", {}), []
-        for part in reversed(sizes):
-            if sizes[part] > MUCH_LARGER * size:
-                break
-            merged.append(part)
-            size += sizes[part]
+        newest = list(reversed(sizes))
+        for i, part in enumerate(newest, 1):
+            if i >= FEW and sizes[part] <= MUCH_LARGER * total:
+                merged = newest[:i]
+            total += sizes[part]
+        if merged:
+            rows = facility_dedup(self.table.read(merged).unionByName(rows))
         name = uuid.uuid4().hex
         kept = {part: n for part, n in sizes.items() if part not in merged}
-        self.table.add(facility_dedup(self.table.read(merged).unionByName(rows) if merged else rows), name, merged,
-                       {"rows": kept | {name: size}})
+        self.table.add(rows, name, merged, {"rows": kept | {name: size + sum(sizes[part] for part in merged)}})
 
     def read(self, columns: Sequence[str] = FACILITY_COLUMNS) -> DataFrame:
         """The current reports; naming the ``columns`` in use saves carrying the others."""
-        stored = self.table.read()
-        return stored.select(*columns) if len(self.table.manifest()["partitions"]) < 2 else facility_dedup(stored, columns)
+        return facility_dedup(self.table.read(), columns)
 
     def rollup(self, codes: DataFrame) -> DataFrame:
         """The national county-by-week roll-up of the current reports."""

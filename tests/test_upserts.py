@@ -54,6 +54,18 @@ def test_small_batches_leave_a_large_part_in_place(spark, tables, tmp_path):
     assert same_rows(store.read(), facility_dedup(rows))
 
 
+def test_a_few_equal_batches_are_written_once(spark, tables, tmp_path):
+    rows = tables.facility_weeks
+    store = CurrentReports(spark, str(tmp_path / "reports"), rows)
+    written = set()
+    for i in range(3):
+        store.merge(rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(3)) == i))
+        parts = set(store.table.manifest()["partitions"].values())
+        assert written < parts
+        written = parts
+    assert same_rows(store.read(), facility_dedup(rows))
+
+
 def test_panel_is_whole_after_a_stop_between_reports_and_rebuild(spark, tables, tmp_path, monkeypatch):
     rows, data = tables.facility_weeks, tables.data_dir
     build = lambda features, facilities: jobs.build_county_panel(spark, data, features, facilities)
