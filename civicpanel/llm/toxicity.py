@@ -24,9 +24,11 @@ Texts without words and nulls have no evidence, which gives them a low score.
 
 The evidence of words and runs is a table that grows with the labelled text
 and stays in Spark. Most words have the evidence of an unseen word and are left
-out of it. A bitmap of ``SLOTS`` hash slots tells which words and runs of a
-document may be in the table; only those are joined to it, so a shared slot
-costs a row more and changes no score.
+out of it. So are the common ones, each at least one in ``COMMON`` words of the
+labelled text, of which there can't be many: they are looked up where a document
+is read, so that a word of every document makes no rows. A bitmap of ``SLOTS``
+hash slots tells which other words and runs of a document may be in the table;
+only those are joined to it, so a shared slot costs a row more and changes no score.
 """
 
 from __future__ import annotations
@@ -51,6 +53,7 @@ RARE = 10
 OFTEN = 5
 NOISE = 3.0
 TURN = 21  # bits by which a run's first word is turned, so that the order of the two matters
+COMMON = 1 << 18
 UNSEEN = 4  # words yet to come for each word known, which share in the backoff distribution
 CALIBRATION = 5
 SAMPLE = 20_000
@@ -60,11 +63,15 @@ _BETWEEN = np.array([not (b >= 128 or chr(b).isalnum()) for b in range(256)])
 
 @dataclass
 class ToxicityModel:
-    """``evidence``: (word, evidence) with what a word, run or word before another adds to ``unseen``, the evidence of a word not in the table."""
+    """``evidence``: (word, evidence) with what a word, run or word before another adds to ``unseen``, the evidence of a word not in the table.
+
+    ``common`` has the same of the common ones, as two arrays in ascending order of the words; they aren't in ``evidence``.
+    """
 
     evidence: DataFrame
     unseen: float
     slots: np.ndarray
+    common: tuple[np.ndarray, np.ndarray]
     slope: float = 1.0
     level: float = 0.0
 
@@ -121,11 +128,12 @@ def above_noise(gap: Column) -> Column:
 
 
 def word_evidence(follows: DataFrame) -> tuple[DataFrame, float]:
-    """The table (word, evidence) of a model, and the evidence of unseen words."""
+    """The table (word, evidence, common) of all words and runs, and the evidence of unseen words."""
     alone = follows.where("before IS NULL")
+    times = F.col("ordinary_times") + F.col("toxic_times")
     backoff = F.least(F.col("ordinary") + F.col("toxic"), F.lit(RARE)) + 0.5
     sums = alone.agg(F.sum(backoff + 0.5 * UNSEEN).alias("backoff"), *[f(c).alias(f"{n}_{c}") for c in ("ordinary", "toxic") for n, f in (
-        ("kinds", F.sum), ("freed", lambda c: F.sum(F.least(F.col(c), F.lit(DISCOUNT)))))]).first().asDict()
+        ("kinds", F.sum), ("freed", lambda c: F.sum(F.least(F.col(c), F.lit(DISCOUNT)))))], F.sum(times).alias("times")).first().asDict()
     whole = sums["backoff"] or 0.5
     kinds = {c: max(sums[f"kinds_{c}"] or 0, 1) for c in ("ordinary", "toxic")}
     freed = {c: max(sums[f"freed_{c}"] or 0, DISCOUNT) / whole for c in kinds}
@@ -135,13 +143,14 @@ def word_evidence(follows: DataFrame) -> tuple[DataFrame, float]:
 
     gap_unseen = math.log(freed["toxic"] / kinds["toxic"]) - math.log(freed["ordinary"] / kinds["ordinary"])
     unseen = math.copysign(max(abs(gap_unseen) - NOISE, 0), gap_unseen)
-    words = alone.select("word", (above_noise(F.log(likelihood("toxic")) - F.log(likelihood("ordinary"))) - unseen).alias("evidence"))
+    words = alone.select("word", (above_noise(F.log(likelihood("toxic")) - F.log(likelihood("ordinary"))) - unseen).alias("evidence"), times.alias("times"))
     single = alone.select("word", *[likelihood(c).alias(f"{c}_alone") for c in kinds])
-    return words.unionByName(run_evidence(follows, single)).where("evidence != 0"), unseen
+    known = words.unionByName(run_evidence(follows, single)).where("evidence != 0")
+    return known.select("word", "evidence", (F.col("times") * COMMON >= (sums["times"] or 0)).alias("common")), unseen
 
 
 def run_evidence(follows: DataFrame, single: DataFrame) -> DataFrame:
-    """(word, evidence): what the word before adds, by run and, for words that don't form a frequent run with it, by that word.
+    """(word, evidence, times): what the word before adds, by run and, for words that don't form a frequent run with it, by that word.
 
     ``single`` has the likelihoods of words by themselves, as ordinary_alone and toxic_alone.
     """
@@ -165,8 +174,8 @@ def run_evidence(follows: DataFrame, single: DataFrame) -> DataFrame:
     gap = F.log(after("toxic") / F.col("toxic_alone")) - F.log(after("ordinary") / F.col("ordinary_alone"))
     turned = F.shiftleft("before", TURN).bitwiseOR(F.shiftrightunsigned("before", 64 - TURN))
     return runs.join(contexts.hint("merge"), "before").join(single.hint("merge"), "word") \
-        .select(F.col("word").bitwiseXOR(turned).alias("word"), (above_noise(gap) - other).alias("evidence")) \
-        .unionByName(contexts.select(F.bitwise_not("before").alias("word"), other.alias("evidence")))
+        .select(F.col("word").bitwiseXOR(turned).alias("word"), (above_noise(gap) - other).alias("evidence"), counts["both"].alias("times")) \
+        .unionByName(contexts.select(F.bitwise_not("before").alias("word"), other.alias("evidence"), F.col("both_times").alias("times")))
 
 
 def run_keys(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,6 +204,16 @@ def in_slots(keys: np.ndarray, used: np.ndarray) -> np.ndarray:
     return (used[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
+def common_evidence(keys: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key is a common one, and its evidence (0 for others)."""
+    words, evidence = common
+    if not len(words):
+        return np.zeros(len(keys), bool), np.zeros(len(keys))
+    place = np.minimum(np.searchsorted(words, keys), len(words) - 1)
+    found = words[place] == keys
+    return found, np.where(found, evidence[place], 0.0)
+
+
 def likely_labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
     """(doc_id, text) without most documents that ``known`` doesn't name, so that their texts needn't be shuffled."""
     shared = docs.sparkSession.sparkContext.broadcast(used_slots(known.select(F.xxhash64("doc_id").alias("word"))))
@@ -210,33 +229,37 @@ def likely_labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 def weigh_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """(name, evidence): the evidence per word of every row of ``docs``, which has the columns name and text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.slots)
+    shared = docs.sparkSession.sparkContext.broadcast((model.slots, model.common))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots, common = shared.value
         for batch in small_batches(batches):
             words, starts = word_hashes(batch.column("text"), _BETWEEN)
             runs, place = run_keys(words, starts)
             keys = np.concatenate([words, runs])
-            chosen = np.flatnonzero(in_slots(keys, shared.value))
-            text = np.repeat(np.arange(len(batch)), np.diff(starts))[np.concatenate([np.arange(len(words)), place])[chosen]]
+            text = np.repeat(np.arange(len(batch)), np.diff(starts))[np.concatenate([np.arange(len(words)), place])]
+            is_common, evidence = common_evidence(keys, common)
+            of_common = np.bincount(text, evidence, len(batch))
+            chosen = np.flatnonzero(in_slots(keys, slots) & ~is_common)
+            text = text[chosen]
             order = np.lexsort((keys[chosen], text))
             word, text = keys[chosen][order], text[order]
             first = np.flatnonzero(np.concatenate([[True], (word[1:] != word[:-1]) | (text[1:] != text[:-1])])[:len(word)])
             times = np.diff(np.append(first, len(word)))
             ends = np.searchsorted(text[first], np.arange(len(batch) + 1)).astype(np.int32)
             yield pa.record_batch([
-                batch.column("name"), pa.array(np.diff(starts).astype(np.int64)),
+                batch.column("name"), pa.array(np.diff(starts).astype(np.int64)), pa.array(of_common),
                 pa.ListArray.from_arrays(ends, pa.array(word[first].view(np.int64))),
-                pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32)))], ["name", "n_words", "words", "times"])
+                pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32)))], ["name", "n_words", "common", "words", "times"])
 
     found = materialize(docs.select(F.col("name").cast("bigint").alias("name"), "text").mapInArrow(
-        search, "name bigint, n_words bigint, words array<bigint>, times array<int>")
+        search, "name bigint, n_words bigint, common double, words array<bigint>, times array<int>")
         .withColumn("row", F.monotonically_increasing_id()), "known-words")
     # The table grows with the labelled text, so it isn't broadcast even where it would still fit.
     sums = found.select("row", F.explode(F.arrays_zip("words", "times")).alias("at")).select("row", F.col("at.words").alias("word"), "at.times") \
         .join(model.evidence.hint("merge"), "word").groupBy("row").agg(F.sum(F.col("times") * F.col("evidence")).alias("above"))
-    return found.select("row", "name", "n_words").join(sums.hint("merge"), "row", "left").select("name", (
-        (F.coalesce("above", F.lit(0.0)) + F.col("n_words") * model.unseen) / F.greatest("n_words", F.lit(LEAST_LENGTH))).alias("evidence"))
+    return found.select("row", "name", "n_words", "common").join(sums.hint("merge"), "row", "left").select("name", (
+        (F.col("common") + F.coalesce("above", F.lit(0.0)) + F.col("n_words") * model.unseen) / F.greatest("n_words", F.lit(LEAST_LENGTH))).alias("evidence"))
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
@@ -248,7 +271,11 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic")
     labelled = likely_labelled(docs, learned).join(learned.hint("merge"), "doc_id").select("text", "toxic")
     evidence, unseen = word_evidence(materialize(followed_words(labelled), "followed-words"))
     evidence = materialize(evidence, "word-evidence")
-    model = ToxicityModel(evidence, unseen, used_slots(evidence))
+    common = evidence.where("common").select("word", "evidence").toArrow()
+    words = common.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    others = evidence.where("NOT common").select("word", "evidence")
+    model = ToxicityModel(others, unseen, used_slots(others), (words[order], common.column("evidence").to_numpy()[order]))
     chosen = F.broadcast(known.where(aside).orderBy(F.xxhash64("doc_id", F.lit("scale")), "doc_id").limit(SAMPLE))
     points = weigh_documents(docs.select("doc_id", "text").join(chosen, "doc_id").select(F.col("toxic").alias("name"), "text"), model).toArrow()
     model.calibrate(points.column("evidence").to_numpy(), points.column("name").to_numpy())

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from civicpanel.llm import toxicity
 from civicpanel.llm.factorisation import FactorisationMachine, document_features, fit_quality_model, score_quality
 from civicpanel.llm.toxicity import fit_toxicity_model, followed_words, score_toxicity
 
@@ -60,6 +61,20 @@ def test_toxicity_model_knows_runs_of_words(spark):
     assert separated(score_toxicity(docs, fit_toxicity_model(docs, labels, "y")).collect(), 0.5) > 0.97
 
 
+def test_common_words_need_no_join(spark, monkeypatch):
+    """Scores are the same whether a word is looked up where it is read or joined; common ones aren't in the joined table."""
+    docs, labels = made_up_corpus(spark, lambda draw, text: f"{text} wretch wretch")
+    found = []
+    for common in (0, 300, 1 << 18):
+        monkeypatch.setattr(toxicity, "COMMON", common)
+        model = fit_toxicity_model(docs, labels.where("doc_id < 400"), "y")
+        found.append((model.evidence.count(), len(model.common[0]), sorted((str(r.doc_id), r.score) for r in score_toxicity(docs, model).collect())))
+    assert found[0][1] == found[2][0] == 0 < min(found[1][:2])
+    for joined, looked_up, scores in found[1:]:
+        assert joined + looked_up == found[0][0]
+        assert [s for _, s in scores] == pytest.approx([s for _, s in found[0][2]])
+
+
 def test_words_keep_their_own_counts_in_a_large_vocabulary(spark):
     """Made-up labelled text of over two million different words: none shares its count with another."""
     rows = spark.range(0, 2200, numPartitions=8).select(
