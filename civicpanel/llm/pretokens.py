@@ -11,7 +11,7 @@ import re
 from collections.abc import Callable, Iterable
 
 _TWO_SPACES = re.compile(r"\s\s")
-MOST_REMEMBERED = 800_000
+MOST_REMEMBERED = 300_000
 LONGEST_REMEMBERED = 100
 
 
@@ -37,8 +37,9 @@ class PieceEncoder:
     """Encodes texts to little-endian 32-bit token ids, remembering recent pieces.
 
     ``encode_pieces`` gets distinct parts of texts and returns each one's ids as
-    bytes. The memory is emptied when it holds ``MOST_REMEMBERED`` pieces and
-    skips long ones; this changes the speed, never the ids.
+    bytes. When the memory holds more than ``MOST_REMEMBERED`` pieces, only those
+    of the last texts stay, which the frequent ones are among. Long pieces are
+    skipped. This changes the speed, never the ids.
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]]):
@@ -48,12 +49,13 @@ class PieceEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text; a null has the ids of an empty text."""
         cut = [pieces(t) if t else [] for t in texts]
-        if len(self.known) > MOST_REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*cut) - self.known.keys())
+        used = set().union(*cut)
+        new = list(used - self.known.keys())
         self.known.update(zip(new, self.encode_pieces([piece_text(x) for x in new]), strict=True))
         ids = [b"".join(map(self.known.__getitem__, c)) for c in cut]
         for piece in new:
             if len(piece) > LONGEST_REMEMBERED:
                 del self.known[piece]
+        if len(self.known) > MOST_REMEMBERED:
+            self.known = {piece: self.known[piece] for piece in used & self.known.keys()}
         return ids

@@ -41,6 +41,7 @@ from civicpanel.llm.batches import small_batches
 from civicpanel.llm.pretokens import PieceEncoder
 
 BLOCK = 1024
+TEXT_BYTES = 1_000_000  # packing takes many times a text's size in memory
 FIELDS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1])  # by selector; the last is the escape
 BITS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60])
 ESCAPE = len(FIELDS) - 1
@@ -169,7 +170,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = TaskContext.get().partitionId(), 0
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most_bytes=TEXT_BYTES):
             ids = [x + end for x in shared.value.encoder.encode(batch.column("text").to_pylist())]
             starts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])])
             words, blocks, escapes = zip(*pack(np.frombuffer(b"".join(ids), "<u4"), starts))

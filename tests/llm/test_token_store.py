@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from civicpanel.llm import token_store
+from civicpanel.llm import pretokens, token_store
 
 
 def docs_of(rng, kind, n):
@@ -67,3 +67,13 @@ def test_empty_table_gives_no_rows(spark, tmp_path):
         token_store.write_token_files(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "ids"),
                                       file.read(), 2)
     assert token_store.stored_checksums(token_store.read_token_files(spark, str(tmp_path / "ids"))).count() == 0
+
+
+def test_frequent_pieces_stay_remembered(monkeypatch):
+    monkeypatch.setattr(pretokens, "MOST_REMEMBERED", 20)
+    asked = []
+    encoder = pretokens.PieceEncoder(lambda parts: asked.extend(parts) or [p.encode() for p in parts])
+    for i in range(50):
+        text = f"start often {i} {i}a {i}b"
+        assert encoder.encode([text]) == [text.encode()]
+    assert asked.count(" often") == 1 and len(encoder.known) <= 25
