@@ -22,18 +22,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civicpanel.plans.hospital import CAPACITY
+from civicpanel.session import materialize
 from civicpanel.sources.feeds import fetch_features, latest_fetch, page_rows, page_status_from_rows
 from civicpanel.sources.sinks import PartitionedVersions, file_exists
 from civicpanel.streaming.facilities import CurrentReports
 
 PANEL_FEEDS = ("county_cases", "county_confirmed_deaths", "county_probable_deaths", "county_tests",
                "county_positivity")
+REPORT_COLUMNS = ("hospital_pk", "collection_week", "state", "fips_code", "updated_at", *CAPACITY)
 
 
 class CountyPanelStore:
     def __init__(self, spark: SparkSession, root: str, schema: StructType, reports: CurrentReports,
                  build: Callable[[DataFrame, DataFrame], DataFrame]):
-        """``build`` turns parsed features of the chosen fetches and facility reports into panel rows."""
+        """``build`` turns parsed features of the chosen fetches and facility reports (``REPORT_COLUMNS``) into panel rows."""
         self.spark = spark
         self.pages_path, self.log_path = f"{root}/pages", f"{root}/page_log"
         self.table = PartitionedVersions(spark, f"{root}/panel", "state", schema)
@@ -79,7 +82,10 @@ class CountyPanelStore:
         picked = latest.where(F.col("state").isin(changed)).select("fetch_id")
         pages = status.join(picked, "fetch_id", "left_semi").select("fetch_id", "page_no", "ordinal_offset")
         stored = self.spark.read.parquet(self.pages_path).where(F.col("state").isin(changed))
-        rows = self.build(fetch_features(stored, pages), self.reports.read().where(F.col("state").isin(changed)))
+        # Each feed's series reads the features; they are parsed once for all.
+        features = materialize(fetch_features(stored, pages), "panel-features")
+        reports = self.reports.read(REPORT_COLUMNS).where(F.col("state").isin(changed))
+        rows = self.build(features, reports)
         self.table.commit(rows.where(F.col("state").isin(changed)), changed, {"fetches": chosen})
 
     def read(self) -> DataFrame:

@@ -66,6 +66,20 @@ def test_a_few_equal_batches_are_written_once(spark, tables, tmp_path):
     assert same_rows(store.read(), facility_dedup(rows))
 
 
+def test_a_rebuild_parses_its_pages_once(spark, tables, tmp_path):
+    read = []
+
+    def build(features, facilities):
+        read.extend(features.inputFiles())
+        return spark.createDataFrame([], "state string, n int")
+
+    store = CountyPanelStore(spark, str(tmp_path / "panel"), build(tables.county_codes, None).schema,
+                             CurrentReports(spark, str(tmp_path / "reports"), tables.facility_weeks), build)
+    read.clear()
+    store.merge_pages(tables.feed_pages)
+    assert read and not any("/panel/pages/" in path for path in read)
+
+
 def test_panel_is_whole_after_a_stop_between_reports_and_rebuild(spark, tables, tmp_path, monkeypatch):
     rows, data = tables.facility_weeks, tables.data_dir
     build = lambda features, facilities: jobs.build_county_panel(spark, data, features, facilities)
