@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 import struct
 import zlib
@@ -35,13 +36,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from civicpanel.llm.batches import small_batches
 from civicpanel.llm.pretokens import PieceEncoder
 
 BLOCK = 1024
-TEXT_BYTES = 1_000_000  # packing takes many times a text's size in memory
+TEXT_BYTES = 8_000_000  # encoded at once; larger batches repeat more of their words
+ID_BYTES = 2_000_000  # packed at once, which takes many times their size in memory
+SPACED_BREAK = re.compile(r"(?<!\S)\n|\n(?!\S)")
 FIELDS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1])  # by selector; the last is the escape
 BITS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60])
 ESCAPE = len(FIELDS) - 1
@@ -116,8 +120,9 @@ class LibraryTokenizer:
 
     The strings of special tokens in a text count as plain text. With the
     plain byte-level pre-tokenizer, a word and the marks after it are always
-    separate pre-tokens. There the model encodes both directly, and each
-    distinct word once, whatever marks follow it.
+    separate pre-tokens, as is a line break between two other characters.
+    There the model encodes words and marks directly, and each distinct word
+    once, whatever follows it.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -131,29 +136,42 @@ class LibraryTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         self.tokenizer = Tokenizer.from_str(self.tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        settings = json.loads(self.tokenizer_json)["model"]
+        if settings.pop("type", None) == "BPE":  # words come once, so the model's own memory of words only costs time
+            merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in settings.pop("merges")]
+            self.tokenizer.model = BPE(merges=merges, cache_capacity=0, **{k: v for k, v in settings.items() if v is not None})
         self.model = self.tokenizer.model
         letters = sorted(ByteLevel.alphabet())  # bytes without a visible character have one beyond the 256th, in order
         shifted = iter([x for x in letters if ord(x) > 255])
         self.byte_letters = "".join(chr(b) if chr(b) in letters else next(shifted) for b in range(256))
 
-    def encode_pre_token(self, text: str) -> bytes:
-        ids = [t.id for t in self.model.tokenize(text.encode().decode("latin-1").translate(self.byte_letters))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def encode_pre_tokens(self, texts: list[str]) -> dict[str, bytes]:
+        """Ids of pre-tokens, none of which is a line break."""
+        letters = "\n".join(texts).encode().decode("latin-1").translate(self.byte_letters).split(self.byte_letters[10])
+        ids, ends = [], [0]
+        for tokens in map(self.model.tokenize, letters):
+            ids += [t.id for t in tokens]
+            ends.append(4 * len(ids))
+        packed = np.array(ids, "<u4").tobytes()
+        return {text: packed[a:b] for text, a, b in zip(texts, ends, ends[1:])}
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         if self.tokenizer is None:
             self.load()
         found: dict[str, bytes] = {"": b""}
+        lines = {x: x.split("\n") for x in pieces if "\n" in x and not SPACED_BREAK.search(x)} if self.by_words else {}
+        parts = list({"\n"}.union(pieces, *lines.values()) - lines.keys())
         if self.by_words:
-            words = [x.rstrip(string.punctuation) for x in pieces]
-            split = [(x, w, x[len(w):]) for x, w in zip(pieces, words) if w.removeprefix(" ").isalpha()]
-            for part in {p for _, w, marks in split for p in (w, marks)} - found.keys():
-                found[part] = self.encode_pre_token(part)
-            found |= {x: found[w] + found[marks] for x, w, marks in split}
-        rest = [x for x in pieces if x not in found]
-        for piece, encoding in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            words = [x.rstrip(string.punctuation) for x in parts]
+            split = [(x, w, x[len(w):]) for x, w in zip(parts, words) if w.removeprefix(" ").isalpha()]
+            pre_tokens = {w for _, w, _ in split}.union([marks for _, _, marks in split])
+            found |= self.encode_pre_tokens(list(pre_tokens - found.keys()))
+            found |= {x: found[w] + found[marks] for x, w, marks in split if marks}
+        rest = [x for x in parts if x not in found]
+        for part, encoding in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             ids = encoding.ids
-            found[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            found[part] = struct.pack(f"<{len(ids)}I", *ids)
+        found |= {x: found["\n"].join([found[line] for line in held]) for x, held in lines.items()}
         return [found[x] for x in pieces]
 
 
@@ -168,10 +186,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     shared = docs.sparkSession.sparkContext.broadcast(LibraryTokenizer(tokenizer_json))
     end = np.array([end_id], "<u4").tobytes()
 
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, most_bytes=TEXT_BYTES):
+            ids = shared.value.encoder.encode(batch.column("text").to_pylist())
+            yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.large_binary())], ["doc_id", "ids"])
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, written = TaskContext.get().partitionId(), 0
-        for batch in small_batches(batches, most_bytes=TEXT_BYTES):
-            ids = [x + end for x in shared.value.encoder.encode(batch.column("text").to_pylist())]
+        for batch in small_batches(encoded(batches), "ids", ID_BYTES):
+            ids = [x + end for x in batch.column("ids").to_pylist()]
             starts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])])
             words, blocks, escapes = zip(*pack(np.frombuffer(b"".join(ids), "<u4"), starts))
             yield pa.record_batch([

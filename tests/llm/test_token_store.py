@@ -77,3 +77,12 @@ def test_frequent_pieces_stay_remembered(monkeypatch):
         text = f"start often {i} {i}a {i}b"
         assert encoder.encode([text]) == [text.encode()]
     assert asked.count(" often") == 1 and len(encoder.known) <= 25
+
+
+def test_encoder_asks_once_for_words_between_any_spaces():
+    asked = []
+    encoder = pretokens.PieceEncoder(lambda parts: asked.extend(parts) or [p.encode() for p in parts])
+    texts = ["one two one", " one  two　 one two ", None, "", "two\n one\x1f two", "one two one"]
+    assert encoder.encode(texts) == [(t or "").encode() for t in texts]
+    assert encoder.encode(texts[::-1]) == [(t or "").encode() for t in texts[::-1]]
+    assert asked.count(" two") == 1 and len(asked) == len(set(asked))
