@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from civicpanel import jobs
 from civicpanel.sources import sinks
 from civicpanel.sources.tables import CSV_TABLES, Tables
@@ -41,3 +43,30 @@ def test_published_text_is_unchanged(spark, tmp_path):
     sinks.publish_tables(spark, {"names": names}, str(tmp_path / "out"))
     got = sinks.read_published(spark, str(tmp_path / "out"), "names", names.schema)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, names.collect()), key=str)
+
+
+@pytest.mark.parametrize("block", [7, 40, 1000])
+def test_one_file_is_read_by_many_tasks(spark, tmp_path, block):
+    """Made-up records with line breaks, and quotes in unquoted text, however the file is cut into blocks."""
+    names = ["plain", 'in"ches', "two\nlines", 'a\n\n"b",\nc', "", "\n", '"\n"', "x\r\ny", ",\n,", "a long line " * 9] * 3
+    quoted = ['in"ches' if n == 'in"ches' else '"' + n.replace('"', '""') + '"' for n in names]
+    path = tmp_path / "names.csv"
+    path.write_bytes("".join(["other,name,n\n", *[f",{q},{i}\n" for i, q in enumerate(quoted)]]).encode())
+    settings = {"spark.sql.files.maxPartitionBytes": str(block), "spark.sql.files.openCostInBytes": "0"}
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = sinks.scan_csv(spark, str(path), {"n": "int", "name": "string"})
+        assert sorted(map(tuple, got.collect())) == list(enumerate(names))
+        assert got.rdd.getNumPartitions() > 1
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+
+
+def test_files_with_other_headers_are_refused(spark, tmp_path):
+    for i, header in enumerate(("a,b", "b,a")):
+        (tmp_path / f"{i}.csv").write_text(f"{header}\n1,2\n")
+    with pytest.raises(Exception, match="header"):
+        sinks.scan_csv(spark, str(tmp_path), {"a": "int"}).collect()
