@@ -59,9 +59,13 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text; a null has the ids of an empty text."""
-        if not texts:
-            return []
-        cut = pieces([t or "" for t in texts])
+        found = self.look_up([t or "" for t in texts]).to_pylist() if texts else []
+        pa.default_memory_pool().release_unused()  # Arrow would keep what the arrays on the way took
+        return found
+
+    def look_up(self, texts: list[str]) -> pa.LargeBinaryArray:
+        """Token ids of each text, after encoding the pieces that are not remembered."""
+        cut = pieces(texts)
         coded = cut.values.dictionary_encode()
         used = coded.dictionary
         at = pc.index_in(used, self.known).fill_null(-1).to_numpy().astype(np.int64)
@@ -76,7 +80,7 @@ class PieceEncoder:
         # The ids of a text's pieces lie next to each other, so its ids begin where those of its first piece do.
         starts = np.frombuffer(ids.buffers()[1], np.int64)[cut.offsets.to_numpy()]
         return pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(texts), [None, pa.py_buffer(starts), ids.buffers()[2]]).to_pylist()
+            pa.large_binary(), len(texts), [None, pa.py_buffer(starts), ids.buffers()[2]])
 
     def forget(self, used: np.ndarray) -> None:
         """Drop long pieces and, when there are too many, all but the ``used`` ones."""

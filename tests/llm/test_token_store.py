@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -86,3 +87,16 @@ def test_encoder_asks_once_for_words_between_any_spaces():
     assert encoder.encode(texts) == [(t or "").encode() for t in texts]
     assert encoder.encode(texts[::-1]) == [(t or "").encode() for t in texts[::-1]]
     assert asked.count(" two") == 1 and len(asked) == len(set(asked))
+
+
+def test_encoder_gives_back_memory_between_texts():
+    def resident():
+        with open("/proc/self/statm", encoding="ascii") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    encoder = pretokens.PieceEncoder(lambda parts: [p.encode() for p in parts])
+    for i in range(3):
+        encoder.encode([" ".join(f"{i}w{j % 90_000}" for j in range(n, n + 1000)) for n in range(0, 1_000_000, 1000)])
+    held = resident()
+    pa.default_memory_pool().release_unused()
+    assert held - resident() < 10_000_000
